@@ -13,6 +13,7 @@ before transforming them.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -21,11 +22,15 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Ship this module's transports with the task, so Python workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_FIELDS = [
     T.StructField("fetched_at", T.TimestampType(), True),
     T.StructField("elapsed_ms", T.IntegerType(), True),
