@@ -330,9 +330,12 @@ def current_users(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- producer audits
 
 
-def producer_run_metrics(runs: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per run: requests, accepted records, each reject reason, fetch span and accepted rate."""
-    one = classified.select("request_id", "run_id", "fetched_at", "reject_reason").dropDuplicates(["request_id"])
+def producer_run_metrics(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per run: requests, accepted records, each reject reason, fetch span and accepted rate.
+
+    ``outcomes`` holds one row per request with its reject reason.
+    """
+    one = outcomes.select("request_id", "run_id", "fetched_at", "reject_reason")
     reasons = ["transport_error", "http_error", "invalid_json", "no_result", "missing_field"]
     per_run = one.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -422,9 +425,12 @@ def approx_fetch_latency_quantiles(requests: DataFrame, accuracy: int = 10_000)
     )
 
 
-def daily_ingest_summary(classified: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per UTC day: responses fetched, accepted and rejected, and messages and corrupt values seen."""
-    one = classified.select("request_id", "fetched_at", "reject_reason").dropDuplicates(["request_id"])
+def daily_ingest_summary(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per UTC day: responses fetched, accepted and rejected, and messages and corrupt values seen.
+
+    ``outcomes`` holds one row per request, ``parsed`` one per message position.
+    """
+    one = outcomes.select("request_id", "fetched_at", "reject_reason")
     resp = one.groupBy(utc_day(F.col("fetched_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("responses"), F.count_if(F.col("reject_reason").isNull()).alias("accepted")
     )

@@ -69,13 +69,34 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return doc.withColumn("reject_reason", reject_reason(doc))
 
 
+def _kept_once(df: DataFrame, keep: Column, outputs: list) -> DataFrame:
+    """Rows where ``keep`` holds, one per request_id.
+
+    The condition is computed in the same projection as the outputs and tested
+    only after the per-request aggregation, which Catalyst cannot push a filter
+    through; so each body is parsed once, after the scan has been spread out.
+    """
+    flagged = df.select("request_id", keep.alias("_keep"), *outputs)
+    return dedupe_requests(flagged).filter(F.col("_keep")).drop("_keep")
+
+
+def _ok_status() -> Column:
+    return F.col("error").isNull() & ~_http_error(F.col("status"))
+
+
 def filter_responses(responses: DataFrame) -> DataFrame:
     """Responses that arrived without a transport error, outside 4xx/5xx, with a JSON body."""
-    doc = responses.withColumn(DOC, parse_variant(F.col("body")))
-    kept = doc.filter(
-        F.col("error").isNull() & ~_http_error(F.col("status")) & F.col(DOC).isNotNull()
+    keep = _ok_status() & parse_variant(F.col("body")).isNotNull()
+    return _kept_once(responses, keep, ["run_id", "fetched_at", "status", "body"])
+
+
+def _has_results() -> Column:
+    return (
+        _ok_status()
+        & F.col(DOC).isNotNull()
+        & looks_like_object(F.col("body"))
+        & F.col(PROFILE).isNotNull()
     )
-    return dedupe_requests(kept.select("request_id", "run_id", "fetched_at", "status", "body"))
 
 
 def unwrap_envelope(responses: DataFrame) -> DataFrame:
@@ -85,51 +106,32 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     non-empty ``results`` array give a row.
     """
     doc = with_document(responses)
-    kept = doc.filter(
-        F.col("error").isNull()
-        & ~_http_error(F.col("status"))
-        & F.col(DOC).isNotNull()
-        & looks_like_object(F.col("body"))
-        & F.col(PROFILE).isNotNull()
-    )
-    out = kept.select(
-        "request_id",
+    profile = (
         F.when(F.is_variant_null(F.col(PROFILE)), F.lit(None).cast("string"))
         .otherwise(F.get_json_object(F.col("body"), "$.results[0]"))
-        .alias("profile"),
-        F.array_size(F.try_variant_get(F.col(DOC), "$.results", "array<variant>")).alias("n_results"),
-    )
-    return dedupe_requests(out)
-
-
-def _has_results(df: DataFrame) -> DataFrame:
-    return df.filter(
-        F.col("error").isNull()
-        & ~_http_error(F.col("status"))
-        & F.col(DOC).isNotNull()
-        & looks_like_object(F.col("body"))
-        & F.col(PROFILE).isNotNull()
+        .alias("profile")
     )
+    n = F.array_size(F.try_variant_get(F.col(DOC), "$.results", "array<variant>")).alias("n_results")
+    return _kept_once(doc, _has_results(), [profile, n])
 
 
 def check_required_fields(responses: DataFrame) -> DataFrame:
     """For each response with a first result: the required paths it lacks, and whether none are."""
-    doc = _has_results(with_document(responses))
-    out = doc.select("request_id", missing_paths(F.col(PROFILE)).alias("missing"))
-    out = out.withColumn("complete", F.size("missing") == 0)
-    return dedupe_requests(out)
+    doc = with_document(responses)
+    out = _kept_once(doc, _has_results(), [missing_paths(F.col(PROFILE)).alias("missing")])
+    return out.withColumn("complete", F.size("missing") == 0)
 
 
 def format_addresses(responses: DataFrame, null_text: str = "None") -> DataFrame:
     """The one-line address of each first result whose location and street are objects."""
-    doc = _has_results(with_document(responses))
+    doc = with_document(responses)
     profile = F.col(PROFILE)
 
     def is_object(path: str) -> Column:
         return F.coalesce(F.schema_of_variant(variant_at(profile, path)).startswith("OBJECT"), F.lit(False))
 
-    kept = doc.filter(is_object("location") & is_object("location.street"))
-    return dedupe_requests(kept.select("request_id", format_address(profile, null_text).alias("address")))
+    keep = _has_results() & is_object("location") & is_object("location.street")
+    return _kept_once(doc, keep, [format_address(profile, null_text).alias("address")])
 
 
 def flat_fields(profile: Column, null_text: str = "None") -> list[Column]:
@@ -157,30 +159,51 @@ def encoded_value(profile: Column, null_text: str = "None") -> Column:
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
 
 
-def flatten_profiles(classified: DataFrame, null_text: str = "None") -> DataFrame:
-    """Accepted responses as flat records: request_id, the eleven fields, post_code_is_number and value.
+def response_outcomes(responses: DataFrame, null_text: str = "None") -> DataFrame:
+    """One row per request_id with everything the producer needs, from a single parse of the body.
 
-    Expects :func:`classify_responses` output. Logged copies count once.
+    Columns: request_id, run_id, fetched_at, reject_reason (NULL when accepted),
+    payload (the body of a refused response), the eleven flat fields,
+    post_code_is_number and value (set for accepted responses).
     """
-    accepted = classified.filter(F.col("reject_reason").isNull())
+    doc = with_document(responses)
+    reason = reject_reason(doc)
+    accepted = reason.isNull()
     profile = F.col(PROFILE)
-    out = accepted.select(
+    flat = [F.when(accepted, c).alias(n) for c, n in zip(flat_fields(profile, null_text), USER_FIELDS)]
+    is_number = F.when(accepted, is_json_number(variant_at(profile, "location.postcode")))
+    out = doc.select(
         "request_id",
-        *flat_fields(profile, null_text),
-        is_json_number(variant_at(profile, "location.postcode")).alias("post_code_is_number"),
-        encoded_value(profile, null_text).alias("value"),
+        "run_id",
+        "fetched_at",
+        reason.alias("reject_reason"),
+        F.when(~accepted, F.col("body")).alias("payload"),
+        *flat,
+        is_number.alias("post_code_is_number"),
+        F.when(accepted, encoded_value(profile, null_text)).alias("value"),
     )
     return dedupe_requests(out)
 
 
-def response_rejects(classified: DataFrame) -> DataFrame:
-    """Refused responses in the reject-table layout (source 'response', position = request_id)."""
-    refused = classified.filter(F.col("reject_reason").isNotNull())
-    out = refused.select(
+def flatten_profiles(outcomes: DataFrame) -> DataFrame:
+    """Accepted responses as flat records: request_id, the eleven fields, post_code_is_number and value.
+
+    Expects :func:`response_outcomes`.
+    """
+    accepted = outcomes.filter(F.col("reject_reason").isNull())
+    return accepted.select("request_id", *USER_FIELDS, "post_code_is_number", "value")
+
+
+def response_rejects(outcomes: DataFrame) -> DataFrame:
+    """Refused responses in the reject-table layout (source 'response', position = request_id).
+
+    Expects :func:`response_outcomes`.
+    """
+    refused = outcomes.filter(F.col("reject_reason").isNotNull())
+    return refused.select(
         F.lit("response").alias("source"),
         F.col("request_id").alias("position"),
         F.lit(None).cast("int").alias("partition"),
         "reject_reason",
-        F.col("body").alias("payload"),
+        F.col("payload"),
     )
-    return out.dropDuplicates(["position"])

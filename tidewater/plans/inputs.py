@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.messages import dedupe_positions, parse_records, resolve_ids
-from tidewater.operators.responses import classify_responses, dedupe_requests
+from tidewater.operators.responses import dedupe_requests, response_outcomes
 from tidewater.schemas import DEFAULT_TOPIC, TABLE_COLUMNS
 from tidewater.sources.tables import read_responses, read_table, read_topic_table, table_path
 from tidewater.sources.topic import read_topic
@@ -24,8 +24,12 @@ def positions(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC)
 
 
 def parsed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Parsed records, one per position."""
-    return parse_records(positions(spark, tables_dir, topic))
+    """Parsed records, one per position.
+
+    The parse runs before the per-position aggregation, so filters on its results
+    (``corrupt``) stay above that aggregation and never evaluate the parse twice.
+    """
+    return dedupe_positions(parse_records(messages(spark, tables_dir, topic)))
 
 
 def resolved(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -44,9 +48,9 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_requests(read_responses(spark, tables_dir).select(*cols))
 
 
-def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses with parsed body, first result and reject reason (copies included)."""
-    return classify_responses(read_responses(spark, tables_dir))
+def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per request: reject reason, or the flat record and its JSON value."""
+    return response_outcomes(read_responses(spark, tables_dir))
 
 
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ __all__ = [
     "resolved",
     "responses",
     "requests",
-    "classified",
+    "outcomes",
     "runs",
     "existing_users",
     "raw_topic",

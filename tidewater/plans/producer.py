@@ -13,11 +13,11 @@ from tidewater.operators import reports
 from tidewater.operators.messages import message_rejects
 from tidewater.operators.responses import (
     check_required_fields,
-    classify_responses,
     dedupe_requests,
     filter_responses,
     flatten_profiles,
     format_addresses,
+    response_outcomes,
     response_rejects,
     unwrap_envelope,
 )
@@ -29,6 +29,7 @@ from tidewater.sinks.landing import land_responses
 from tidewater.sinks.logs import RejectTable
 from tidewater.sinks.topic import publish
 from tidewater.sources.fetch import ReplayTransport, fetch_responses
+from tidewater.sources.tables import spread
 from tidewater.streaming.consumer import ConsumerSink, consume_batch
 from tidewater.sources.topic import read_topic
 from tidewater.workspace import fresh_dir
@@ -49,16 +50,17 @@ class ProducerRun:
 def run_producer(responses: DataFrame, root: str, partitions: int = 8) -> ProducerRun:
     """Land responses, validate and flatten them, quarantine rejects and publish accepted records.
 
-    Every step reads the landed table, so nothing fetches twice, and the records
-    are written once so the topic and the returned rows agree.
+    Every step reads the landed table, so nothing fetches twice. Each body is
+    parsed once into an outcomes table (reject reason or flat record per request),
+    from which the reject table and the published records are read.
     """
     spark = responses.sparkSession
     landed = land_responses(responses, f"{root}/landing")
-    classified = classify_responses(landed.drop("fetch_date"))
+    response_outcomes(spread(landed.drop("fetch_date"))).write.mode("errorifexists").parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
     rejects = RejectTable(spark, f"{root}/rejects")
-    rejects.append(response_rejects(classified), batch_id=0)
-    flatten_profiles(classified).select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(f"{root}/records")
-    records = spark.read.parquet(f"{root}/records")
+    rejects.append(response_rejects(outcomes), batch_id=0)
+    records = flatten_profiles(outcomes).select(*RECORD_COLUMNS)
     deliveries = publish(records, topic_path=f"{root}/topic", delivery_log=f"{root}/deliveries", partitions=partitions)
     log.info("published to %s/topic, delivery log at %s/deliveries", root, root)
     return ProducerRun(records, deliveries, rejects, f"{root}/topic")
@@ -105,7 +107,7 @@ def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat fields of each complete first result, with whether the postcode was a number."""
-    flat = flatten_profiles(inputs.classified(spark, tables_dir))
+    flat = flatten_profiles(inputs.outcomes(spark, tables_dir))
     return flat.select("request_id", *USER_FIELDS, "post_code_is_number")
 
 
@@ -116,21 +118,21 @@ def address_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted record serialised as UTF-8 JSON bytes."""
-    flat = flatten_profiles(inputs.classified(spark, tables_dir))
+    flat = flatten_profiles(inputs.outcomes(spark, tables_dir))
     return flat.select("request_id", F.encode("value", "UTF-8").alias("value"))
 
 
 def reject_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused response and corrupt message with its reason, via the reject table."""
     rejects = RejectTable(spark, fresh_dir(spark, "rejects"))
-    rejects.append(response_rejects(inputs.classified(spark, tables_dir)), batch_id=0)
+    rejects.append(response_rejects(inputs.outcomes(spark, tables_dir)), batch_id=0)
     rejects.append(message_rejects(inputs.parsed(spark, tables_dir)), batch_id=1)
     return rejects.read()
 
 
 def producer_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer run: requests, accepted, each reject reason, fetch span and accepted rate."""
-    return reports.producer_run_metrics(inputs.runs(spark, tables_dir), inputs.classified(spark, tables_dir))
+    return reports.producer_run_metrics(inputs.runs(spark, tables_dir), inputs.outcomes(spark, tables_dir))
 
 
 def run_window_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def approx_fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def daily_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: responses fetched, accepted and rejected; messages and corrupt values seen."""
-    return reports.daily_ingest_summary(inputs.classified(spark, tables_dir), inputs.parsed(spark, tables_dir))
+    return reports.daily_ingest_summary(inputs.outcomes(spark, tables_dir), inputs.parsed(spark, tables_dir))
 
 
 def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,9 +189,10 @@ def paced_ingest(spark: SparkSession, tables_dir: str, window_s: int = 300, paus
     planned_at is the send time that rule gives; in_window tells whether the
     request would still be sent.
     """
-    classified = inputs.classified(spark, tables_dir).select(
-        "request_id", "run_id", "elapsed_ms", "reject_reason"
-    ).dropDuplicates(["request_id"])
+    elapsed = inputs.requests(spark, tables_dir).select("request_id", "elapsed_ms")
+    classified = inputs.outcomes(spark, tables_dir).select("request_id", "run_id", "reject_reason").join(
+        elapsed, "request_id"
+    )
     step = (F.coalesce(F.col("elapsed_ms"), F.lit(0)) / 1000.0) + F.when(
         F.col("reject_reason").isNull(), F.lit(pause_s)
     ).otherwise(F.lit(0.0))

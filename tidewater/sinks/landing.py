@@ -19,15 +19,21 @@ def read_landed(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(location)
 
 
-def land_responses(responses: DataFrame, location: str) -> DataFrame:
-    """Append responses not yet landed (one row per request_id) and return the landed table."""
+def land_responses(responses: DataFrame, location: str, partitions: int | None = None) -> DataFrame:
+    """Append responses not yet landed (one row per request_id) and return the landed table.
+
+    Rows are range-partitioned on (fetch_date, request_id) before the write: each
+    task holds a contiguous slice, so a date gets few files, and a date holding
+    most of the rows is still split across tasks by request_id. Logged copies
+    share their fetch time, so removing copies per (fetch_date, request_id) is
+    removing them per request_id, and reuses that partitioning.
+    """
     spark = responses.sparkSession
-    fresh = responses.select(*RESPONSE_COLUMNS).dropDuplicates(["request_id"]).withColumn(
-        "fetch_date", utc_day(F.col("fetched_at"))
-    )
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dated = responses.select(*RESPONSE_COLUMNS).withColumn("fetch_date", utc_day(F.col("fetched_at")))
+    fresh = dated.repartitionByRange(n, "fetch_date", "request_id").dropDuplicates(["fetch_date", "request_id"])
     try:
         landed = read_landed(spark, location)
-        landed.schema  # resolves the path
         fresh = fresh.join(landed.select("fetch_date", "request_id"), ["fetch_date", "request_id"], "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):

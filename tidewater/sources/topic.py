@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.messages import select_topic
 from tidewater.schemas import DEFAULT_TOPIC, TOPIC_SCHEMA
+from tidewater.sources.tables import spread
 
 
 def _kafka_reader(reader, topic: str, options: dict):
@@ -29,7 +30,7 @@ def read_topic(
     if fmt == "kafka":
         return _kafka_reader(spark.read, topic, options).load()
     df = spark.read.schema(TOPIC_SCHEMA).options(**options).format(fmt).load(path)
-    return select_topic(df, topic)
+    return spread(select_topic(df, topic))
 
 
 def read_topic_stream(
