@@ -4,11 +4,13 @@ Every step is a narrow projection, so a scan of the topic, the parse and the
 id resolution fuse into one stage. Only :func:`dedupe_positions` shuffles.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.ids import canonical_id, id_status, random_id, stable_id
+from tidewater.functions.ids import canonical_id, id_status, stable_id
 from tidewater.functions.text import utf8_text
 from tidewater.schemas import CORRUPT_MESSAGE, DEFAULT_TOPIC, RECORD_SCHEMA, TABLE_COLUMNS, USER_FIELDS
 
@@ -63,8 +65,10 @@ def resolve_ids(parsed: DataFrame, id_mode: str = "stable", namespace: str | Non
 
     A supplied id in any usual UUID spelling is kept in canonical form. Otherwise
     ``id_mode='stable'`` derives the id from the message position (namespace
-    defaults to the topic), so replays write the same ids; ``id_mode='random'``
-    draws a fresh UUID per message.
+    defaults to the topic), so replays write the same ids. ``id_mode='random'``
+    draws a random namespace each time it is called (once per batch) and derives
+    the id from it and the position: copies of a position within the batch share
+    an id, while a replay in a later batch gets new ones.
     """
     if id_mode not in ("stable", "random"):
         raise ValueError(f"id_mode must be 'stable' or 'random', not {id_mode!r}")
@@ -73,7 +77,7 @@ def resolve_ids(parsed: DataFrame, id_mode: str = "stable", namespace: str | Non
         ns: Column = F.lit(namespace) if namespace is not None else F.col("topic")
         generated = stable_id(ns, F.col("partition"), F.col("offset"))
     else:
-        generated = random_id()
+        generated = stable_id(F.lit(uuid.uuid4().hex), F.col("partition"), F.col("offset"))
     out = parsed.withColumn("supplied", supplied).withColumn("id_status", id_status(supplied))
     return out.withColumn("id", F.coalesce(canonical_id(supplied), generated))
 
