@@ -118,3 +118,7 @@ def test_hot_id_is_one_row(spark, medium):
     hot = "6b0e3c2a-91d4-4f7e-b3a8-5c9d2e71f0a4"
     got = consumer.consume_user_records(spark, medium).filter(F.col("id") == hot).count()
     assert got == 1
+
+
+def test_consume_user_records_matches_model_at_larger_scale(spark, medium):
+    assert as_table(consumer.consume_user_records(spark, medium)) == model.current_rows(model_resolved(spark, medium))
