@@ -79,8 +79,13 @@ class UserTable:
         self.write(rows, reduce=False)
 
     def changes(self) -> DataFrame:
-        """Every row ever written, with the position that wrote it."""
-        return self.spark.read.schema(CHANGE_SCHEMA).format(self.fmt).load(self.location)
+        """Every row ever written, with the position that wrote it (none for a new table)."""
+        try:
+            return self.spark.read.schema(CHANGE_SCHEMA).format(self.fmt).load(self.location)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
 
     def current(self) -> DataFrame:
         """The table as of now: per id, the row from the highest (offset, partition)."""
