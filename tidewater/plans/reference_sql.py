@@ -10,5 +10,5 @@ from importlib import resources
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every ``.sql`` file shipped in this package."""
-    files = resources.files("tidewater.plans.sql")
+    files = resources.files("tidewater.plans")
     return {f.name[: -len(".sql")]: f.read_text() for f in files.iterdir() if f.name.endswith(".sql")}
