@@ -122,3 +122,9 @@ def test_hot_id_is_one_row(spark, medium):
 
 def test_consume_user_records_matches_model_at_larger_scale(spark, medium):
     assert as_table(consumer.consume_user_records(spark, medium)) == model.current_rows(model_resolved(spark, medium))
+
+
+def test_compaction_keeps_current_rows(spark, small):
+    seed = rows(read_table(spark, small, "created_users"))
+    want = model.current_rows(model_resolved(spark, small), seed)
+    assert as_table(consumer.user_table_compaction(spark, small)) == want

@@ -146,3 +146,19 @@ def date_field_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, blank and distinct counts for each column of the current user table."""
     return _field_null_profile(consumed_users(spark, tables_dir))
+
+
+def user_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintenance: rewrite the user table's change log as its current rows in a new location.
+
+    The consumer appends a row per id and batch; over time the log holds many
+    superseded rows. Compaction keeps one row per id with the position that wrote
+    it, so later upserts still order correctly against it. Returns the compacted
+    table's current rows, which equal the table before compaction.
+    """
+    sink = new_sink(spark, "compact")
+    sink.table.ensure()
+    sink.table.seed(inputs.existing_users(spark, tables_dir))
+    consume_batch(inputs.messages(spark, tables_dir), sink)
+    compacted = sink.table.compact(sink.table.location + "-compacted")
+    return compacted.current()
