@@ -126,3 +126,24 @@ def test_produce_user_records_at_larger_scale(spark, medium):
     want = expected_records(spark, medium)
     got = {r["request_id"]: tuple(r[f] for f in model.FIELDS) for r in rows(producer.produce_user_records(spark, medium))}
     assert got == {k: tuple(v[f] for f in model.FIELDS) for k, v in want.items()}
+
+
+def test_publish_offsets_are_contiguous_and_continue(spark, small):
+    from collections import defaultdict
+
+    from tidewater.sinks.topic import publish
+    from tidewater.workspace import fresh_dir
+
+    root = fresh_dir(spark, "test-publish")
+    records = spark.createDataFrame([(i, f'{{"n": {i}}}') for i in range(50)], "request_id BIGINT, value STRING")
+    records.repartition(5).write.parquet(f"{root}/records")
+    staged = spark.read.parquet(f"{root}/records")
+    first = rows(publish(staged, topic_path=f"{root}/topic", delivery_log=f"{root}/log1", partitions=3))
+    second = rows(publish(staged, topic_path=f"{root}/topic", delivery_log=f"{root}/log2", partitions=3))
+    by_part = defaultdict(list)
+    for r in first + second:
+        by_part[r["partition"]].append(r["offset"])
+    for offs in by_part.values():
+        assert sorted(offs) == list(range(len(offs)))
+    topic = rows(spark.read.parquet(f"{root}/topic"))
+    assert len(topic) == 100 and len({(t["partition"], t["offset"]) for t in topic}) == 100

@@ -21,8 +21,12 @@ from tidewater.sources.topic import read_topic_stream
 from tidewater.workspace import fresh_dir, shared_root
 
 
-def new_sink(spark: SparkSession, job: str, **options) -> ConsumerSink:
-    """A consumer sink writing to a fresh user table, reject table and metrics log."""
+def new_sink(spark: SparkSession, job: str, staged: bool = True, **options) -> ConsumerSink:
+    """A consumer sink writing to a fresh user table, reject table and metrics log.
+
+    ``staged`` writes each parsed batch to the job folder (for whole-table batches);
+    streams of bounded micro-batches persist them instead.
+    """
     root = fresh_dir(spark, job)
     suffix = root.rsplit("-", 1)[-1]
     table = UserTable(
@@ -32,7 +36,13 @@ def new_sink(spark: SparkSession, job: str, **options) -> ConsumerSink:
         namespace="spark_streams",
         namespace_location=f"{shared_root(spark)}/tidewater/spark_streams.db",
     )
-    return ConsumerSink(table, RejectTable(spark, f"{root}/rejects"), MetricsLog(spark, f"{root}/metrics"), **options)
+    return ConsumerSink(
+        table,
+        RejectTable(spark, f"{root}/rejects"),
+        MetricsLog(spark, f"{root}/metrics"),
+        staging=f"{root}/staged" if staged else None,
+        **options,
+    )
 
 
 def consume_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 ``fmt='kafka'`` writes through Spark's Kafka sink with all-replica
 acknowledgement, bounded retries and one request in flight, so a failed send
 fails the task instead of being dropped. Offline, the topic is a folder of
-Parquet files with the seven Kafka source columns: records are spread over the
-topic partitions and numbered after the partition's last offset, and a
-delivery log of (request_id, topic, partition, offset, value) is written first
-so that the report and the topic agree.
+Parquet files with the seven Kafka source columns. Each input split goes to one
+topic partition and is numbered after the offsets before it (a per-split row
+count and a prefix sum over the splits, not a global window), so publishing
+needs no shuffle. A delivery log of (request_id, topic, partition, offset,
+value) is written first so that the report and the topic agree. ``records``
+must be deterministic (read from a written table), since it is scanned twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,26 @@ def _last_offsets(spark: SparkSession, topic_path: str, topic: str) -> dict[int,
     return {r[0]: r[1] for r in rows}
 
 
+def _split_starts(records: DataFrame, partitions: int, base: dict[int, int]) -> DataFrame:
+    """For each input split: its topic partition (split mod ``partitions``) and first offset.
+
+    Offsets of a topic partition run on across the splits mapped to it, after the
+    offsets already in the topic. One row per split, so the table is bounded by the
+    number of tasks and can be broadcast.
+    """
+    spark = records.sparkSession
+    sizes = sorted(
+        (r[0], r[1]) for r in records.select(F.spark_partition_id().alias("split")).groupBy("split").count().collect()
+    )
+    next_offset = {p: base.get(p, -1) + 1 for p in range(partitions)}
+    starts = []
+    for split, n in sizes:
+        p = split % partitions
+        starts.append((split, p, next_offset[p]))
+        next_offset[p] += n
+    return spark.createDataFrame(starts, "split INT, partition INT, first_offset BIGINT")
+
+
 def publish(
     records: DataFrame,
     topic: str = DEFAULT_TOPIC,
@@ -65,15 +87,18 @@ def publish(
     if topic_path is None or delivery_log is None:
         raise ValueError("an offline topic needs topic_path and delivery_log")
     base = _last_offsets(spark, topic_path, topic)
-    spread = records.select("request_id", "value").repartition(partitions)
-    start = F.create_map(*[x for p, o in base.items() for x in (F.lit(p), F.lit(o + 1))]) if base else None
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
-    first = F.coalesce(start[F.spark_partition_id()], F.lit(0)) if start is not None else F.lit(0)
-    assigned = spread.select(
+    starts = _split_starts(records, partitions, base)
+    numbered = records.select(
+        "request_id",
+        "value",
+        F.spark_partition_id().alias("split"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("row_in_split"),
+    )
+    assigned = numbered.join(F.broadcast(starts), "split").select(
         "request_id",
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        (first + row_in_partition).alias("offset"),
+        "partition",
+        (F.col("first_offset") + F.col("row_in_split")).alias("offset"),
         "value",
         F.current_timestamp().alias("sent_at"),
     )

@@ -13,6 +13,7 @@ nothing), and reject and metrics tables drop replayed copies on read.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -37,6 +38,14 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ConsumerSink:
+    """Batch handler of the consumer.
+
+    Each batch is parsed and its ids resolved once; the result is persisted for a
+    bounded micro-batch, or written under ``staging`` (a shared folder) when the
+    batch is a whole table, so that memory never has to hold it and a lost
+    executor costs a re-read, not a re-parse of everything.
+    """
+
     table: UserTable
     rejects: RejectTable
     metrics: MetricsLog | None = None
@@ -45,6 +54,7 @@ class ConsumerSink:
     namespace: str | None = None
     on_corrupt: str = "keep"
     preview_rows: int = 0
+    staging: str | None = None
     batches: list[dict] = field(default_factory=list)
 
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -55,7 +65,13 @@ class ConsumerSink:
             self.batches.append({"batch_id": batch_id, "empty": True})
             return
         resolved = resolve_ids(parse_records(batch), self.id_mode, self.namespace)
-        resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.staging is not None:
+            # Parse once into the shared folder; the writes below read it back.
+            where = f"{self.staging}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+            resolved.write.parquet(where)
+            resolved = batch.sparkSession.read.parquet(where)
+        else:
+            resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.preview_rows > 0:
                 preview(resolved, self.preview_rows)
@@ -86,7 +102,11 @@ def preview(parsed: DataFrame, n: int = 20, show: bool = True) -> DataFrame:
 
 
 def consume_batch(messages: DataFrame, sink: ConsumerSink, batch_id: int = 0) -> DataFrame:
-    """Run the consumer once over a bounded set of messages and return the table's current rows."""
+    """Run the consumer once over a set of messages and return the table's current rows.
+
+    For a whole topic give the sink a ``staging`` folder; for very large backlogs
+    prefer the stream runner with ``availableNow`` and a per-batch cap.
+    """
     sink.table.ensure()
     sink.process_batch(messages, batch_id)
     return sink.table.current()
