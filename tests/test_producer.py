@@ -147,3 +147,43 @@ def test_publish_offsets_are_contiguous_and_continue(spark, small):
         assert sorted(offs) == list(range(len(offs)))
     topic = rows(spark.read.parquet(f"{root}/topic"))
     assert len(topic) == 100 and len({(t["partition"], t["offset"]) for t in topic}) == 100
+
+
+def test_paced_ingest_schedule(spark, small):
+    from collections import defaultdict
+
+    runs = {r["run_id"]: r for r in rows(read_table(spark, small, "producer_runs"))}
+    by_run = defaultdict(list)
+    for rid, r in sorted(logged(spark, small).items()):
+        by_run[r["run_id"]].append(r)
+    want = {}
+    for run_id, reqs in by_run.items():
+        if run_id not in runs:
+            continue
+        t = 0.0
+        for r in reqs:
+            want[r["request_id"]] = (round(t, 6), t <= 300)
+            reason, _ = model.classify(r)
+            t += (r["elapsed_ms"] or 0) / 1000.0 + (1.0 if reason is None else 0.0)
+    got = {r["request_id"]: (round(r["seconds_after_start"], 6), r["in_window"]) for r in rows(producer.paced_ingest(spark, small))}
+    assert got == want
+
+
+def test_api_fetch_replays_logged_answers(spark, small):
+    got = {r["request_id"]: r for r in rows(producer.api_fetch(spark, small))}
+    want = logged(spark, small)
+    assert set(got) == set(want)
+    for rid, r in want.items():
+        assert (got[rid]["status"], got[rid]["body"], got[rid]["error"]) == (
+            (None, None, r["error"]) if r["error"] is not None else (r["status"], r["body"], None)
+        )
+
+
+def test_api_fetch_turns_transport_errors_into_rows(spark):
+    from tidewater.sources.fetch import HttpTransport, fetch_responses
+
+    # An unsupported URL scheme fails inside the transport without touching the network.
+    requests = spark.createDataFrame([(i, f"unsupported://host/{i}") for i in range(5)], "request_id BIGINT, url STRING")
+    got = rows(fetch_responses(requests, HttpTransport))
+    assert len(got) == 5
+    assert all(r["error"] and r["status"] is None and r["elapsed_ms"] is None for r in got)

@@ -29,10 +29,12 @@ def _links(users: DataFrame) -> DataFrame:
     return users.select("id", F.explode(F.array_compact(keys)).alias("key")).distinct()
 
 
-def _hot_values(df: DataFrame, key: str, max_hot: int) -> DataFrame:
-    """Values of ``key`` holding more than 1/max_hot of the rows: at most ``max_hot`` of them."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+def _hot_values(sizes: DataFrame, key: str, max_hot: int) -> DataFrame:
+    """Values of ``key`` holding more than 1/max_hot of the rows: at most ``max_hot`` of them.
+
+    ``sizes`` holds (key, _rows).
+    """
+    total = sizes.select(F.sum("_rows")).scalar()
     return sizes.filter(F.col("_rows") * F.lit(max_hot) > total).select(key)
 
 
@@ -47,31 +49,40 @@ def split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> Da
     return hot_part.unionByName(cold_part)
 
 
-def identity_clusters(users: DataFrame, max_hot: int = 10_000) -> DataFrame:
-    """One row per id: cluster_id (smallest id of its component) and cluster_size."""
-    ids = users.select("id").distinct()
-    links = _links(users).checkpoint()
-    hot_keys = F.broadcast(_hot_values(links, "key", max_hot).checkpoint())
-    labels = ids.withColumn("label", F.col("id")).checkpoint()
+def _propagate(links: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """(id, label): the smallest id reachable through shared identifiers, for ids in ``links``."""
+    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     while True:
         key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = split_join(links, key_min, "key", hot_keys).groupBy("id").agg(
-            F.min("key_label").alias("offered")
-        )
+        offered = split_join(links, key_min, "key", hot_keys).groupBy("id").agg(F.min("key_label").alias("offered"))
         updated = labels.join(offered, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        )
+        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
         if changed.isEmpty():
-            labels = updated
-            break
+            return updated
         labels = updated
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    hot_clusters = F.broadcast(_hot_values(labels, "label", max_hot))
+
+
+def identity_clusters(users: DataFrame, max_hot: int = 10_000) -> DataFrame:
+    """One row per id: cluster_id (smallest id of its component) and cluster_size.
+
+    Only ids sharing an identifier with another id take part in the label
+    rounds; every other id is a cluster of its own.
+    """
+    users = users.select("id", "email", "username", "phone").checkpoint()
+    links = _links(users)
+    key_sizes = links.groupBy("key").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    shared = links.join(key_sizes.filter(F.col("_rows") >= 2).select("key"), "key", "left_semi").checkpoint()
+    hot_keys = F.broadcast(_hot_values(key_sizes, "key", max_hot))
+    linked = _propagate(shared, hot_keys)
+    labels = users.select("id").distinct().join(linked, "id", "left").select(
+        "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
+    )
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_rows"))
+    hot_clusters = F.broadcast(_hot_values(sizes, "label", max_hot))
     joined = split_join(labels, sizes, "label", hot_clusters)
-    return joined.select("id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))
+    return joined.select("id", F.col("label").alias("cluster_id"), F.col("_rows").cast("long").alias("cluster_size"))
 
 
 __all__ = ["identity_clusters", "split_join"]

@@ -94,7 +94,10 @@ def fetch_responses(
             for row in batch.to_pylist():
                 sent = datetime.now(timezone.utc)
                 start = time.perf_counter()
-                reply = send(row)
+                try:
+                    reply = send(row)
+                except Exception as err:
+                    reply = Reply(None, None, f"{type(err).__name__}: {err}")
                 elapsed = None if reply.error is not None else int((time.perf_counter() - start) * 1000)
                 out.append(
                     {**{c: row[c] for c in keep}, "fetched_at": sent, "elapsed_ms": elapsed,
