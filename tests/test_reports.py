@@ -311,3 +311,31 @@ def test_approx_latency_quantiles_are_within_rank_bounds(spark, medium):
             slack = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == g[name]]
             assert any(abs(rk - target) <= slack for rk in ranks), (g["day"], name)
+
+
+def test_id_conflicts(spark, folder):
+    by_id = defaultdict(list)
+    for r in resolved(spark, folder):
+        if r["id_status"] == "kept":
+            by_id[r["id"]].append(r)
+    want = {}
+    for i, rs in by_id.items():
+        emails = {r["email"].strip().lower() for r in rs if r["email"] is not None}
+        if len(emails) >= 2:
+            want[i] = (len(rs), len(emails), len({r["phone"] for r in rs if r["phone"] is not None}))
+    got = {r["id"]: (r["messages"], r["emails"], r["phones"]) for r in rows(messages.id_conflict_report(spark, folder))}
+    assert got == want
+
+
+def test_approx_distinct_emails(spark, medium):
+    by_day = defaultdict(set)
+    count = Counter()
+    for r in resolved(spark, medium):
+        if not r["corrupt"] and r["email"] is not None:
+            by_day[day(r["timestamp"])].add(r["email"].strip().lower())
+            count[day(r["timestamp"])] += 1
+    got = {r["day"]: r for r in rows(messages.approx_distinct_emails_daily(spark, medium))}
+    assert set(got) == set(by_day)
+    for d, emails in by_day.items():
+        assert abs(got[d]["est_emails"] - len(emails)) <= 0.05 * len(emails)
+        assert got[d]["messages"] == count[d]

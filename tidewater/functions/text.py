@@ -22,10 +22,14 @@ def strip_edges(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def normalize_email(email: Column) -> Column:
-    """E-mail for matching people: outer white space removed, lower-cased; NULL when nothing is left."""
+def normalize_email(email: Column, empty_as_null: bool = True) -> Column:
+    """E-mail for matching people: outer white space removed, lower-cased.
+
+    With ``empty_as_null`` a blank address becomes NULL (it identifies nobody);
+    otherwise it stays the empty string, a value of its own.
+    """
     norm = F.lower(strip_edges(email))
-    return F.when(norm != "", norm)
+    return F.when(norm != "", norm) if empty_as_null else norm
 
 
 def is_blank(text: Column) -> Column:

@@ -25,7 +25,7 @@ from tidewater.schemas import RESPONSE_COLUMNS, TABLE_COLUMNS, TOPIC_COLUMNS, US
 
 FETCH_WINDOW_S = 300
 OFFSET_BLOCK = 1 << 20
-HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 
 
 # ---------------------------------------------------------------- people and ids
@@ -122,7 +122,7 @@ def id_conflict_report(resolved: DataFrame) -> DataFrame:
     kept = resolved.filter(F.col("id_status") == "kept")
     grouped = kept.groupBy("id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(normalize_email(F.col("email"))).alias("emails"),
+        F.count_distinct(normalize_email(F.col("email"), empty_as_null=False)).alias("emails"),
         F.count_distinct("phone").alias("phones"),
     )
     return grouped.filter(F.col("emails") >= 2)
@@ -164,7 +164,9 @@ def approx_distinct_emails_daily(resolved: DataFrame, rsd: float = 0.01) -> Data
     """Per UTC day: a HyperLogLog++ estimate of distinct normalised e-mails, and messages with one."""
     with_email = resolved.filter(~F.col("corrupt") & F.col("email").isNotNull())
     return with_email.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
-        F.approx_count_distinct(normalize_email(F.col("email")), rsd).cast("double").alias("est_emails"),
+        F.approx_count_distinct(normalize_email(F.col("email"), empty_as_null=False), rsd)
+        .cast("double")
+        .alias("est_emails"),
         F.count(F.lit(1)).alias("messages"),
     )
 
@@ -368,7 +370,7 @@ def run_window_audit(runs: DataFrame, requests: DataFrame, window_s: int = FETCH
     return joined.filter(late > 0).select("request_id", "run_id", "host", "fetched_at", late.alias("seconds_late"))
 
 
-def producer_pacing_report(requests: DataFrame, block_us: int = HOUR_US) -> DataFrame:
+def producer_pacing_report(requests: DataFrame, block_us: int = MINUTE_US) -> DataFrame:
     """Per run: spacing between consecutive requests and how many short gaps follow a success."""
     rows = requests.select("request_id", "run_id", "fetched_at", "status")
     scanned = previous_row(
