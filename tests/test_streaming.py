@@ -93,3 +93,17 @@ def test_empty_batch_writes_nothing(spark, small):
     sink.process_batch(empty, 0)
     assert sink.batches == [{"batch_id": 0, "empty": True}]
     assert sink.table.current().count() == 0
+
+
+def test_paced_requests_feed_the_fetcher_and_land(spark):
+    from tidewater.sinks.landing import read_landed
+    from tidewater.sources.requests import fetch_stream, paced_requests
+
+    root = fresh_dir(spark, "test-paced")
+    # An unsupported URL scheme fails inside the transport without touching the network.
+    for _ in range(2):
+        fetch_stream(paced_requests(spark, "unsupported://api/", run_id=7, rows_per_batch=3),
+                     f"{root}/landing", f"{root}/checkpoint", trigger_seconds=None)
+    landed = rows(read_landed(spark, f"{root}/landing"))
+    assert sorted(r["request_id"] for r in landed) == list(range(6))
+    assert all(r["error"] and r["run_id"] == 7 for r in landed)

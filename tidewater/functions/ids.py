@@ -65,8 +65,3 @@ def stable_id(namespace: Column, partition: Column, offset: Column) -> Column:
         F.lit("-"),
         F.substring(h, 21, 12),
     )
-
-
-def random_id() -> Column:
-    """A fresh random UUID per row; it changes when a task is retried or a batch replayed."""
-    return F.expr("uuid()")

@@ -63,12 +63,6 @@ def reject_reason(df: DataFrame) -> Column:
     )
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Responses with their parsed body, first result and reject reason (NULL when accepted)."""
-    doc = with_document(responses)
-    return doc.withColumn("reject_reason", reject_reason(doc))
-
-
 def _kept_once(df: DataFrame, keep: Column, outputs: list) -> DataFrame:
     """Rows where ``keep`` holds, one per request_id.
 

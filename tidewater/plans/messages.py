@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.ids import canonical_id, id_status
 from tidewater.operators import reports
-from tidewater.operators.messages import conform_to_table, decode_values, expand_records, message_rejects
+from tidewater.operators.messages import conform_to_table, decode_values, expand_records
 from tidewater.operators.metrics import partition_metrics
 from tidewater.plans import inputs
 from tidewater.schemas import TABLE_COLUMNS, TOPIC_COLUMNS
@@ -64,10 +64,6 @@ def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_metrics(inputs.resolved(spark, tables_dir))
 
 
-def message_reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_rejects(inputs.parsed(spark, tables_dir))
-
-
 def replay_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical id-less payloads written at several positions."""
     return reports.replay_duplicate_report(inputs.resolved(spark, tables_dir))
