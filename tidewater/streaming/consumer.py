@@ -65,6 +65,11 @@ class ConsumerSink:
             self.batches.append({"batch_id": batch_id, "empty": True})
             return
         resolved = resolve_ids(parse_records(batch), self.id_mode, self.namespace)
+        # Raw bytes are kept only where a reject needs them as payload.
+        resolved = resolved.select(
+            "topic", "partition", "offset", "timestamp", "corrupt", "id_status", *TABLE_COLUMNS,
+            F.when(F.col("corrupt"), F.col("value")).alias("value"),
+        )
         if self.staging is not None:
             # Parse once into the shared folder; the writes below read it back.
             where = f"{self.staging}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
