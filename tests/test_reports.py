@@ -339,3 +339,20 @@ def test_approx_distinct_emails(spark, medium):
     for d, emails in by_day.items():
         assert abs(got[d]["est_emails"] - len(emails)) <= 0.05 * len(emails)
         assert got[d]["messages"] == count[d]
+
+
+def test_consumer_lag_with_committed_offsets(spark, small):
+    res = resolved(spark, small)
+    committed = spark.createDataFrame([(0, 10), (1, 10**9)], "partition INT, committed BIGINT")
+    got = {r["partition"]: r for r in rows(messages.consumer_lag_report(spark, small, committed))}
+    by_part = defaultdict(list)
+    for r in res:
+        by_part[r["partition"]].append(r)
+    cmap = {0: 10, 1: 10**9}
+    for p, rs in by_part.items():
+        c = cmap.get(p)
+        pending = [r for r in rs if c is None or r["offset"] > c]
+        assert got[p]["latest_offset"] == max(r["offset"] for r in rs)
+        assert got[p]["committed"] == c
+        assert got[p]["pending"] == len(pending)
+        assert (got[p]["oldest_pending_ts"] is None) == (not pending)

@@ -248,8 +248,9 @@ def consumer_lag(positions: DataFrame, committed: DataFrame | None = None) -> Da
     spark = positions.sparkSession
     if committed is None:
         committed = spark.createDataFrame([], "partition INT, committed BIGINT")
+    # One committed offset per topic partition: bounded by the partition count, so broadcast.
     rows = positions.select("partition", "offset", "timestamp").join(
-        committed.select("partition", "committed"), "partition", "left"
+        F.broadcast(committed.select("partition", "committed")), "partition", "left"
     )
     pending = F.col("committed").isNull() | (F.col("offset") > F.col("committed"))
     return rows.groupBy("partition").agg(
