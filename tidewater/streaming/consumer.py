@@ -13,6 +13,7 @@ nothing), and reject and metrics tables drop replayed copies on read.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -144,7 +145,19 @@ def run_stream(
         if trigger_seconds is None or not stop_when_caught_up:
             query.awaitTermination(timeout_s)
         else:
-            query.processAllAvailable()
+            # Wait for the backlog present now, but never longer than the run's time limit.
+            caught_up = threading.Event()
+
+            def wait_for_backlog() -> None:
+                try:
+                    query.processAllAvailable()
+                except Exception:
+                    log.info("stream %s ended while catching up", query.id)
+                finally:
+                    caught_up.set()
+
+            threading.Thread(target=wait_for_backlog, daemon=True).start()
+            caught_up.wait(timeout_s)
     finally:
         query.stop()
     if query.exception() is not None:
