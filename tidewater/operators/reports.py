@@ -130,8 +130,8 @@ def id_conflict_report(resolved: DataFrame) -> DataFrame:
 
 def top_ids_by_messages(resolved: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` ids written most often (ties by id), with their share of all positions."""
-    total = resolved.select(F.count(F.lit(1))).scalar()
     counts = resolved.groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
+    total = counts.select(F.sum("messages")).scalar()
     top = counts.orderBy(F.desc("messages"), F.asc("id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("id")))
     return top.select(
@@ -145,8 +145,8 @@ def heavy_hitter_ids(resolved: DataFrame, support: float = 0.01) -> DataFrame:
     Counts are exact (partial aggregation keeps the shuffle at one row per id and
     map task), which meets any error bound an estimate would be held to.
     """
-    total = resolved.select(F.count(F.lit(1))).scalar()
     counts = resolved.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= total * F.lit(support)).select(
         "id", F.col("n").cast("double").alias("est_messages")
     )

@@ -156,7 +156,7 @@ def encoded_value(profile: Column, null_text: str = "None") -> Column:
 def response_outcomes(responses: DataFrame, null_text: str = "None") -> DataFrame:
     """One row per request_id with everything the producer needs, from a single parse of the body.
 
-    Columns: request_id, run_id, fetched_at, reject_reason (NULL when accepted),
+    Columns: request_id, run_id, fetched_at, elapsed_ms, reject_reason (NULL when accepted),
     payload (the body of a refused response), the eleven flat fields,
     post_code_is_number and value (set for accepted responses).
     """
@@ -170,6 +170,7 @@ def response_outcomes(responses: DataFrame, null_text: str = "None") -> DataFram
         "request_id",
         "run_id",
         "fetched_at",
+        "elapsed_ms",
         reason.alias("reject_reason"),
         F.when(~accepted, F.col("body")).alias("payload"),
         *flat,

@@ -189,10 +189,7 @@ def paced_ingest(spark: SparkSession, tables_dir: str, window_s: int = 300, paus
     planned_at is the send time that rule gives; in_window tells whether the
     request would still be sent.
     """
-    elapsed = inputs.requests(spark, tables_dir).select("request_id", "elapsed_ms")
-    classified = inputs.outcomes(spark, tables_dir).select("request_id", "run_id", "reject_reason").join(
-        elapsed, "request_id"
-    )
+    classified = inputs.outcomes(spark, tables_dir).select("request_id", "run_id", "elapsed_ms", "reject_reason")
     step = (F.coalesce(F.col("elapsed_ms"), F.lit(0)) / 1000.0) + F.when(
         F.col("reject_reason").isNull(), F.lit(pause_s)
     ).otherwise(F.lit(0.0))
