@@ -107,3 +107,24 @@ def test_paced_requests_feed_the_fetcher_and_land(spark):
     landed = rows(read_landed(spark, f"{root}/landing"))
     assert sorted(r["request_id"] for r in landed) == list(range(6))
     assert all(r["error"] and r["run_id"] == 7 for r in landed)
+
+
+def test_stream_state_survives_restart(spark, odd):
+    from tidewater.streaming.jobs import run_ingest_metrics, run_position_dedup
+
+    root = fresh_dir(spark, "test-state")
+    source = f"{root}/source"
+    topic = read_table(spark, odd, "topic_messages")
+    # Every row again in the second arrival: replayed copies that land after the restart.
+    topic.filter(F.col("offset") % 2 == 0).coalesce(1).write.parquet(source)
+    run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics")
+    run_position_dedup(read_topic_stream(spark, source), f"{root}/dedup", f"{root}/dedup-checkpoint")
+    topic.coalesce(1).write.mode("append").parquet(source)
+    metrics = {r["partition"]: r for r in rows(run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics"))}
+    landed = rows(run_position_dedup(read_topic_stream(spark, source), f"{root}/dedup", f"{root}/dedup-checkpoint"))
+    want = {r["partition"]: r for r in rows(messages.ingest_metrics(spark, odd))}
+    assert {p: (m["messages"], m["corrupt"], m["kept"]) for p, m in metrics.items()} == {
+        p: (m["messages"], m["corrupt"], m["kept"]) for p, m in want.items()
+    }
+    positions = [(r["partition"], r["offset"]) for r in landed]
+    assert len(positions) == len(set(positions)) == sum(m["messages"] for m in want.values())
