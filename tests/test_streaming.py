@@ -128,3 +128,21 @@ def test_stream_state_survives_restart(spark, odd):
     }
     positions = [(r["partition"], r["offset"]) for r in landed]
     assert len(positions) == len(set(positions)) == sum(m["messages"] for m in want.values())
+
+
+def test_failed_table_write_fails_the_batch(spark, small):
+    import pytest
+
+    from tidewater.sinks.logs import RejectTable
+    from tidewater.sinks.user_table import UserTable
+    from tidewater.streaming.consumer import ConsumerSink
+
+    root = fresh_dir(spark, "test-fail")
+    spark.createDataFrame([("x",)], "v STRING").coalesce(1).write.text(f"{root}/blocker")
+    blocker = [f for f in spark.sparkContext.wholeTextFiles(f"{root}/blocker").keys().collect()][0]
+    # The table location is an existing file, so every write to it fails.
+    sink = ConsumerSink(UserTable(spark, blocker + "/users", name="failing", namespace="test_fail"),
+                        RejectTable(spark, f"{root}/rejects"))
+    with pytest.raises(Exception):
+        sink.process_batch(read_table(spark, small, "topic_messages"), 0)
+    assert sink.batches == []
