@@ -356,3 +356,31 @@ def test_consumer_lag_with_committed_offsets(spark, small):
         assert got[p]["committed"] == c
         assert got[p]["pending"] == len(pending)
         assert (got[p]["oldest_pending_ts"] is None) == (not pending)
+
+
+def test_id_spelling_report(spark, folder):
+    import re
+
+    hyph = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+    counts, ids = Counter(), defaultdict(set)
+    res = resolved(spark, folder)
+    for r in res:
+        s = r["supplied"]
+        if r["id_status"] != "kept":
+            k = r["id_status"]
+        elif s == r["id"]:
+            k = "canonical"
+        elif hyph.match(s):
+            k = "upper_case"
+        elif s.startswith("{") and s.endswith("}"):
+            k = "braces"
+        elif s.startswith("urn:uuid:"):
+            k = "urn_prefix"
+        elif re.fullmatch(r"[0-9a-fA-F]{32}", s):
+            k = "unhyphenated"
+        else:
+            k = "other_kept"
+        counts[k] += 1
+        ids[k].add(r["id"])
+    got = {r["spelling"]: (r["messages"], r["distinct_ids"]) for r in rows(messages.id_spelling_report(spark, folder))}
+    assert got == {k: (counts[k], len(ids[k])) for k in counts}

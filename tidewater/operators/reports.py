@@ -449,3 +449,33 @@ def daily_ingest_summary(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
         "day", z("responses").alias("responses"), z("accepted").alias("accepted"),
         (z("responses") - z("accepted")).alias("rejected"), z("messages").alias("messages"), z("corrupt").alias("corrupt"),
     )
+
+
+# Spelling classes of a supplied id, tested in this order.
+ID_SPELLINGS = ["canonical", "upper_case", "braces", "urn_prefix", "unhyphenated", "other_kept", "invalid", "missing"]
+
+
+def id_spelling_report(resolved: DataFrame) -> DataFrame:
+    """Per spelling of the supplied id: messages, distinct resolved ids, and share of all positions.
+
+    Shows which producers send ids in non-canonical forms that the consumer has
+    to rewrite (upper case, braces, ``urn:uuid:``, no hyphens), and how many
+    are unusable.
+    """
+    s = F.col("supplied")
+    hyphenated = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+    spelling = (
+        F.when(F.col("id_status") == "missing", F.lit("missing"))
+        .when(F.col("id_status") == "invalid", F.lit("invalid"))
+        .when(s == F.col("id"), F.lit("canonical"))
+        .when(s.rlike(hyphenated), F.lit("upper_case"))
+        .when(s.startswith("{") & s.endswith("}"), F.lit("braces"))
+        .when(s.startswith("urn:uuid:"), F.lit("urn_prefix"))
+        .when(s.rlike(r"^[0-9a-fA-F]{32}$"), F.lit("unhyphenated"))
+        .otherwise(F.lit("other_kept"))
+    )
+    counts = resolved.groupBy(spelling.alias("spelling")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("distinct_ids")
+    )
+    total = counts.select(F.sum("messages")).scalar()
+    return counts.withColumn("share", (F.col("messages") / total).cast("double"))

@@ -137,3 +137,8 @@ def approx_distinct_emails_daily(spark: SparkSession, tables_dir: str) -> DataFr
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages created earlier than a message logged before them in their partition."""
     return reports.late_messages(inputs.positions(spark, tables_dir))
+
+
+def id_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How producers spell the ids they supply: messages, distinct ids and share per spelling."""
+    return reports.id_spelling_report(inputs.resolved(spark, tables_dir))
