@@ -128,3 +128,17 @@ def test_compaction_keeps_current_rows(spark, small):
     seed = rows(read_table(spark, small, "created_users"))
     want = model.current_rows(model_resolved(spark, small), seed)
     assert as_table(consumer.user_table_compaction(spark, small)) == want
+
+
+def test_catalog_view_is_the_keyed_table(spark, small):
+    sink = consumer.new_sink(spark, "test-view")
+    sink.table.ensure()
+    from tidewater.operators.messages import user_rows
+    from tidewater.plans import inputs
+
+    sink.table.write(user_rows(inputs.messages(spark, small)))
+    view = spark.table(sink.table.qualified_name)
+    assert view.columns == ["id"] + model.FIELDS
+    assert as_table(view) == as_table(sink.table.current())
+    sink.table.ensure()
+    assert spark.table(sink.table.qualified_name).count() == view.count()

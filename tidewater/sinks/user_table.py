@@ -39,24 +39,40 @@ class UserTable:
 
     @property
     def qualified_name(self) -> str:
+        """The 12-column keyed view: one row per id."""
         return f"{self.namespace}.{self.name}"
 
+    @property
+    def changes_name(self) -> str:
+        """The change log behind the view."""
+        return f"{self.namespace}.{self.name}_changes"
+
     def ensure(self) -> UserTable:
-        """Create the namespace and the table if absent; an existing table is left as it is.
+        """Create the namespace, the change log and the keyed view if absent.
 
-        A DDL failure raises, so the job fails instead of writing nowhere.
+        An existing table is left as it is. A DDL failure raises, so the job fails
+        instead of writing nowhere. SQL users read ``namespace.name``: 12 columns,
+        one row per id, the latest write winning.
         """
         where = f" LOCATION '{self.namespace_location}'" if self.namespace_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`{where}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in CHANGE_SCHEMA.fields)
+        ns, name = self.namespace, self.name
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{ns}`.`{name}_changes` ({cols}) USING {self.fmt} LOCATION '{self.location}'"
+        )
+        fields = ", ".join(f"'{c}', `{c}`" for c in USER_FIELDS)
+        picked = ", ".join(f"w.`{c}` AS `{c}`" for c in USER_FIELDS)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.namespace}`.`{self.name}` ({cols}) "
-            f"USING {self.fmt} LOCATION '{self.location}'"
+            f"CREATE VIEW IF NOT EXISTS `{ns}`.`{name}` AS "
+            f"SELECT id, {picked} FROM ("
+            f"SELECT id, max_by(named_struct({fields}), named_struct('offset', `offset`, 'partition', `partition`)) AS w "
+            f"FROM `{ns}`.`{name}_changes` GROUP BY id)"
         )
         return self
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.qualified_name)
+        return self.spark.catalog.tableExists(self.changes_name)
 
     def write(self, conformed: DataFrame, reduce: bool = True) -> None:
         """Append conformed rows (position + 12 columns). A failed write raises.
@@ -69,7 +85,7 @@ class UserTable:
             rows = latest_per_key(rows, keep_order=True)
         rows.select(*CHANGE_SCHEMA.fieldNames()).write.mode("append").format(self.fmt).save(self.location)
         if self.exists():
-            self.spark.catalog.refreshTable(self.qualified_name)
+            self.spark.catalog.refreshTable(self.changes_name)
 
     def seed(self, existing: DataFrame) -> None:
         """Load rows of an existing export (12 columns) so that any later message replaces them."""
