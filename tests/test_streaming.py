@@ -146,3 +146,19 @@ def test_failed_table_write_fails_the_batch(spark, small):
     with pytest.raises(Exception):
         sink.process_batch(read_table(spark, small, "topic_messages"), 0)
     assert sink.batches == []
+
+
+def test_kafka_paths_fail_loudly_without_the_connector(spark):
+    import pytest
+
+    from tidewater.sinks.topic import publish
+    from tidewater.sources.topic import read_topic, read_topic_stream
+
+    options = {"kafka.bootstrap.servers": "broker:29092"}
+    for attempt in (
+        lambda: read_topic(spark, None, fmt="kafka", options=options).count(),
+        lambda: read_topic_stream(spark, None, fmt="kafka", options=options),
+        lambda: publish(spark.createDataFrame([(1, "{}")], "request_id BIGINT, value STRING"), fmt="kafka", options=options),
+    ):
+        with pytest.raises(Exception, match="(?i)kafka"):
+            attempt()
