@@ -85,6 +85,8 @@ MESSAGES = [
     b"42",
     b"null",
     b'[{"id": "x"}]',
+    b"{'first_name': 'single quotes'}",
+    b'{"post_code": 007}',
     b"",
     b"   ",
     None,

@@ -20,6 +20,9 @@ _RECORD = "_record"
 
 POSITION = ["topic", "partition", "offset"]
 
+# Strict JSON: single-quoted text is not JSON, so it is corrupt like any other invalid value.
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT_FIELD, "allowSingleQuotes": "false"}
+
 
 def select_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages of one topic; the filter is pushed into the scan."""
@@ -46,7 +49,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     parsed = messages.withColumn(
-        _RECORD, F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT_FIELD})
+        _RECORD, F.from_json(text, _PARSE_SCHEMA, PARSE_OPTIONS)
     )
     corrupt = F.col(_RECORD).isNull() | F.col(f"{_RECORD}.{_CORRUPT_FIELD}").isNotNull()
     parsed = parsed.withColumn("corrupt", corrupt)

@@ -209,7 +209,7 @@ _VARIANT_RECORD = T.StructType([T.StructField(c, T.VariantType(), True) for c in
 def type_mismatch_report(parsed: DataFrame) -> DataFrame:
     """Per field and JSON type, messages whose value for a schema key is not a string or null."""
     objects = parsed.filter(~F.col("corrupt"))
-    typed = objects.select(F.from_json(utf8_text(F.col("value")), _VARIANT_RECORD).alias("_t"))
+    typed = objects.select(F.from_json(utf8_text(F.col("value")), _VARIANT_RECORD, {"allowSingleQuotes": "false"}).alias("_t"))
     pairs = F.array(
         *[F.struct(F.lit(c).alias("field"), json_kind(F.col(f"_t.{c}")).alias("json_type")) for c in TABLE_COLUMNS]
     )
