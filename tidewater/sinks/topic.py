@@ -42,8 +42,9 @@ def _split_starts(records: DataFrame, partitions: int, base: dict[int, int]) ->
     """For each input split: its topic partition (split mod ``partitions``) and first offset.
 
     Offsets of a topic partition run on across the splits mapped to it, after the
-    offsets already in the topic. One row per split, so the table is bounded by the
-    number of tasks and can be broadcast.
+    offsets already in the topic. One row (three numbers) per input split: the table
+    is bounded by the task count, about 20 MB for 100 TB read in 128 MB splits, so
+    it is broadcast. The per-split counts come back to the driver, bounded the same way.
     """
     spark = records.sparkSession
     sizes = sorted(
