@@ -162,3 +162,16 @@ def test_kafka_paths_fail_loudly_without_the_connector(spark):
     ):
         with pytest.raises(Exception, match="(?i)kafka"):
             attempt()
+
+
+def test_committed_offsets_from_progress(spark, small):
+    from tidewater.streaming.consumer import committed_offsets
+
+    # A made-up progress report in the shape a Kafka source gives.
+    progress = {"sources": [{"description": "KafkaV2[Subscribe[user_data]]",
+                             "endOffset": '{"user_data": {"0": 11, "1": 1000000000}}'}]}
+    committed = committed_offsets(spark, progress, "user_data")
+    assert sorted(tuple(r) for r in committed.collect()) == [(0, 10), (1, 999999999)]
+    lag = {r["partition"]: r["committed"] for r in rows(messages.consumer_lag_report(spark, small, committed))}
+    assert lag[0] == 10 and lag[1] == 999999999
+    assert committed_offsets(spark, {"sources": [{"endOffset": {"logOffset": 0}}]}, "user_data").count() == 0

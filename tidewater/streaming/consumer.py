@@ -12,6 +12,7 @@ nothing), and reject and metrics tables drop replayed copies on read.
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 import uuid
@@ -118,6 +119,23 @@ def consume_batch(messages: DataFrame, sink: ConsumerSink, batch_id: int = 0) ->
     return sink.table.current()
 
 
+def committed_offsets(spark, progress: dict | None, topic: str) -> DataFrame:
+    """(partition, committed) from a streaming query's progress, for the lag report.
+
+    A Kafka source reports, per topic partition, the next offset to read after
+    the batch; the last processed offset is one less. Other sources report no
+    partitions, which gives no rows (nothing known as committed).
+    """
+    rows = []
+    for source in (progress or {}).get("sources", []):
+        end = source.get("endOffset")
+        if isinstance(end, str):
+            end = json.loads(end)
+        if isinstance(end, dict) and isinstance(end.get(topic), dict):
+            rows += [(int(p), int(o) - 1) for p, o in end[topic].items()]
+    return spark.createDataFrame(rows, "partition INT, committed BIGINT")
+
+
 def run_stream(
     stream: DataFrame,
     handler,
@@ -126,13 +144,14 @@ def run_stream(
     timeout_s: float = 300.0,
     stop_when_caught_up: bool = True,
     query_name: str | None = None,
-) -> None:
+) -> dict | None:
     """Run ``handler`` on each micro-batch of ``stream`` with a checkpoint, then stop.
 
     ``trigger_seconds=None`` uses ``availableNow``: everything present at start is
     processed in bounded batches and the query stops by itself. Otherwise a
     processing-time trigger runs until the backlog is done (``stop_when_caught_up``)
     or ``timeout_s`` passes. The query is always stopped, and a batch failure raises.
+    Returns the query's last progress (see :func:`committed_offsets`).
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:
@@ -162,3 +181,4 @@ def run_stream(
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query.lastProgress
