@@ -1,7 +1,7 @@
 """Command line: run a job over a tables folder, or the streaming consumer.
 
-    spark-submit -m tidewater.cli job consume_user_records /data/tables --out /data/out/users
-    spark-submit -m tidewater.cli consume --kafka broker:29092 --table /tables/users \\
+    spark-submit --py-files tidewater.zip tidewater/cli.py job consume_user_records /data/tables --out /data/out/users
+    python -m tidewater consume --kafka broker:29092 --table /tables/users \\
         --rejects /tables/rejects --metrics /tables/metrics --checkpoint /checkpoints/users
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so spark-submit
