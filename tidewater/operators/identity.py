@@ -55,13 +55,18 @@ def _propagate(links: DataFrame, hot_keys: DataFrame) -> DataFrame:
     while True:
         key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = split_join(links, key_min, "key", hot_keys).groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return updated
-        labels = updated
+        updated = (
+            labels.join(offered, "id", "left")
+            .select(
+                "id",
+                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+                F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("_moved"),
+            )
+            .checkpoint()
+        )
+        if updated.filter(F.col("_moved")).isEmpty():
+            return updated.drop("_moved")
+        labels = updated.drop("_moved")
 
 
 def identity_clusters(users: DataFrame, max_hot: int = 10_000) -> DataFrame:
