@@ -142,3 +142,47 @@ def test_catalog_view_is_the_keyed_table(spark, small):
     assert as_table(view) == as_table(sink.table.current())
     sink.table.ensure()
     assert spark.table(sink.table.qualified_name).count() == view.count()
+
+
+def test_upsert_ignores_batch_split_and_order(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tidewater.operators.upsert import latest_per_key
+
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from("abcd"), st.integers(0, 3), st.integers(0, 30), st.one_of(st.none(), st.text(max_size=3))),
+        min_size=1, max_size=25, unique_by=lambda r: (r[1], r[2]),
+    )
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows_strategy, st.integers(1, 4), st.randoms(use_true_random=False))
+    def check(data, batches, rnd):
+        expected = {}
+        for key, p, o, v in data:
+            if key not in expected or (o, p) > expected[key][0]:
+                expected[key] = ((o, p), v)
+        shuffled = list(data)
+        rnd.shuffle(shuffled)
+        # Reduce each batch, as the table writer does, then reduce the union again.
+        parts = [shuffled[i::batches] for i in range(batches)]
+        reduced = []
+        for part in parts:
+            if part:
+                df = spark.createDataFrame(part, "id STRING, partition INT, offset BIGINT, v STRING")
+                reduced += latest_per_key(df, columns=["v"], keep_order=True).collect()
+        df = spark.createDataFrame([(r["id"], r["partition"], r["offset"], r["v"]) for r in reduced],
+                                   "id STRING, partition INT, offset BIGINT, v STRING")
+        got = {r["id"]: r["v"] for r in latest_per_key(df, columns=["v"]).collect()}
+        assert got == {k: v[1] for k, v in expected.items()}
+
+    check()
+
+
+def test_table_ddl_failure_fails_the_job(spark):
+    import pytest
+
+    from tidewater.sinks.user_table import UserTable
+
+    with pytest.raises(Exception):
+        UserTable(spark, "/nonexistent/users", name="users", namespace="bad`namespace").ensure()
