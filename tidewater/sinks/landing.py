@@ -2,41 +2,40 @@
 
 The landed table is partitioned by fetch date. A rerun appends only request
 ids that are not landed yet; the anti-join is on (fetch_date, request_id), so
-dynamic partition pruning limits the read of the landed table to the dates
-present in the new input.
+only the landed dates present in the new input need to be read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.text import utc_day
 from tidewater.schemas import RESPONSE_COLUMNS, RESPONSE_SCHEMA
 
-LANDING_SCHEMA = RESPONSE_SCHEMA.add("fetch_date", "date")
+LANDING_SCHEMA = T.StructType(RESPONSE_SCHEMA.fields + [T.StructField("fetch_date", T.DateType(), True)])
 
 
 def read_landed(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(location)
 
 
-def land_responses(responses: DataFrame, location: str, partitions: int | None = None) -> DataFrame:
+def land_responses(responses: DataFrame, location: str) -> DataFrame:
     """Append responses not yet landed (one row per request_id) and return the landed table.
 
-    Rows are range-partitioned on (fetch_date, request_id) before the write: each
-    task holds a contiguous slice, so a date gets few files, and a date holding
-    most of the rows is still split across tasks by request_id. Logged copies
-    share their fetch time, so removing copies per (fetch_date, request_id) is
-    removing them per request_id, and reuses that partitioning.
+    Copies are removed with one shuffle by request_id; each task then sorts its
+    rows by fetch date, so the partitioned write keeps one file open at a time
+    and a daily landing writes about one file per task. No sampling pass over
+    the raw bodies is needed, and a date holding most rows is spread over all tasks.
     """
     spark = responses.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = responses.select(*RESPONSE_COLUMNS).withColumn("fetch_date", utc_day(F.col("fetched_at")))
-    fresh = dated.repartitionByRange(n, "fetch_date", "request_id").dropDuplicates(["fetch_date", "request_id"])
+    fresh = dated.dropDuplicates(["request_id"])
     try:
         landed = read_landed(spark, location)
         fresh = fresh.join(landed.select("fetch_date", "request_id"), ["fetch_date", "request_id"], "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-    fresh.select(*LANDING_SCHEMA.fieldNames()).write.mode("append").partitionBy("fetch_date").parquet(location)
+    fresh = fresh.select(*LANDING_SCHEMA.fieldNames()).sortWithinPartitions("fetch_date")
+    fresh.write.mode("append").partitionBy("fetch_date").parquet(location)
     return read_landed(spark, location)
