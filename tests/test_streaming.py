@@ -175,3 +175,18 @@ def test_committed_offsets_from_progress(spark, small):
     lag = {r["partition"]: r["committed"] for r in rows(messages.consumer_lag_report(spark, small, committed))}
     assert lag[0] == 10 and lag[1] == 999999999
     assert committed_offsets(spark, {"sources": [{"endOffset": {"logOffset": 0}}]}, "user_data").count() == 0
+
+
+def test_replayed_producer_batch_publishes_nothing_twice(spark, small):
+    from tidewater.sources.tables import read_responses
+    from tidewater.streaming.jobs import producer_batch_handler
+
+    root = fresh_dir(spark, "test-produce-replay")
+    handle = producer_batch_handler(spark, root)
+    batch = read_responses(spark, small)
+    handle(batch, 0)
+    handle(batch, 0)
+    topic = rows(spark.read.parquet(f"{root}/topic"))
+    want = {r["request_id"] for r in rows(producer.produce_user_records(spark, small))}
+    assert sorted(t["request_id"] for t in topic) == sorted(want)
+    assert len({(t["partition"], t["offset"]) for t in topic}) == len(topic)

@@ -7,12 +7,15 @@ Parquet files with the seven Kafka source columns. Each input split goes to one
 topic partition and is numbered after the offsets before it (a per-split row
 count and a prefix sum over the splits, not a global window), so publishing
 needs no shuffle. A delivery log of (request_id, topic, partition, offset,
-value) is written first so that the report and the topic agree. ``records``
-must be deterministic (read from a written table), since it is scanned twice.
+value) is written first so that the report and the topic agree; the topic rows
+also carry the request_id, so a replayed batch can skip requests already
+published (:func:`published_request_ids`). ``records`` must be deterministic
+(read from a written table), since it is scanned twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.schemas import DEFAULT_TOPIC, TOPIC_SCHEMA
 
@@ -25,6 +28,8 @@ KAFKA_PRODUCER_OPTIONS = {
 
 _ROW_BITS = (1 << 33) - 1
 
+PUBLISHED_SCHEMA = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
+
 
 def _last_offsets(spark: SparkSession, topic_path: str, topic: str) -> dict[int, int]:
     """Largest offset per partition already in an offline topic (at most one row per partition)."""
@@ -59,6 +64,22 @@ def _split_starts(records: DataFrame, partitions: int, base: dict[int, int]) ->
     return spark.createDataFrame(starts, "split INT, partition INT, first_offset BIGINT")
 
 
+def published_request_ids(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Request ids already appended to an offline topic (none when the topic is new).
+
+    Offline topic files carry the producer's request_id beside the seven Kafka
+    columns, as a Kafka message would carry it in a header; readers that use the
+    seven-column schema never see it.
+    """
+    try:
+        rows = spark.read.schema(PUBLISHED_SCHEMA).parquet(topic_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], "request_id BIGINT")
+    return rows.filter(F.col("request_id").isNotNull()).select("request_id")
+
+
 def publish(
     records: DataFrame,
     topic: str = DEFAULT_TOPIC,
@@ -113,5 +134,6 @@ def publish(
         "offset",
         F.col("sent_at").alias("timestamp"),
         F.lit(1).alias("timestampType"),
+        "request_id",
     ).write.mode("append").parquet(topic_path)
     return delivered.select("request_id", "topic", "partition", "offset", "value")
