@@ -32,7 +32,7 @@ from tidewater.operators.messages import (
 )
 from tidewater.operators.metrics import partition_metrics
 from tidewater.schemas import DEFAULT_TOPIC, TABLE_COLUMNS
-from tidewater.sinks.logs import MetricsLog, RejectTable
+from tidewater.sinks.logs import METRICS_SCHEMA, MetricsLog, RejectTable
 from tidewater.sinks.user_table import UserTable
 
 log = logging.getLogger(__name__)
@@ -88,9 +88,16 @@ class ConsumerSink:
             if self.metrics is not None:
                 counts = partition_metrics(dedupe_positions(resolved), ["topic", "partition"])
                 written = F.col("messages") - (F.col("corrupt") if self.on_corrupt == "reject" else F.lit(0))
-                self.metrics.append(
-                    counts.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("rows_written", written)
-                )
+                counts = counts.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("rows_written", written)
+                # One row per topic partition: small enough to log from the driver, then write.
+                collected = counts.select(*METRICS_SCHEMA.fieldNames()).collect()
+                for m in collected:
+                    log.info(
+                        "batch %s %s[%s]: %s messages, %s corrupt, %s rows written, offsets %s-%s",
+                        batch_id, m["topic"], m["partition"], m["messages"], m["corrupt"], m["rows_written"],
+                        m["min_offset"], m["max_offset"],
+                    )
+                self.metrics.append(batch_df.sparkSession.createDataFrame(collected, METRICS_SCHEMA))
         finally:
             resolved.unpersist()
         log.info("finished batch %s", batch_id)
