@@ -190,3 +190,13 @@ def test_replayed_producer_batch_publishes_nothing_twice(spark, small):
     want = {r["request_id"] for r in rows(producer.produce_user_records(spark, small))}
     assert sorted(t["request_id"] for t in topic) == sorted(want)
     assert len({(t["partition"], t["offset"]) for t in topic}) == len(topic)
+
+
+def test_handler_metrics_equal_batch_metrics(spark, odd):
+    got = {r["partition"]: r for r in rows(jobs.microbatch_run(spark, odd, trigger_seconds=1.0, timeout_s=60))}
+    want = {r["partition"]: r for r in rows(messages.ingest_metrics(spark, odd))}
+    assert set(got) == set(want)
+    for p, w in want.items():
+        for k in ("messages", "corrupt", "kept", "invalid", "missing", "min_offset", "max_offset", "first_ts", "last_ts"):
+            assert got[p][k] == w[k], (p, k)
+        assert got[p]["rows_written"] == w["messages"]
