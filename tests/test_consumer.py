@@ -186,3 +186,12 @@ def test_table_ddl_failure_fails_the_job(spark):
 
     with pytest.raises(Exception):
         UserTable(spark, "/nonexistent/users", name="users", namespace="bad`namespace").ensure()
+
+
+def test_value_decode_matches_python(spark, folder):
+    got = {(r["partition"], r["offset"]): r["text"] for r in rows(messages.value_decode(spark, folder))}
+    want = {
+        (m["partition"], m["offset"]): None if m["value"] is None else bytes(m["value"]).decode("utf-8", "replace")
+        for m in model.positions(topic_rows(spark, folder))
+    }
+    assert got == want
