@@ -1,3 +1,5 @@
+"""``python -m tidewater``: the command line of :mod:`tidewater.cli`."""
+
 from tidewater.cli import main
 
 main()
