@@ -27,7 +27,7 @@ def corpus():
     """Invented prose in two languages, with junk that no language looks like."""
     draw = random.Random(1)
     stems = {"aa": ["the", "of", "and"] * 8 + [f"wor{i}d" for i in range(100)], "bb": ["und", "der"] * 12 + [f"ügo{i}n" for i in range(90)]}
-    rows = [(i, " ".join(draw.choices(stems[lang], k=draw.randint(60, 300))) + ".", lang) for i, lang in enumerate(["aa", "bb"] * 80)]
+    rows = [(i, " ".join(draw.choices(stems[lang], k=draw.randint(250, 500))) + ".", lang) for i, lang in enumerate(["aa", "bb"] * 80)]
     good = [r[0] for r in rows]
     junk = {200: " ".join(w + "%%%" for w in rows[0][1].split()), 201: rows[2][1].upper().replace(" ", "!! "),
             202: " | ".join(f"cell{i}" for i in range(200))}

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, packing, pii, quality, simhash
+from tidewater.llm import archive, attribution, mixing, ngram, packing, pii, quality, simhash, site_style, topk
 from tidewater.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -52,3 +52,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its group, sampling rate and whether it is in the sample that meets the target shares."""
     return mixing.mixture(read_table(spark, tables_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: what its record in the written web archive says of its payload."""
+    records = archive.archive_pages(read_table(spark, tables_dir, "pages"))
+    number = lambda name: F.substring_index(name, ":", -1).try_cast("long")
+    return records.select(number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          number(F.col("refers_to")).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every 20th vector with all others, on components in 64ths."""
+    vectors = topk.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    return topk.top_k(vectors.filter("vec_id % 20 = 0"), vectors, k=20)
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each line of each document, from one encoding of the whole text."""
+    return attribution.section_tokens(read_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    return site_style.main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them, by a checksum of the id, is held out from learning."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    return ngram.score_documents(read_table(spark, tables_dir, "documents"), learn_from=fold != 2)

@@ -138,18 +138,17 @@ def duplicate_lines(text: bytes) -> int:
 class DivergenceRule:
     """Accepts a text whose character classes and common words resemble its language's.
 
-    The fewer words a text has, the further chance alone carries its characters from the
-    reference, so the bound on that distance widens by ``spread`` over the root of the word
-    count. A text below ``min_words`` (characters) or ``min_common_words`` (common words) is
+    The fewer words a text has, the further chance alone carries it from the reference, so
+    each bound widens by its spread over the root of the word count. A text below ``min_words`` (characters) or ``min_common_words`` (common words) is
     too short for the test in question and passes it. A text in a language without a
     reference is held against the nearest one.
     """
 
-    def __init__(self, references: dict[str, dict], max_class_distance: float = 0.15, spread: float = 1.2, min_words: int = 20,
-                 max_word_distance: float = 0.48, min_common_words: int = 50):
+    def __init__(self, references: dict[str, dict], max_class_distance: float = 0.15, class_spread: float = 1.2,
+                 min_words: int = 20, max_word_distance: float = 0.3, word_spread: float = 1.4, min_common_words: int = 50):
         self.references = references
-        self.max_class_distance, self.spread, self.min_words = max_class_distance, spread, min_words
-        self.max_word_distance, self.min_common_words = max_word_distance, min_common_words
+        self.max_class_distance, self.class_spread, self.min_words = max_class_distance, class_spread, min_words
+        self.max_word_distance, self.word_spread, self.min_common_words = max_word_distance, word_spread, min_common_words
 
     def distances(self, lang, text: bytes, words: list[bytes]) -> tuple[float | None, float | None]:
         known = [self.references[lang]] if lang in self.references else list(self.references.values())
@@ -168,8 +167,8 @@ class DivergenceRule:
         return js_distance(np.bincount(found, minlength=other + 1), ref["shares"])
 
     def accepts(self, n_words: int, by_class: float | None, by_word: float | None) -> bool:
-        return (by_class is None or by_class <= self.max_class_distance + self.spread / n_words**0.5) and (
-            by_word is None or by_word <= self.max_word_distance)
+        return (by_class is None or by_class <= self.max_class_distance + self.class_spread / n_words**0.5) and (
+            by_word is None or by_word <= self.max_word_distance + self.word_spread / n_words**0.5)
 
 
 def _measures(lang, text: bytes, rule: DivergenceRule) -> tuple:
