@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import model
 from conftest import rows
+from tidewater.operators.messages import parse_records
 from tidewater.plans import consumer, messages
 from tidewater.sources.tables import read_table
 
@@ -195,3 +196,17 @@ def test_value_decode_matches_python(spark, folder):
         for m in model.positions(topic_rows(spark, folder))
     }
     assert got == want
+
+
+@pytest.mark.parametrize("value,corrupt", [
+    ('{"first_name":"a"}', False), ('{"first_name":"a"} junk', True), ('{"post_code": NaN}', True), ("{}", False), ("{},{}", True),
+    ("[{}]", True), ("null", True), ("3", True), ("", True), (" ", True), ("{'first_name':'a'}", True), ('{"a":1,"a":2}', False),
+    (' {"first_name":"a"}\n', False), ('{"first_name":"a"', True), ('{"first_name":"a"}]', True), (None, True),
+])
+def test_only_a_single_json_object_is_a_record(spark, value, corrupt):
+    """Made-up values, valid and corrupt."""
+    row = spark.createDataFrame([(None if value is None else value.encode(),)], "value binary")
+    got = parse_records(row).first()
+    assert got.corrupt == corrupt
+    if value and "first_name" in value and not corrupt:
+        assert got.first_name == "a"

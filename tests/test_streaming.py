@@ -1,5 +1,8 @@
 """Streaming jobs equal their batch forms; restarts resume from the checkpoint."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 import model
@@ -200,3 +203,20 @@ def test_handler_metrics_equal_batch_metrics(spark, odd):
         for k in ("messages", "corrupt", "kept", "invalid", "missing", "min_offset", "max_offset", "first_ts", "last_ts"):
             assert got[p][k] == w[k], (p, k)
         assert got[p]["rows_written"] == w["messages"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    """A table of part files gives the streams every row, in several batches or one."""
+    for name in ("topic_messages", "api_responses"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    want = {tuple(r) for r in consumer.consume_user_records(spark, small).collect()}
+    for job in (jobs.stream_users_upsert, lambda s, d: jobs.backlog_catchup(s, d, 20_000), consumer.full_topic_replay):
+        assert {tuple(r) for r in job(spark, str(tmp_path)).collect()} == want
+    for job in (jobs.stream_position_dedup, jobs.stream_produce_records, jobs.stream_late_messages, jobs.topic_archive):
+        assert job(spark, str(tmp_path)).count() == job(spark, small).count() > 0
+
+
+def test_a_run_cut_short_raises(spark, small, tmp_path):
+    stream = jobs.topic_stream(spark, small)
+    with pytest.raises(TimeoutError):
+        run_stream(stream, lambda batch, _: time.sleep(8), f"{tmp_path}/checkpoint", 1, timeout_s=1)

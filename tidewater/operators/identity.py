@@ -1,11 +1,10 @@
 """Persons behind user rows: connected components over shared e-mail, username or phone.
 
 Rows are linked through the identifiers they hold (a bipartite graph of ids
-and identifier values), never by emitting all pairs that share a value. Labels
-start as the id itself and the smallest label spreads id -> identifier -> id
-until nothing changes; the result is the smallest id of each component.
+and identifier values), never by emitting all pairs that share a value. The
+result is the smallest id of each connected component of that graph.
 
-Identifiers or clusters held by very many rows would put all those rows into
+Clusters held by very many rows would put all those rows into
 one task of a shuffle join, so they are split off: the few values above a
 threshold (at most ``max_hot`` of them, which bounds their size) are joined by
 broadcast, the rest by a normal shuffle join.
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import normalize_email
+from tidewater.operators.components import connected_components
 
 
 def _links(users: DataFrame) -> DataFrame:
@@ -49,38 +49,27 @@ def split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> Da
     return hot_part.unionByName(cold_part)
 
 
-def _propagate(links: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    """(id, label): the smallest id reachable through shared identifiers, for ids in ``links``."""
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = split_join(links, key_min, "key", hot_keys).groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = (
-            labels.join(offered, "id", "left")
-            .select(
-                "id",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("_moved"),
-            )
-            .checkpoint()
-        )
-        if updated.filter(F.col("_moved")).isEmpty():
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
+def _components(links: DataFrame) -> DataFrame:
+    """(id, label): the smallest id reachable through shared identifiers, for ids in ``links``.
+
+    Ids and identifiers are nodes of one graph; their first character tells them apart and puts ids first.
+    """
+    edges = links.select(F.concat(F.lit("0"), "id").alias("src"), F.concat(F.lit("1"), "key").alias("dst"))
+    found = connected_components(edges).filter(F.col("node").startswith("0"))
+    return found.select(F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("label"))
 
 
 def identity_clusters(users: DataFrame, max_hot: int = 10_000) -> DataFrame:
     """One row per id: cluster_id (smallest id of its component) and cluster_size.
 
-    Only ids sharing an identifier with another id take part in the label
-    rounds; every other id is a cluster of its own.
+    Only ids sharing an identifier with another id take part in the component
+    search; every other id is a cluster of its own.
     """
     users = users.select("id", "email", "username", "phone").checkpoint()
     links = _links(users)
     key_sizes = links.groupBy("key").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
     shared = links.join(key_sizes.filter(F.col("_rows") >= 2).select("key"), "key", "left_semi").checkpoint()
-    hot_keys = F.broadcast(_hot_values(key_sizes, "key", max_hot))
-    linked = _propagate(shared, hot_keys)
+    linked = _components(shared)
     labels = users.select("id").distinct().join(linked, "id", "left").select(
         "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
     )

@@ -14,14 +14,13 @@ from tidewater.functions.ids import canonical_id, id_status, stable_id
 from tidewater.functions.text import utf8_text
 from tidewater.schemas import CORRUPT_MESSAGE, DEFAULT_TOPIC, RECORD_SCHEMA, TABLE_COLUMNS, USER_FIELDS
 
-_CORRUPT_FIELD = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT_FIELD, T.StringType(), True)])
+_PARSE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
 _RECORD = "_record"
 
 POSITION = ["topic", "partition", "offset"]
 
-# Strict JSON: single-quoted text is not JSON, so it is corrupt like any other invalid value.
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT_FIELD, "allowSingleQuotes": "false"}
+# Strict JSON: single quotes and NaN are no JSON, so such values are corrupt like any other invalid one.
+PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def select_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -46,12 +45,14 @@ def parse_records(messages: DataFrame) -> DataFrame:
     keeps its last value. Strings pass unchanged; numbers, booleans, objects and
     arrays become compact JSON text. ``corrupt`` is true for a NULL, empty or
     blank value, invalid JSON, or JSON that is not an object; its fields are NULL.
+
+    The parser ignores what follows a complete value. So the text is parsed as the first
+    element of an array with an end marker: anything else around it breaks the array.
     """
     text = utf8_text(F.col("value"))
-    parsed = messages.withColumn(
-        _RECORD, F.from_json(text, _PARSE_SCHEMA, PARSE_OPTIONS)
-    )
-    corrupt = F.col(_RECORD).isNull() | F.col(f"{_RECORD}.{_CORRUPT_FIELD}").isNotNull()
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _PARSE_SCHEMA, PARSE_OPTIONS)
+    parsed = messages.withColumn(_RECORD, F.when(F.size(framed) == 2, framed[0]))
+    corrupt = F.col(_RECORD).isNull()
     parsed = parsed.withColumn("corrupt", corrupt)
     fields = [F.when(~F.col("corrupt"), F.col(f"{_RECORD}.{c}")).alias(c) for c in TABLE_COLUMNS]
     keep = [c for c in messages.columns]

@@ -266,7 +266,7 @@ def consumer_lag(positions: DataFrame, committed: DataFrame | None = None) -> Da
 
 
 def _row_digest(columns: list[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def repeated_row_audit(responses: DataFrame, messages: DataFrame) -> DataFrame:

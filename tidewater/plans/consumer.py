@@ -121,7 +121,7 @@ def full_topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = sink.table.location.rsplit("/", 1)[0]
     for attempt in ("first", "second"):
         stream = read_topic_stream(
-            spark, tables_dir, options={"pathGlobFilter": "topic_messages.parquet"}, max_per_trigger=1
+            spark, f"{tables_dir}/topic_messages.parque[t]", options={"maxBytesPerTrigger": str(1 << 30)}
         )
         run_stream(stream, sink.process_batch, f"{root}/checkpoint-{attempt}", trigger_seconds=None)
     return sink.table.current()

@@ -22,20 +22,19 @@ def read_landed(spark: SparkSession, location: str) -> DataFrame:
 def land_responses(responses: DataFrame, location: str) -> DataFrame:
     """Append responses not yet landed (one row per request_id) and return the landed table.
 
-    Copies are removed with one shuffle by request_id; each task then sorts its
-    rows by fetch date, so the partitioned write keeps one file open at a time
-    and a daily landing writes about one file per task. No sampling pass over
-    the raw bodies is needed, and a date holding most rows is spread over all tasks.
+    Copies are removed with one shuffle by request_id. The rows are then rebalanced by
+    fetch date: small dates give one file each, and a date with most rows is split.
     """
     spark = responses.sparkSession
     dated = responses.select(*RESPONSE_COLUMNS).withColumn("fetch_date", utc_day(F.col("fetched_at")))
     fresh = dated.dropDuplicates(["request_id"])
     try:
-        landed = read_landed(spark, location)
+        first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+        landed = read_landed(spark, location).filter(F.col("fetch_date").between(F.lit(first), F.lit(last)))
         fresh = fresh.join(landed.select("fetch_date", "request_id"), ["fetch_date", "request_id"], "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-    fresh = fresh.select(*LANDING_SCHEMA.fieldNames()).sortWithinPartitions("fetch_date")
+    fresh = fresh.select(*LANDING_SCHEMA.fieldNames()).hint("rebalance", "fetch_date")
     fresh.write.mode("append").partitionBy("fetch_date").parquet(location)
     return read_landed(spark, location)

@@ -23,7 +23,10 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.acks": "all",
     "kafka.retries": "3",
     "kafka.max.in.flight.requests.per.connection": "1",
+    # Kafka wants the delivery time to cover the request time and the linger time.
     "kafka.delivery.timeout.ms": "10000",
+    "kafka.request.timeout.ms": "9000",
+    "kafka.linger.ms": "0",
 }
 
 _ROW_BITS = (1 << 33) - 1

@@ -148,16 +148,18 @@ def run_stream(
     handler,
     checkpoint: str,
     trigger_seconds: float | None = 5.0,
-    timeout_s: float = 300.0,
+    timeout_s: float | None = None,
     stop_when_caught_up: bool = True,
     query_name: str | None = None,
+    partial: bool = False,
 ) -> dict | None:
     """Run ``handler`` on each micro-batch of ``stream`` with a checkpoint, then stop.
 
     ``trigger_seconds=None`` uses ``availableNow``: everything present at start is
     processed in bounded batches and the query stops by itself. Otherwise a
     processing-time trigger runs until the backlog is done (``stop_when_caught_up``)
-    or ``timeout_s`` passes. The query is always stopped, and a batch failure raises.
+    or ``timeout_s`` passes, which raises TimeoutError unless a ``partial`` result is wanted.
+    The query is always stopped, and a batch failure raises.
     Returns the query's last progress (see :func:`committed_offsets`).
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode("append")
@@ -168,7 +170,9 @@ def run_stream(
     )
     query = writer.start()
     try:
-        if trigger_seconds is None or not stop_when_caught_up:
+        if trigger_seconds is None:
+            query.awaitTermination()
+        elif not stop_when_caught_up:
             query.awaitTermination(timeout_s)
         else:
             # Wait for the backlog present now, but never longer than the run's time limit.
@@ -183,7 +187,8 @@ def run_stream(
                     caught_up.set()
 
             threading.Thread(target=wait_for_backlog, daemon=True).start()
-            caught_up.wait(timeout_s)
+            if not caught_up.wait(timeout_s) and not partial:
+                raise TimeoutError(f"the stream had not caught up after {timeout_s} s")
     finally:
         query.stop()
     if query.exception() is not None:

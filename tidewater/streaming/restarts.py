@@ -1,9 +1,7 @@
-"""Streaming queries whose input must first be staged as separate arrivals.
+"""The streaming consumer across arrivals: a stop and a crash between two parts of a topic, and an empty first batch.
 
-The topic table is one file, so a file stream sees it in one batch. These
-queries split it into files that arrive one after another (first part, rest;
-or health-check pings, then user messages) and then run the library's
-streaming consumer on that folder.
+Each arrival is written to the source folder in parallel, then the consumer runs
+on what is new there.
 """
 
 from __future__ import annotations
@@ -23,10 +21,10 @@ class SimulatedCrash(RuntimeError):
 
 
 def _stage(df: DataFrame, folder: str) -> None:
-    df.coalesce(1).write.mode("append").parquet(folder)
+    df.write.mode("append").parquet(folder)
 
 
-def checkpoint_resume(spark: SparkSession, sf_dir: str, cut: DataFrame | None = None) -> DataFrame:
+def checkpoint_resume(spark: SparkSession, tables_dir: str, cut: DataFrame | None = None) -> DataFrame:
     """Consume up to a cut offset per partition, stop, add the rest and resume from the checkpoint.
 
     The resumed run crashes once after writing its first batch and before the
@@ -37,7 +35,7 @@ def checkpoint_resume(spark: SparkSession, sf_dir: str, cut: DataFrame | None =
     sink.table.ensure()
     root = sink.table.location.rsplit("/", 1)[0]
     source, checkpoint = f"{root}/source", f"{root}/checkpoint"
-    topic = read_topic_table(spark, sf_dir)
+    topic = read_topic_table(spark, tables_dir)
     if cut is None:
         cut = topic.filter(F.col("topic") == DEFAULT_TOPIC).groupBy("partition").agg(
             F.floor(F.max("offset") / 2).alias("cut")
@@ -49,7 +47,7 @@ def checkpoint_resume(spark: SparkSession, sf_dir: str, cut: DataFrame | None =
     _stage(marked.filter("_early").select(*columns), source)
 
     def stream() -> DataFrame:
-        return read_topic_stream(spark, source, max_per_trigger=1)
+        return read_topic_stream(spark, source)
 
     run_stream(stream(), sink.process_batch, checkpoint, trigger_seconds=None)
     _stage(marked.filter(~F.col("_early")).select(*columns), source)
@@ -71,7 +69,7 @@ def checkpoint_resume(spark: SparkSession, sf_dir: str, cut: DataFrame | None =
     return sink.table.current()
 
 
-def skip_empty_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the consumer where the first arrival holds only health-check pings.
 
     That batch is empty once the user topic is selected: the handler logs its
@@ -82,10 +80,10 @@ def skip_empty_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     sink.table.ensure()
     root = sink.table.location.rsplit("/", 1)[0]
     source = f"{root}/source"
-    topic = read_topic_table(spark, sf_dir)
-    _stage(topic.filter(F.col("topic") != DEFAULT_TOPIC), source)
-    _stage(topic.filter(F.col("topic") == DEFAULT_TOPIC), source)
-    run_stream(read_topic_stream(spark, source, max_per_trigger=1), sink.process_batch, f"{root}/checkpoint", None)
+    topic = read_topic_table(spark, tables_dir)
+    for arrival in (F.col("topic") != DEFAULT_TOPIC, F.col("topic") == DEFAULT_TOPIC):
+        _stage(topic.filter(arrival), source)
+        run_stream(read_topic_stream(spark, source), sink.process_batch, f"{root}/checkpoint", None)
     log = spark.createDataFrame(sink.batches, "batch_id BIGINT, empty BOOLEAN")
     try:
         written = sink.metrics.read().groupBy("batch_id").agg(F.sum("rows_written").alias("rows_written"))
