@@ -168,16 +168,14 @@ class SpanModel(NamedTuple):
         return chosen
 
 
-def fit_span_model(documents: DataFrame, sample_documents: int = 4000, precision: float = 0.99) -> SpanModel | None:
-    """Fit on at most ``sample_documents`` documents that hold a digit or an @, chosen by a hash of their text.
+def fit_span_model(documents: DataFrame, sample_documents: int = 20_000, precision: float = 0.99) -> SpanModel | None:
+    """Fit on about ``sample_documents`` documents (all, if there are fewer), chosen by a hash of their id and text.
 
     A fifth of the examples is held out; each kind's threshold is the lowest probability
     above which the held-out candidates reach ``precision``. Without positive examples there is no model.
     """
-    sample = (
-        documents.select("text").filter(F.col("text").rlike("[0-9@]"))
-        .orderBy(F.xxhash64("text"), F.length("text")).limit(sample_documents)
-    )
+    share = min(1.0, sample_documents / max(1, documents.count()))
+    sample = documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))).select("text")
 
     def rows(batches):
         for _, texts in text_slices(batches):
@@ -203,7 +201,7 @@ def fit_span_model(documents: DataFrame, sample_documents: int = 4000, precision
     return SpanModel(trees, thresholds)
 
 
-def personal_spans(documents: DataFrame, sample_documents: int = 4000, precision: float = 0.99) -> DataFrame:
+def personal_spans(documents: DataFrame, sample_documents: int = 20_000, precision: float = 0.99) -> DataFrame:
     """(doc_id, exact, added): two arrays of (kind, start, end) per document, in code points, end exclusive.
 
     ``exact`` holds the spans in their usual spelling, ``added`` those the model accepts. A NULL text has none.
@@ -238,7 +236,7 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[done:]
 
 
-def redact_documents(documents: DataFrame, sample_documents: int = 4000, precision: float = 0.99) -> DataFrame:
+def redact_documents(documents: DataFrame, sample_documents: int = 20_000, precision: float = 0.99) -> DataFrame:
     """``documents`` with personal data replaced in ``text`` and ``n_chars`` set to the new length. NULL texts stay."""
     model = fit_span_model(documents, sample_documents, precision)
 
