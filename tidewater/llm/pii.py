@@ -3,8 +3,8 @@
 E-mail addresses, IPv4 addresses, payment-card numbers and phone numbers in their
 usual spelling are found by pattern and check. People also write them otherwise
 ("jane (at) example (dot) com", "555-010-4477", "4000.1234.5678.9017"). Generators
-with high recall propose such spans, also overlapping ones; boosted trees score them
-by their format and the words before them; a threshold per kind, set on held-out
+with high recall propose such spans, also overlapping ones; boosted trees, one set per kind,
+score them by their format and the words before them; a threshold per kind, set on held-out
 candidates for a wanted precision, selects the ones to add.
 
 The model learns from the corpus itself: known matches, also rewritten into other
@@ -99,14 +99,15 @@ def candidates(text: str) -> list[Span]:
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a candidate, as numbers."""
+    """Format and context of a candidate, as numbers. E-mail addresses are not judged by their digits and separators."""
     body, before = text[span.start: span.end], text[max(0, span.start - 24): span.start]
-    groups = [g for g in NOT_DIGIT.split(body) if g]
+    number = body if span.kind else ""
+    groups = [g for g in NOT_DIGIT.split(number) if g]
     digits = "".join(groups)
     sizes = [len(g) for g in groups] or [0]
     return [
         span.kind, len(body), len(digits), len(groups), max(sizes), min(sizes), sizes[-1],
-        float(luhn(digits)) if digits else 0.0, body.count("-"), body.count("."), body.count(" "), body.count("/"),
+        float(luhn(digits)) if digits else 0.0, number.count("-"), number.count("."), number.count(" "), number.count("/"),
         float(body[0] in "+("), float("(" in body), float(digits[:1] == "0"),
         float(all(int(g[:4]) < 256 for g in groups)) if groups else 0.0,
         float(bool(CUES[span.kind].search(before))), float(before[-1:] in "=:#\"'"), float(before.endswith("\n") or not before),
@@ -134,10 +135,13 @@ def overlaps(a: Span, b: Span) -> bool:
 
 
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
-    """(features, label) of one text: its unmatched candidates, and its matches in other spellings."""
+    """(features, label) of one text: its unmatched numbers, and its matches in other spellings.
+
+    A spelled-out address that no pattern matches is no counter-example: it is what the model is to find.
+    """
     known = exact_spans(text)
     for span in candidates(text):
-        if not any(overlaps(span, k) for k in known):
+        if span.kind >= 2 and not any(overlaps(span, k) for k in known):
             yield features(text, span), 0
     for turn, span in enumerate(known):
         for spelling in range(2):
@@ -150,9 +154,9 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
 
 
 class SpanModel(NamedTuple):
-    """Boosted trees and, per kind, the lowest accepted probability."""
+    """Boosted trees per kind and, per kind, the lowest accepted probability."""
 
-    trees: BoostedTrees
+    trees: dict[int, BoostedTrees]
     thresholds: np.ndarray
 
     def added(self, text: str, known: list[Span]) -> list[Span]:
@@ -160,7 +164,10 @@ class SpanModel(NamedTuple):
         free = [c for c in candidates(text) if not any(overlaps(c, k) for k in known)]
         if not free:
             return []
-        chance = self.trees.probabilities(np.array([features(text, c) for c in free], float))
+        rows, chance = np.array([features(text, c) for c in free], float), np.zeros(len(free))
+        for kind, trees in self.trees.items():
+            own = rows[:, 0] == kind
+            chance[own] = trees.probabilities(rows[own])
         chosen: list[Span] = []
         for i in np.argsort(-chance, kind="stable"):
             if chance[i] >= self.thresholds[free[i].kind] and not any(overlaps(free[i], c) for c in chosen):
@@ -171,8 +178,8 @@ class SpanModel(NamedTuple):
 def fit_span_model(documents: DataFrame, sample_documents: int = 20_000, precision: float = 0.99) -> SpanModel | None:
     """Fit on about ``sample_documents`` documents (all, if there are fewer), chosen by a hash of their id and text.
 
-    A fifth of the examples is held out; each kind's threshold is the lowest probability
-    above which the held-out candidates reach ``precision``. Without positive examples there is no model.
+    A fifth of the examples is held out; each kind's threshold is the lowest probability,
+    0.5 or more, above which the held-out candidates reach ``precision``. Without positive examples there is no model.
     """
     share = min(1.0, sample_documents / max(1, documents.count()))
     sample = documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))).select("text")
@@ -187,17 +194,22 @@ def fit_span_model(documents: DataFrame, sample_documents: int = 20_000, precisi
     if not len(table) or not 0 < table.y.sum() < len(table):
         return None
     x, y = np.stack(table.x), table.y.to_numpy(float)
+    order = np.lexsort((y, *x.T))  # the same examples give the same model, however they were dealt to tasks
+    order = order[np.random.default_rng(0).permutation(len(order))]
+    x, y = x[order], y[order]
     held = np.arange(len(y)) % 5 == 0
-    trees = BoostedTrees().fit(x[~held], y[~held])
-    chance = trees.probabilities(x[held])
-    thresholds = np.full(len(KINDS), 2.0)
+    trees, thresholds = {}, np.full(len(KINDS), 2.0)
     for kind in range(len(KINDS)):
-        own = np.flatnonzero(x[held][:, 0] == kind)
-        order = own[np.argsort(-chance[own], kind="stable")]
-        right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(right >= precision)
-        if len(good):
-            thresholds[kind] = max(0.5, chance[order[good[-1]]])
+        learn, test = (np.flatnonzero((x[:, 0] == kind) & part) for part in (~held, held))
+        if not y[learn].any():
+            continue
+        trees[kind] = BoostedTrees().fit(x[learn], y[learn])
+        chance = trees[kind].probabilities(x[test])
+        for bound in np.linspace(0.5, 0.99, 50):
+            accepted = y[test][chance >= bound]
+            if len(accepted) and accepted.mean() >= precision:
+                thresholds[kind] = bound
+                break
     return SpanModel(trees, thresholds)
 
 
