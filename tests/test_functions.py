@@ -12,7 +12,7 @@ import model
 from tidewater.functions.ids import canonical_id, id_status, stable_id
 from tidewater.functions.text import is_iso_instant, normalize_email, utf8_text
 from tidewater.operators.messages import parse_records
-from tidewater.operators.responses import response_outcomes
+from tidewater.operators.responses import filter_responses, response_outcomes, unwrap_envelope
 from tidewater.schemas import TOPIC_SCHEMA
 
 CANON = "6b0e3c2a-91d4-4f7e-b3a8-5c9d2e71f0a4"
@@ -212,3 +212,21 @@ def test_response_outcomes_match_model(spark):
             assert got[i]["post_code_is_number"] == want["post_code_is_number"]
     assert got[13]["address"] == "None Mill Road, None, Y, UK"
     assert got[13]["post_code"] == "007"
+
+
+def test_bodies_are_read_as_strict_json(spark):
+    # Made-up bodies: text after the value, a value that is no JSON, a repeated key, numbers by their text.
+    body = json.dumps({"results": [profile()]})
+    exact = body.replace("10042", "10042.0").replace('"number": 12', '"number": 12.50')
+    twice = body.replace('"gender": "female"', '"gender": "male", "gender": "female"')
+    cases = {0: body + " junk", 1: body.replace("10042", "NaN"), 2: twice, 3: exact, 4: '{"results": ["abc"]}', 5: "[1]", 6: "1,2"}
+    df = spark.createDataFrame(
+        [(i, 1, None, 5, 200, b, None) for i, b in cases.items()],
+        "request_id BIGINT, run_id BIGINT, fetched_at TIMESTAMP, elapsed_ms INT, status INT, body STRING, error STRING",
+    )
+    assert {r["request_id"] for r in filter_responses(df).collect()} == {2, 3, 4, 5}
+    got = {r["request_id"]: r for r in response_outcomes(df).collect()}
+    assert got[0]["reject_reason"] == got[1]["reject_reason"] == "invalid_json"
+    assert got[2]["gender"] == "female"
+    assert (got[3]["post_code"], got[3]["address"].split()[0]) == ("10042.0", "12.5")
+    assert {r["request_id"]: r["profile"] for r in unwrap_envelope(df).collect()}[4] == '"abc"'

@@ -1,27 +1 @@
 """Column expressions: built-in Spark functions only, so they stay inside whole-stage codegen."""
-
-from tidewater.functions.ids import canonical_id, id_status, stable_id
-from tidewater.functions.json import json_kind, path_present, variant_text
-from tidewater.functions.text import (
-    is_blank,
-    is_iso_instant,
-    normalize_email,
-    seconds_between,
-    utc_day,
-    utf8_text,
-)
-
-__all__ = [
-    "canonical_id",
-    "id_status",
-    "stable_id",
-    "json_kind",
-    "path_present",
-    "variant_text",
-    "is_blank",
-    "is_iso_instant",
-    "normalize_email",
-    "seconds_between",
-    "utc_day",
-    "utf8_text",
-]

@@ -5,15 +5,38 @@ null), which the producer's validation needs, and keeps the JSON type of a
 value, which the postcode needs on the wire.
 """
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_END = "end-of-text"
+_FRACTIONAL = r"^(FLOAT|DOUBLE|DECIMAL)"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let variants parsed by plans built inside take objects that repeat a key; the last value stays."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parse_variant(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL when it is not one valid JSON value.
+
+    The parser ignores what follows a complete value. So the text is parsed as the first
+    element of an array with an end marker: anything else around it breaks the array or
+    moves the marker.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == _END, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def _json_path(path: str) -> str:
@@ -37,6 +60,15 @@ def variant_text(v: Column, path: str = "") -> Column:
     return F.try_variant_get(v, _json_path(path), "string")
 
 
+def json_text(v: Column, path: str, document: Column, prefix: str) -> Column:
+    """:func:`variant_text`, with fractional numbers as ``document`` spells them (10042.0 stays 10042.0).
+
+    A variant keeps a number's value only. ``prefix`` is the variant's own JSON path in ``document``.
+    """
+    fractional = F.schema_of_variant(variant_at(v, path)).rlike(_FRACTIONAL)
+    return F.when(fractional, F.get_json_object(document, f"{prefix}.{path}")).otherwise(variant_text(v, path))
+
+
 def json_kind(v: Column) -> Column:
     """JSON type of a variant: string, number, boolean, object, array or null; NULL for SQL NULL."""
     schema = F.schema_of_variant(v)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.address import format_address
 from tidewater.functions.json import (
     is_json_number,
+    json_kind,
+    json_text,
     looks_like_object,
     parse_variant,
     path_present,
+    repeated_keys_allowed,
     variant_at,
-    variant_text,
 )
 from tidewater.schemas import FIELD_PATHS, REQUIRED_PATHS, USER_FIELDS
 
@@ -34,10 +36,16 @@ def _http_error(status: Column) -> Column:
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed body (variant) and its first result, parsing each body once."""
-    parsed = responses.withColumn(DOC, parse_variant(F.col("body")))
+    with repeated_keys_allowed(responses.sparkSession):
+        parsed = responses.withColumn(DOC, parse_variant(F.col("body")))
     return parsed.withColumn(PROFILE, F.try_variant_get(F.col(DOC), "$.results[0]", "variant"))
 
 
+def profile_text(path: str) -> Column:
+    """The text at a path of the first result; expects the columns added by :func:`with_document`."""
+    return json_text(F.col(PROFILE), path, F.col("body"), "$.results[0]")
+
+
 def missing_paths(profile: Column) -> Column:
     """The required paths absent from a profile, in check order (empty when complete)."""
     return F.array_compact(
@@ -80,8 +88,8 @@ def _ok_status() -> Column:
 
 def filter_responses(responses: DataFrame) -> DataFrame:
     """Responses that arrived without a transport error, outside 4xx/5xx, with a JSON body."""
-    keep = _ok_status() & parse_variant(F.col("body")).isNotNull()
-    return _kept_once(responses, keep, ["run_id", "fetched_at", "status", "body"])
+    keep = _ok_status() & F.col(DOC).isNotNull()
+    return _kept_once(with_document(responses), keep, ["run_id", "fetched_at", "status", "body"])
 
 
 def _has_results() -> Column:
@@ -102,6 +110,7 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     doc = with_document(responses)
     profile = (
         F.when(F.is_variant_null(F.col(PROFILE)), F.lit(None).cast("string"))
+        .when(json_kind(F.col(PROFILE)) == "string", F.to_json(F.col(PROFILE)))
         .otherwise(F.get_json_object(F.col("body"), "$.results[0]"))
         .alias("profile")
     )
@@ -125,17 +134,17 @@ def format_addresses(responses: DataFrame, null_text: str = "None") -> DataFrame
         return F.coalesce(F.schema_of_variant(variant_at(profile, path)).startswith("OBJECT"), F.lit(False))
 
     keep = _has_results() & is_object("location") & is_object("location.street")
-    return _kept_once(doc, keep, [format_address(profile, null_text).alias("address")])
+    return _kept_once(doc, keep, [format_address(profile_text, null_text).alias("address")])
 
 
-def flat_fields(profile: Column, null_text: str = "None") -> list[Column]:
-    """The eleven flat user fields of a profile, in table order, as text."""
+def flat_fields(null_text: str = "None") -> list[Column]:
+    """The eleven flat user fields of the first result, in table order, as text."""
     cols = []
     for name in USER_FIELDS:
         if name == "address":
-            cols.append(format_address(profile, null_text).alias(name))
+            cols.append(format_address(profile_text, null_text).alias(name))
         else:
-            cols.append(variant_text(profile, FIELD_PATHS[name]).alias(name))
+            cols.append(profile_text(FIELD_PATHS[name]).alias(name))
     return cols
 
 
@@ -146,9 +155,9 @@ def encoded_value(profile: Column, null_text: str = "None") -> Column:
         if name == "post_code":
             expr = variant_at(profile, FIELD_PATHS[name])
         elif name == "address":
-            expr = format_address(profile, null_text)
+            expr = format_address(profile_text, null_text)
         else:
-            expr = variant_text(profile, FIELD_PATHS[name])
+            expr = profile_text(FIELD_PATHS[name])
         parts.append(expr.alias(name))
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
 
@@ -164,7 +173,7 @@ def response_outcomes(responses: DataFrame, null_text: str = "None") -> DataFram
     reason = reject_reason(doc)
     accepted = reason.isNull()
     profile = F.col(PROFILE)
-    flat = [F.when(accepted, c).alias(n) for c, n in zip(flat_fields(profile, null_text), USER_FIELDS)]
+    flat = [F.when(accepted, c).alias(n) for c, n in zip(flat_fields(null_text), USER_FIELDS)]
     is_number = F.when(accepted, is_json_number(variant_at(profile, "location.postcode")))
     out = doc.select(
         "request_id",
