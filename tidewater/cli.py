@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import consumer, messages, producer
+from tidewater.plans import consumer, messages, people, producer
 from tidewater.sinks.logs import MetricsLog, RejectTable
 from tidewater.sinks.user_table import UserTable
 from tidewater.sources.topic import read_topic_stream
@@ -29,7 +29,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job that takes (spark, tables_dir), by function name."""
     found: dict[str, Job] = {}
-    for module in (producer, consumer, messages, jobs):
+    for module in (producer, consumer, messages, people, jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):

@@ -29,7 +29,7 @@ def _links(users: DataFrame) -> DataFrame:
     return users.select("id", F.explode(F.array_compact(keys)).alias("key")).distinct()
 
 
-def _hot_values(sizes: DataFrame, key: str, max_hot: int) -> DataFrame:
+def hot_values(sizes: DataFrame, key: str, max_hot: int) -> DataFrame:
     """Values of ``key`` holding more than 1/max_hot of the rows: at most ``max_hot`` of them.
 
     ``sizes`` holds (key, _rows).
@@ -74,7 +74,7 @@ def identity_clusters(users: DataFrame, max_hot: int = 10_000) -> DataFrame:
         "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
     )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_rows"))
-    hot_clusters = F.broadcast(_hot_values(sizes, "label", max_hot))
+    hot_clusters = F.broadcast(hot_values(sizes, "label", max_hot))
     joined = split_join(labels, sizes, "label", hot_clusters)
     return joined.select("id", F.col("label").alias("cluster_id"), F.col("_rows").cast("long").alias("cluster_size"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import seconds_between
-from tidewater.operators import reports
+from tidewater.operators import delivery, reports
 from tidewater.operators.messages import message_rejects
 from tidewater.operators.responses import (
     check_required_fields,
@@ -29,7 +29,7 @@ from tidewater.sinks.landing import land_responses
 from tidewater.sinks.logs import RejectTable
 from tidewater.sinks.topic import publish
 from tidewater.sources.fetch import ReplayTransport, fetch_responses
-from tidewater.sources.tables import spread
+from tidewater.sources.tables import read_table, spread
 from tidewater.streaming.consumer import ConsumerSink, consume_batch
 from tidewater.sources.topic import read_topic
 from tidewater.workspace import fresh_dir
@@ -209,3 +209,15 @@ def paced_ingest(spark: SparkSession, tables_dir: str, window_s: int = 300, paus
         (seconds_between(F.col("started_at"), F.col("planned_at")) <= window_s).alias("in_window"),
         (F.col("reject_reason").isNull()).alias("usable"),
     )
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every request, whether its record was sent, written to the user table, lost on the way or stored twice."""
+    logs = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))
+    return delivery.delivery_audit(inputs.outcomes(spark, tables_dir), *logs)
+
+
+def end_to_end_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted request, the time from its fetch to the first write of its record."""
+    logs = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))
+    return delivery.end_to_end_latency(inputs.outcomes(spark, tables_dir), *logs)
