@@ -128,7 +128,7 @@ def test_produce_user_records_at_larger_scale(spark, medium):
     assert got == {k: tuple(v[f] for f in model.FIELDS) for k, v in want.items()}
 
 
-def test_publish_offsets_are_contiguous_and_continue(spark, small):
+def test_publish_offsets_are_unique_and_continue(spark, small):
     from collections import defaultdict
 
     from tidewater.sinks.topic import publish
@@ -140,11 +140,13 @@ def test_publish_offsets_are_contiguous_and_continue(spark, small):
     staged = spark.read.parquet(f"{root}/records")
     first = rows(publish(staged, topic_path=f"{root}/topic", delivery_log=f"{root}/log1", partitions=3))
     second = rows(publish(staged, topic_path=f"{root}/topic", delivery_log=f"{root}/log2", partitions=3))
-    by_part = defaultdict(list)
-    for r in first + second:
-        by_part[r["partition"]].append(r["offset"])
-    for offs in by_part.values():
-        assert sorted(offs) == list(range(len(offs)))
+    places = [defaultdict(list), defaultdict(list)]
+    for run, found in zip(places, (first, second)):
+        for r in found:
+            run[r["partition"]].append(r["offset"])
+    assert set(places[0]) == set(places[1]) == {0, 1, 2}
+    for part, offsets in places[0].items():
+        assert 0 <= min(offsets) and max(offsets) < min(places[1][part])
     topic = rows(spark.read.parquet(f"{root}/topic"))
     assert len(topic) == 100 and len({(t["partition"], t["offset"]) for t in topic}) == 100
 
@@ -187,3 +189,22 @@ def test_api_fetch_turns_transport_errors_into_rows(spark):
     got = rows(fetch_responses(requests, HttpTransport))
     assert len(got) == 5
     assert all(r["error"] and r["status"] is None and r["elapsed_ms"] is None for r in got)
+
+
+def test_every_fetched_request_has_one_outcome(spark, small):
+    want = {rid: model.classify(r)[0] or "published" for rid, r in logged(spark, small).items()}
+    got = rows(producer.fetch_and_publish(spark, small))
+    assert len(got) == len(want) and {r["request_id"]: r["outcome"] for r in got} == want
+    assert all((r["topic"] == "user_data" and r["offset"] is not None) == (r["outcome"] == "published") for r in got)
+
+
+def test_broker_gets_its_format_and_options(spark, small, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    seen = {}
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **o: seen.update(o) or self)
+    # No connector is installed here, so the send fails; the run still accounts for every request.
+    got = rows(producer.fetch_and_publish(spark, small, topic="people", broker="kafka", options={"kafka.bootstrap.servers": "broker.example:9092"}))
+    assert seen["topic"] == "people" and seen["kafka.bootstrap.servers"] == "broker.example:9092" and seen["kafka.acks"] == "all"
+    assert int(seen["kafka.delivery.timeout.ms"]) <= 10_000 and seen["kafka.retries"] == "3"
+    assert {r["request_id"] for r in got if r["outcome"] == "send_failed"} == set(expected_records(spark, small))

@@ -24,10 +24,10 @@ from tidewater.operators.responses import (
 from tidewater.operators.sequence import prior_sum
 from tidewater.plans import inputs
 from tidewater.plans.consumer import new_sink
-from tidewater.schemas import USER_FIELDS
+from tidewater.schemas import DEFAULT_TOPIC, USER_FIELDS
 from tidewater.sinks.landing import land_responses
 from tidewater.sinks.logs import RejectTable
-from tidewater.sinks.topic import publish
+from tidewater.sinks.topic import SendError, publish
 from tidewater.sources.fetch import ReplayTransport, fetch_responses
 from tidewater.sources.tables import read_table, spread
 from tidewater.streaming.consumer import ConsumerSink, consume_batch
@@ -47,12 +47,21 @@ class ProducerRun:
     topic_path: str
 
 
-def run_producer(responses: DataFrame, root: str, partitions: int = 8) -> ProducerRun:
+def run_producer(
+    responses: DataFrame,
+    root: str,
+    partitions: int = 8,
+    topic: str = DEFAULT_TOPIC,
+    broker: str | None = None,
+    options: dict[str, str] | None = None,
+) -> ProducerRun:
     """Land responses, validate and flatten them, quarantine rejects and publish accepted records.
 
     Every step reads the landed table, so nothing fetches twice. Each body is
     parsed once into an outcomes table (reject reason or flat record per request),
-    from which the reject table and the published records are read.
+    from which the reject table and the published records are read. ``broker`` is the
+    format of a live topic, such as ``kafka``, written with ``options``; without it the
+    topic is a folder under ``root``.
     """
     spark = responses.sparkSession
     landed = land_responses(responses, f"{root}/landing")
@@ -61,8 +70,12 @@ def run_producer(responses: DataFrame, root: str, partitions: int = 8) -> Produc
     rejects = RejectTable(spark, f"{root}/rejects")
     rejects.append(response_rejects(outcomes), batch_id=0)
     records = flatten_profiles(outcomes).select(*RECORD_COLUMNS)
-    deliveries = publish(records, topic_path=f"{root}/topic", delivery_log=f"{root}/deliveries", partitions=partitions)
-    log.info("published to %s/topic, delivery log at %s/deliveries", root, root)
+    if broker:
+        deliveries = publish(records, topic, fmt=broker, options=options)
+        log.info("published to topic %s through %s", topic, broker)
+    else:
+        deliveries = publish(records, topic, f"{root}/topic", f"{root}/deliveries", partitions)
+        log.info("published to %s/topic, delivery log at %s/deliveries", root, root)
     return ProducerRun(records, deliveries, rejects, f"{root}/topic")
 
 
@@ -211,6 +224,30 @@ def paced_ingest(spark: SparkSession, tables_dir: str, window_s: int = 300, paus
     )
 
 
+def publish_fetched(responses: DataFrame, root: str, **target) -> DataFrame:
+    """Publish the usable ones of ``responses`` and account for every request: outcome, place on the topic and value.
+
+    ``target`` is passed to :func:`run_producer`. When the broker refuses or does not acknowledge the
+    records after its retries, all records of this run are send_failed, though some may have arrived.
+    """
+    spark = responses.sparkSession
+    try:
+        sent = run_producer(responses, root, **target).deliveries.withColumn("outcome", F.lit("published"))
+    except SendError as failure:
+        log.error("no record was acknowledged: %s", failure)
+        sent = flatten_profiles(spark.read.parquet(f"{root}/outcomes")).select("request_id", "value").withColumns(
+            {"outcome": F.lit("send_failed"), "topic": F.lit(None).cast("string"), "partition": F.lit(None).cast("int"),
+             "offset": F.lit(None).cast("long")})
+    refused = RejectTable(spark, f"{root}/rejects").read().select(F.col("position").alias("request_id"), F.col("reject_reason").alias("outcome"))
+    columns = ["request_id", "outcome", "topic", "partition", "offset", "value"]
+    return sent.unionByName(refused, allowMissingColumns=True).select(columns)
+
+
+def fetch_and_publish(spark: SparkSession, tables_dir: str, **target) -> DataFrame:
+    """Fetch each request, check and flatten its answer, publish it, and account for every request."""
+    return publish_fetched(api_fetch(spark, tables_dir), fresh_dir(spark, "fetch-and-publish"), **target)
+
+
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every request, whether its record was sent, written to the user table, lost on the way or stored twice."""
     logs = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))

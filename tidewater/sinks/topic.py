@@ -4,13 +4,12 @@
 acknowledgement, bounded retries and one request in flight, so a failed send
 fails the task instead of being dropped. Offline, the topic is a folder of
 Parquet files with the seven Kafka source columns. Each input split goes to one
-topic partition and is numbered after the offsets before it (a per-split row
-count and a prefix sum over the splits, not a global window), so publishing
-needs no shuffle. A delivery log of (request_id, topic, partition, offset,
+topic partition, with offsets that grow in the order of its rows after all
+offsets before them; gaps are allowed, as in Kafka. So publishing needs neither
+a shuffle nor a count. A delivery log of (request_id, topic, partition, offset,
 value) is written first so that the report and the topic agree; the topic rows
 also carry the request_id, so a replayed batch can skip requests already
-published (:func:`published_request_ids`). ``records`` must be deterministic
-(read from a written table), since it is scanned twice.
+published (:func:`published_request_ids`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,42 +28,23 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.linger.ms": "0",
 }
 
-_ROW_BITS = (1 << 33) - 1
-
 PUBLISHED_SCHEMA = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
 
 
-def _last_offsets(spark: SparkSession, topic_path: str, topic: str) -> dict[int, int]:
-    """Largest offset per partition already in an offline topic (at most one row per partition)."""
+class SendError(RuntimeError):
+    """A broker refused records or did not acknowledge them."""
+
+
+def _next_offset(spark: SparkSession, topic_path: str) -> int:
+    """The first offset after all of an offline topic (0 when the topic is new)."""
     try:
         existing = spark.read.schema(TOPIC_SCHEMA).parquet(topic_path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return {}
+            return 0
         raise
-    rows = existing.filter(F.col("topic") == topic).groupBy("partition").agg(F.max("offset")).collect()
-    return {r[0]: r[1] for r in rows}
-
-
-def _split_starts(records: DataFrame, partitions: int, base: dict[int, int]) -> DataFrame:
-    """For each input split: its topic partition (split mod ``partitions``) and first offset.
-
-    Offsets of a topic partition run on across the splits mapped to it, after the
-    offsets already in the topic. One row (three numbers) per input split: the table
-    is bounded by the task count, about 20 MB for 100 TB read in 128 MB splits, so
-    it is broadcast. The per-split counts come back to the driver, bounded the same way.
-    """
-    spark = records.sparkSession
-    sizes = sorted(
-        (r[0], r[1]) for r in records.select(F.spark_partition_id().alias("split")).groupBy("split").count().collect()
-    )
-    next_offset = {p: base.get(p, -1) + 1 for p in range(partitions)}
-    starts = []
-    for split, n in sizes:
-        p = split % partitions
-        starts.append((split, p, next_offset[p]))
-        next_offset[p] += n
-    return spark.createDataFrame(starts, "split INT, partition INT, first_offset BIGINT")
+    last = existing.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def published_request_ids(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -95,13 +75,17 @@ def publish(
     """Append each record's ``value`` as a keyless message and return where each landed.
 
     ``records`` needs ``request_id`` and ``value`` (JSON text). Returns
-    (request_id, topic, partition, offset, value); with Kafka the broker assigns
+    (request_id, topic, partition, offset, value). Without a ``topic_path`` the records go to a broker
+    through ``fmt`` and its ``options``; the broker assigns
     positions, which the sink does not report, so partition and offset are NULL.
     """
     spark = records.sparkSession
-    if fmt == "kafka":
+    if topic_path is None:
         out = records.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
-        out.write.format("kafka").options(**{"topic": topic, **KAFKA_PRODUCER_OPTIONS, **(options or {})}).save()
+        try:
+            out.write.format(fmt).options(**{"topic": topic, **KAFKA_PRODUCER_OPTIONS, **(options or {})}).save()
+        except Exception as exc:
+            raise SendError(f"{fmt} topic {topic}: {exc}") from exc
         return records.select(
             "request_id",
             F.lit(topic).alias("topic"),
@@ -109,21 +93,13 @@ def publish(
             F.lit(None).cast("long").alias("offset"),
             "value",
         )
-    if topic_path is None or delivery_log is None:
-        raise ValueError("an offline topic needs topic_path and delivery_log")
-    base = _last_offsets(spark, topic_path, topic)
-    starts = _split_starts(records, partitions, base)
-    numbered = records.select(
-        "request_id",
-        "value",
-        F.spark_partition_id().alias("split"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("row_in_split"),
-    )
-    assigned = numbered.join(F.broadcast(starts), "split").select(
+    if delivery_log is None:
+        raise ValueError("an offline topic needs a delivery_log")
+    assigned = records.select(
         "request_id",
         F.lit(topic).alias("topic"),
-        "partition",
-        (F.col("first_offset") + F.col("row_in_split")).alias("offset"),
+        (F.spark_partition_id() % partitions).alias("partition"),
+        (F.lit(_next_offset(spark, topic_path)) + F.monotonically_increasing_id()).alias("offset"),
         "value",
         F.current_timestamp().alias("sent_at"),
     )
