@@ -210,3 +210,13 @@ def test_only_a_single_json_object_is_a_record(spark, value, corrupt):
     assert got.corrupt == corrupt
     if value and "first_name" in value and not corrupt:
         assert got.first_name == "a"
+
+
+def test_sql_users_see_writes_after_a_compaction(spark, small):
+    from tidewater.plans import inputs
+
+    table = consumer.new_sink(spark, "test-compaction").table.ensure()
+    table.seed(inputs.existing_users(spark, small))
+    compacted = table.compact(table.location + "-compacted")
+    compacted.write(spark.createDataFrame([("new", 0, 1, *["x"] * 11)], "id STRING, partition INT, offset BIGINT, " + ", ".join(f"{f} STRING" for f in model.FIELDS)))
+    assert as_table(spark.table(compacted.qualified_name)) == as_table(compacted.current())

@@ -3,6 +3,7 @@
     spark-submit --py-files tidewater.zip tidewater/cli.py job consume_user_records /data/tables --out /data/out/users
     python -m tidewater consume --kafka broker:29092 --table /tables/users \\
         --rejects /tables/rejects --metrics /tables/metrics --checkpoint /checkpoints/users
+    python -m tidewater produce --url https://api.example/person --requests 300 --root /data/runs/1 --kafka broker:29092
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so spark-submit
 settings (master, ``spark.checkpoint.dir``, Kafka packages) apply.
@@ -15,10 +16,12 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.plans import consumer, messages, people, producer
 from tidewater.sinks.logs import MetricsLog, RejectTable
 from tidewater.sinks.user_table import UserTable
+from tidewater.sources.fetch import fetch_responses
 from tidewater.sources.topic import read_topic_stream
 from tidewater.streaming import jobs
 from tidewater.streaming.consumer import ConsumerSink, run_stream
@@ -60,6 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger-seconds", type=float, default=5.0)
     stream.add_argument("--timeout-seconds", type=float, default=300.0)
     stream.add_argument("--max-per-trigger", type=int)
+    stream.add_argument("--preview", type=int, default=0, help="print so many rows of each batch; they hold personal data")
+    produce = sub.add_parser("produce", help="fetch responses, flatten them and publish the records")
+    produce.add_argument("--url", required=True)
+    produce.add_argument("--requests", type=int, required=True)
+    produce.add_argument("--root", required=True, help="a new folder for landed responses, rejects and outcomes")
+    produce.add_argument("--run-id", type=int, default=0)
+    produce.add_argument("--kafka", help="bootstrap servers; without it the topic is a folder under --root")
+    produce.add_argument("--topic", default="user_data")
     return parser
 
 
@@ -74,6 +85,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         else:
             result.show(args.show, truncate=False)
         return result
+    if args.command == "produce":
+        requests = spark.range(args.requests).select(F.col("id").alias("request_id"), F.lit(args.run_id).cast("long").alias("run_id"),
+                                                     F.lit(args.url).alias("url"))
+        broker = {"broker": "kafka", "options": {"kafka.bootstrap.servers": args.kafka}} if args.kafka else {}
+        result = producer.publish_fetched(fetch_responses(requests, keep=["request_id", "run_id"]), args.root, topic=args.topic, **broker)
+        result.groupBy("outcome").count().show()
+        return result
     sink = ConsumerSink(
         UserTable(spark, args.table),
         RejectTable(spark, args.rejects),
@@ -81,6 +99,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         topic=args.topic,
         id_mode=args.id_mode,
         on_corrupt=args.on_corrupt,
+        preview_rows=args.preview,
     )
     sink.table.ensure()
     if args.kafka:

@@ -108,7 +108,13 @@ class UserTable:
         return latest_per_key(self.changes(), columns=USER_FIELDS).select(*TABLE_COLUMNS)
 
     def compact(self, new_location: str) -> UserTable:
-        """Write the current rows (with their positions) to a new location and return that table."""
+        """Write the current rows (with their positions) to a new location and return that table.
+
+        A table known to the catalog moves there too, so that SQL users see later writes.
+        """
         latest = latest_per_key(self.changes(), keep_order=True)
         latest.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").format(self.fmt).save(new_location)
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE `{self.namespace}`.`{self.name}_changes` SET LOCATION '{new_location}'")
+            self.spark.catalog.refreshTable(self.changes_name)
         return UserTable(self.spark, new_location, self.name, self.namespace, self.namespace_location, self.fmt)
