@@ -79,3 +79,8 @@ def test_without_examples_there_is_no_model(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pii.fit_span_model(empty) is None
     assert pii.personal_spans(empty).collect() == []
+
+
+def test_address_part_with_very_many_zeros():
+    text = "1.2.3." + "0" * 5000 + "7"  # Python refuses to read so long a number
+    assert pii.exact_spans(text) == [pii.Span(1, 0, len(text))]

@@ -61,7 +61,7 @@ def _emails(text: str) -> Iterator[Span]:
 def exact_spans(text: str) -> list[Span]:
     """Spans in their usual spelling, by kind, then start."""
     found = list(_emails(text))
-    found += [Span(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [Span(1, *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13:
             digits = NOT_DIGIT.sub("", m[0])
