@@ -220,3 +220,15 @@ def test_sql_users_see_writes_after_a_compaction(spark, small):
     compacted = table.compact(table.location + "-compacted")
     compacted.write(spark.createDataFrame([("new", 0, 1, *["x"] * 11)], "id STRING, partition INT, offset BIGINT, " + ", ".join(f"{f} STRING" for f in model.FIELDS)))
     assert as_table(spark.table(compacted.qualified_name)) == as_table(compacted.current())
+
+
+def test_a_table_of_this_name_elsewhere_is_refused(spark):
+    from tidewater.plans.consumer import new_sink
+    from tidewater.sinks.user_table import UserTable, same_place
+
+    table = new_sink(spark, "test-elsewhere").table.ensure()
+    table.ensure()
+    with pytest.raises(ValueError, match="lies in"):
+        UserTable(spark, table.location + "-other", table.name, table.namespace, table.namespace_location).ensure()
+    assert same_place("file:/tables/users", "file:///tables/users/") and same_place("file:/tables/users", "users")
+    assert not same_place("hdfs://store/tables/users", "/other/tables/users")

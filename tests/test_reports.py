@@ -1,13 +1,16 @@
 """Reports against brute-force computations over the collected small tables."""
 
+import json
 import math
+import re
 from collections import Counter, defaultdict
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 import model
 from conftest import rows
+from tidewater.operators.messages import first_positions
 from tidewater.plans import consumer, messages, producer
 from tidewater.sources.tables import read_table
 
@@ -384,3 +387,136 @@ def test_id_spelling_report(spark, folder):
         ids[k].add(r["id"])
     got = {r["spelling"]: (r["messages"], r["distinct_ids"]) for r in rows(messages.id_spelling_report(spark, folder))}
     assert got == {k: (counts[k], len(ids[k])) for k in counts}
+
+
+def objects(spark, folder):
+    """(message, JSON object) of every position whose value is one."""
+    for m in model.positions(rows(read_table(spark, folder, "topic_messages"))):
+        if not model.parse_value(m["value"])[0]:
+            yield m, json.loads(bytes(m["value"]).decode("utf-8", "replace"))
+
+
+def logged(spark, folder):
+    return {r["request_id"]: r for r in rows(read_table(spark, folder, "api_responses"))}
+
+
+def first_results(spark, folder):
+    """request_id -> results, for usable answers with at least one result."""
+    found = {}
+    for request_id, r in logged(spark, folder).items():
+        reason, _ = model.classify(r)
+        if reason in (None, "missing_field"):
+            found[request_id] = json.loads(r["body"])["results"]
+    return found
+
+
+def test_envelope_unwrap(spark, folder):
+    got = {r["request_id"]: r for r in rows(producer.envelope_unwrap(spark, folder))}
+    want = first_results(spark, folder)
+    assert got.keys() == want.keys()
+    for request_id, results in want.items():
+        profile = got[request_id]["profile"]
+        assert (None if profile is None else json.loads(profile)) == results[0]
+        assert got[request_id]["n_results"] == len(results)
+
+
+def test_address_format(spark, folder):
+    def part(holder, key):
+        text = model.leaf_text(holder.get(key))
+        return "None" if text is None else text
+
+    want = {}
+    for request_id, (first, *_) in first_results(spark, folder).items():
+        place = first.get("location") if isinstance(first, dict) else None
+        street = place.get("street") if isinstance(place, dict) else None
+        if isinstance(street, dict):
+            want[request_id] = (f"{part(street, 'number')} {part(street, 'name')}, "
+                                + ", ".join(part(place, k) for k in ("city", "state", "country")))
+    assert {r["request_id"]: r["address"] for r in rows(producer.address_format(spark, folder))} == want
+
+
+def test_record_expand(spark, folder):
+    got = messages.record_expand(spark, folder)
+    assert got.columns == ["topic", "partition", "offset", *model.RECORD_KEYS]
+    want = {(m["partition"], m["offset"]): model.parse_value(m["value"])[1]
+            for m in model.positions(rows(read_table(spark, folder, "topic_messages")))}
+    assert {(r["partition"], r["offset"]): {k: r[k] for k in model.RECORD_KEYS} for r in rows(got)} == want
+
+
+def test_preview_shows_rows_of_the_batch(spark, folder):
+    known = [tuple(model.parse_value(m["value"])[1].values())
+             for m in model.positions(rows(read_table(spark, folder, "topic_messages")))]
+    shown = [tuple(r[k] for k in model.RECORD_KEYS) for r in rows(messages.batch_preview(spark, folder))]
+    assert len(shown) == min(20, len(known))
+    assert not Counter(shown) - Counter(known)
+
+
+def test_preview_finds_positions_behind_many_copies(spark):
+    places = [("user_data", 0, 1)] * 50 + [("user_data", 0, n) for n in range(2, 9)]
+    batch = spark.createDataFrame(places, "topic string, partition int, offset long").coalesce(1)
+    assert len({r["offset"] for r in rows(first_positions(batch, 5))}) == 5
+    assert first_positions(batch.limit(0), 5).count() == 0
+
+
+def test_unknown_keys(spark, folder):
+    want = defaultdict(list)
+    for m, record in objects(spark, folder):
+        for key in record.keys() - set(model.RECORD_KEYS):
+            want[key].append(m["timestamp"])
+    got = {r["json_key"]: (r["messages"], r["first_offset_ts"]) for r in rows(messages.unknown_key_report(spark, folder))}
+    assert got == {key: (len(times), min(times)) for key, times in want.items()}
+
+
+def test_type_mismatches(spark, folder):
+    kinds = {int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
+    want = Counter((key, kinds[type(record[key])]) for _, record in objects(spark, folder)
+                   for key in model.RECORD_KEYS if type(record.get(key)) in kinds)
+    assert {(r["field"], r["json_type"]): r["messages"] for r in rows(messages.type_mismatch_report(spark, folder))} == want
+
+
+def test_new_users_per_day(spark, folder):
+    existing = {r["id"] for r in rows(read_table(spark, folder, "created_users"))}
+    first, count = {}, Counter()
+    for r in resolved(spark, folder):
+        count[day(r["timestamp"])] += 1
+        first[r["id"]] = min(first.get(r["id"], r["timestamp"]), r["timestamp"])
+    new = Counter(day(t) for id_, t in first.items() if id_ not in existing)
+    got = {r["day"]: (r["new_ids"], r["messages"]) for r in rows(messages.new_users_per_day(spark, folder))}
+    assert got == {d: (new[d], n) for d, n in count.items()}
+
+
+def test_daily_ingest_summary(spark, folder):
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in logged(spark, folder).values():
+        usable = model.classify(r)[0] is None
+        for place, more in enumerate((1, usable, not usable)):
+            want[day(r["fetched_at"])][place] += more
+    for r in resolved(spark, folder):
+        want[day(r["timestamp"])][3] += 1
+        want[day(r["timestamp"])][4] += r["corrupt"]
+    names = ("responses", "accepted", "rejected", "messages", "corrupt")
+    assert {r["day"]: [r[n] for n in names] for r in rows(producer.daily_ingest_summary(spark, folder))} == want
+
+
+def test_date_field_validation(spark, folder):
+    def instant(text):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z", text):
+            return None
+        try:
+            return datetime.fromisoformat(text[:19]), text[19:-1].ljust(12, "0")
+        except ValueError:
+            return None
+
+    want = {}
+    for id_, fields in model.current_rows(resolved(spark, folder)).items():
+        born, registered = (dict(zip(model.FIELDS, fields))[f] for f in ("dob", "registered_date"))
+        tests = {
+            "dob_missing": lambda: born is None, "dob_invalid": lambda: instant(born) is None,
+            "registered_missing": lambda: registered is None, "registered_invalid": lambda: instant(registered) is None,
+            "registered_before_birth": lambda: instant(registered) < instant(born),
+        }
+        problem = next((name for name, test in tests.items() if test()), None)
+        if problem:
+            want[id_] = (born, registered, problem)
+    got = rows(consumer.date_field_validation(spark, folder))
+    assert {r["id"]: (r["dob"], r["registered_date"], r["problem"]) for r in got} == want

@@ -220,3 +220,23 @@ def test_a_run_cut_short_raises(spark, small, tmp_path):
     stream = jobs.topic_stream(spark, small)
     with pytest.raises(TimeoutError):
         run_stream(stream, lambda batch, _: time.sleep(8), f"{tmp_path}/checkpoint", 1, timeout_s=1)
+
+
+def test_later_producer_batches_continue_the_offsets(spark, small):
+    from tidewater.sources.tables import read_responses
+    from tidewater.streaming.jobs import producer_batch_handler
+
+    root = fresh_dir(spark, "test-produce-batches")
+    batch = read_responses(spark, small)
+    odd_ids, even_ids = (batch.filter(f"request_id % 2 = {k}") for k in (1, 0))
+    first = producer_batch_handler(spark, root)
+    first(odd_ids, 0)
+    first(even_ids.limit(0), 1)
+    restarted = producer_batch_handler(spark, root)
+    restarted(odd_ids, 0)
+    restarted(even_ids, 2)
+    topic = rows(spark.read.parquet(f"{root}/topic"))
+    want = {r["request_id"] for r in rows(producer.produce_user_records(spark, small))}
+    assert sorted(t["request_id"] for t in topic) == sorted(want)
+    last = max(t["offset"] for t in topic if t["request_id"] % 2)
+    assert all(t["offset"] > last for t in topic if t["request_id"] % 2 == 0)

@@ -33,6 +33,19 @@ def dedupe_positions(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
+def first_positions(messages: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` messages at distinct positions, any of them.
+
+    A few rows usually hold that many, so the rest is not read. Only when copies
+    fill those rows are the positions of the whole input told apart.
+    """
+    few = messages.limit(4 * n).collect()
+    distinct = list({tuple(m[c] for c in POSITION): m for m in few}.values())
+    if len(distinct) < n and len(few) == 4 * n:
+        return dedupe_positions(messages).limit(n)
+    return messages.sparkSession.createDataFrame(distinct[:n], messages.schema)
+
+
 def decode_values(messages: DataFrame) -> DataFrame:
     """Add ``text``: the value bytes as UTF-8, invalid sequences replaced by U+FFFD, never failing."""
     return messages.withColumn("text", utf8_text(F.col("value")))
@@ -93,6 +106,11 @@ def conform_to_table(resolved: DataFrame, columns: list[str] = TABLE_COLUMNS) ->
     return resolved.select("partition", "offset", *cols)
 
 
+def corrupt_messages(messages: DataFrame) -> DataFrame:
+    """The parsed messages that are corrupt, copies included. Drop copies after this: few rows are left to shuffle."""
+    return parse_records(messages).filter(F.col("corrupt"))
+
+
 def message_rejects(parsed: DataFrame) -> DataFrame:
     """Corrupt messages in the reject-table layout (source 'message', position = offset)."""
     corrupt = parsed.filter(F.col("corrupt"))
@@ -130,11 +148,13 @@ __all__ = [
     "USER_FIELDS",
     "select_topic",
     "dedupe_positions",
+    "first_positions",
     "decode_values",
     "parse_records",
     "expand_records",
     "resolve_ids",
     "conform_to_table",
+    "corrupt_messages",
     "message_rejects",
     "user_rows",
 ]

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.ids import canonical_id, id_status
 from tidewater.operators import reports
-from tidewater.operators.messages import conform_to_table, decode_values, expand_records
+from tidewater.operators.messages import (
+    conform_to_table,
+    decode_values,
+    expand_records,
+    first_positions,
+    parse_records,
+    select_topic,
+)
 from tidewater.operators.metrics import partition_metrics
 from tidewater.plans import inputs
-from tidewater.schemas import TABLE_COLUMNS, TOPIC_COLUMNS
+from tidewater.schemas import TABLE_COLUMNS, TOPIC_COLUMNS, TOPIC_SCHEMA
 from tidewater.streaming.consumer import preview
 
 
@@ -56,7 +63,8 @@ def sink_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 20 parsed rows of the topic taken as one batch, cell text untruncated."""
-    return preview(inputs.parsed(spark, tables_dir), 20, show=False)
+    topic = select_topic(spark.read.schema(TOPIC_SCHEMA).parquet(inputs.topic_path(tables_dir)))
+    return preview(parse_records(first_positions(topic, 20)), 20, show=False)
 
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import seconds_between
 from tidewater.operators import delivery, reports
-from tidewater.operators.messages import message_rejects
+from tidewater.operators.messages import corrupt_messages, dedupe_positions, message_rejects
 from tidewater.operators.responses import (
     check_required_fields,
     dedupe_requests,
@@ -139,7 +139,8 @@ def reject_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused response and corrupt message with its reason, via the reject table."""
     rejects = RejectTable(spark, fresh_dir(spark, "rejects"))
     rejects.append(response_rejects(inputs.outcomes(spark, tables_dir)), batch_id=0)
-    rejects.append(message_rejects(inputs.parsed(spark, tables_dir)), batch_id=1)
+    corrupt = dedupe_positions(corrupt_messages(inputs.messages(spark, tables_dir)))
+    rejects.append(message_rejects(corrupt), batch_id=1)
     return rejects.read()
 
 

@@ -35,7 +35,7 @@ class SendError(RuntimeError):
     """A broker refused records or did not acknowledge them."""
 
 
-def _next_offset(spark: SparkSession, topic_path: str) -> int:
+def next_offset(spark: SparkSession, topic_path: str) -> int:
     """The first offset after all of an offline topic (0 when the topic is new)."""
     try:
         existing = spark.read.schema(TOPIC_SCHEMA).parquet(topic_path)
@@ -47,8 +47,8 @@ def _next_offset(spark: SparkSession, topic_path: str) -> int:
     return 0 if last is None else last + 1
 
 
-def published_request_ids(spark: SparkSession, topic_path: str) -> DataFrame:
-    """Request ids already appended to an offline topic (none when the topic is new).
+def published_request_ids(spark: SparkSession, topic_path: str, from_offset: int = 0) -> DataFrame:
+    """Request ids appended to an offline topic at ``from_offset`` or later (none when the topic is new).
 
     Offline topic files carry the producer's request_id beside the seven Kafka
     columns, as a Kafka message would carry it in a header; readers that use the
@@ -60,7 +60,7 @@ def published_request_ids(spark: SparkSession, topic_path: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], "request_id BIGINT")
-    return rows.filter(F.col("request_id").isNotNull()).select("request_id")
+    return rows.filter(F.col("request_id").isNotNull() & (F.col("offset") >= from_offset)).select("request_id")
 
 
 def publish(
@@ -71,6 +71,7 @@ def publish(
     partitions: int = 8,
     fmt: str = "parquet",
     options: dict | None = None,
+    first_offset: int | None = None,
 ) -> DataFrame:
     """Append each record's ``value`` as a keyless message and return where each landed.
 
@@ -78,6 +79,7 @@ def publish(
     (request_id, topic, partition, offset, value). Without a ``topic_path`` the records go to a broker
     through ``fmt`` and its ``options``; the broker assigns
     positions, which the sink does not report, so partition and offset are NULL.
+    A caller that knows the offset after an offline topic's last one passes it as ``first_offset``.
     """
     spark = records.sparkSession
     if topic_path is None:
@@ -95,11 +97,12 @@ def publish(
         )
     if delivery_log is None:
         raise ValueError("an offline topic needs a delivery_log")
+    start = next_offset(spark, topic_path) if first_offset is None else first_offset
     assigned = records.select(
         "request_id",
         F.lit(topic).alias("topic"),
         (F.spark_partition_id() % partitions).alias("partition"),
-        (F.lit(_next_offset(spark, topic_path)) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(start) + F.monotonically_increasing_id()).alias("offset"),
         "value",
         F.current_timestamp().alias("sent_at"),
     )

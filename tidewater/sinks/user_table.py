@@ -10,6 +10,7 @@ rows to a new location when the log grows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ CHANGE_SCHEMA = T.StructType(
 SEED_POSITION = -1
 
 
+def same_place(held: str, wanted: str) -> bool:
+    """Whether two locations name one folder; either may lack the scheme, and ``wanted`` may be relative."""
+    held, wanted = (re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", x).rstrip("/") for x in (held, wanted))
+    return held == wanted if wanted.startswith("/") else held.endswith(f"/{wanted}")
+
+
 @dataclass
 class UserTable:
     spark: SparkSession
@@ -51,7 +58,8 @@ class UserTable:
         """Create the namespace, the change log and the keyed view if absent.
 
         An existing table is left as it is. A DDL failure raises, so the job fails
-        instead of writing nowhere. SQL users read ``namespace.name``: 12 columns,
+        instead of writing nowhere; so does a table of this name in another location,
+        whose readers would not see the rows written here. SQL users read ``namespace.name``: 12 columns,
         one row per id, the latest write winning.
         """
         where = f" LOCATION '{self.namespace_location}'" if self.namespace_location else ""
@@ -61,6 +69,10 @@ class UserTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{ns}`.`{name}_changes` ({cols}) USING {self.fmt} LOCATION '{self.location}'"
         )
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{ns}`.`{name}_changes`")
+        held = described.filter("col_name = 'Location'").first()["data_type"]
+        if not same_place(held, self.location):
+            raise ValueError(f"{self.changes_name} lies in {held}, not in {self.location}")
         fields = ", ".join(f"'{c}', `{c}`" for c in USER_FIELDS)
         picked = ", ".join(f"w.`{c}` AS `{c}`" for c in USER_FIELDS)
         self.spark.sql(
