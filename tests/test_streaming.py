@@ -240,3 +240,11 @@ def test_later_producer_batches_continue_the_offsets(spark, small):
     assert sorted(t["request_id"] for t in topic) == sorted(want)
     last = max(t["offset"] for t in topic if t["request_id"] % 2)
     assert all(t["offset"] > last for t in topic if t["request_id"] % 2 == 0)
+
+
+def test_state_lies_in_rocksdb(spark, odd):
+    root = fresh_dir(spark, "test-state")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.run_position_dedup(jobs.topic_stream(spark, odd), f"{root}/out", f"{root}/checkpoint")
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    assert "RocksDBStateStoreProvider" in "".join(r.value for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())

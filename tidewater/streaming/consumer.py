@@ -37,6 +37,9 @@ from tidewater.sinks.user_table import UserTable
 
 log = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 
 @dataclass
 class ConsumerSink:
@@ -143,6 +146,21 @@ def committed_offsets(spark, progress: dict | None, topic: str) -> DataFrame:
     return spark.createDataFrame(rows, "partition INT, committed BIGINT")
 
 
+def start_query(spark, writer):
+    """Start a stream with its state in RocksDB, on disk, as exact deduplication can outgrow executor memory.
+
+    Only Spark's default store is replaced; another one that the session names is kept.
+    """
+    named = spark.conf.get(STATE_STORE)
+    if named != f"{STATE_PACKAGE}.HDFSBackedStateStoreProvider":
+        return writer.start()
+    spark.conf.set(STATE_STORE, f"{STATE_PACKAGE}.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, named)
+
+
 def run_stream(
     stream: DataFrame,
     handler,
@@ -168,7 +186,7 @@ def run_stream(
     writer = writer.trigger(availableNow=True) if trigger_seconds is None else writer.trigger(
         processingTime=f"{trigger_seconds} seconds"
     )
-    query = writer.start()
+    query = start_query(stream.sparkSession, writer)
     try:
         if trigger_seconds is None:
             query.awaitTermination()
