@@ -28,6 +28,15 @@ def test_pages_come_back_whole(spark):
         "0": "urn:page:5", "1": "urn:page:5", "2": "urn:page:3", "": "urn:page:7"}
 
 
+def test_full_packages_are_followed_by_others(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "concat('page ', id) as html").coalesce(1)
+    packages = archive.write_archives(archive.page_records(pages), str(tmp_path), "2026-01-01T00:00:00Z", limit=1000)
+    written = packages.collect()
+    assert len(written) > 5 and sum(r.records for r in written) == 40
+    got = archive.read_archives(packages, str(tmp_path)).collect()
+    assert sorted(bytes(r.payload) for r in got) == sorted(b"page %d" % i for i in range(40))
+
+
 def test_no_pages(spark):
     assert archive.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 

@@ -15,6 +15,7 @@ import re
 import struct
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -163,8 +164,11 @@ def read_package(read_at, size: int) -> Iterator[dict]:
         yield parse_record(gzip.decompress(held[a - begin: b - begin]))
 
 
-def write_archives(records: DataFrame, folder: str, date: str) -> DataFrame:
-    """Write ``records`` (record_id, url, payload, refers_to) as packages in ``folder``; one row (path, records) for each."""
+def write_archives(records: DataFrame, folder: str, date: str, limit: int = PACKAGE_BYTES) -> DataFrame:
+    """Write ``records`` (record_id, url, payload, refers_to) as packages in ``folder``; one row (path, records) for each.
+
+    A package that holds ``limit`` bytes is full, and the task's next record starts another.
+    """
 
     def rows(batches):
         store, base = open_folder(folder)
@@ -172,25 +176,17 @@ def write_archives(records: DataFrame, folder: str, date: str) -> DataFrame:
             (r["record_id"], warc_record(r["record_id"], r["url"], r["payload"], r["refers_to"], date))
             for batch in batches for r in (row for a in range(0, batch.num_rows, 256) for row in batch.slice(a, 256).to_pylist())
         )
-        task, number, written = TaskContext.get().partitionId(), 0, 1
-        while written:
-            first = next(pending, None)
-            if first is None:
-                break
+        task = TaskContext.get().partitionId()
+        # A full package leaves the rest in ``pending``: chain() does not close it, as a generator around it would.
+        for number, first in enumerate(pending):
             path, count = f"{base}/part-{task:06d}-{number:04d}.wacz", []
-            publish_file(store, path, lambda out: count.append(write_package(out, _chain(first, pending))))
-            written, number = count[0], number + 1
-            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([written], pa.int64())], ["path", "records"])
+            publish_file(store, path, lambda out: count.append(write_package(out, chain([first], pending), limit)))
+            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array(count, pa.int64())], ["path", "records"])
 
     columns = records.select("record_id", "url", "payload", "refers_to")
     return stored(columns.mapInArrow(rows, "path string, records long"), "packages")
 
 
-def _chain(first, rest):
-    yield first
-    yield from rest
-
-
 FIELDS = {"record_id": pa.string(), "record_type": pa.string(), "url": pa.string(), "refers_to": pa.string(),
           "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary()}
 
