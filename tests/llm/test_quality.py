@@ -53,6 +53,19 @@ def test_junk_goes_and_prose_stays(spark, corpus):
     assert sorted(r.doc_id for r in kept.collect()) == good
 
 
+def test_small_languages_are_not_judged_by_large_ones(spark):
+    """Invented texts: one language with under 1/1000 of all words but a reference of its own, and one with too few words for any."""
+    draw = random.Random(2)
+    text = lambda stem, n: " ".join(draw.choices([f"{stem}{a}{b}" for a in "αβγδε" for b in "ικλμν"], k=n))
+    large = " ".join(draw.choices(["the", "of", "and", "words", "here", "with", "more"], k=200_000))
+    rows = [(i, large, "aa", "x") for i in range(60)]
+    small = [(100 + i, text("ωρ", 300), "bb", "x") for i in range(39)] + [(200, text("φχ", 300), "cc", "x")]
+    junk = (300, " | ".join(f"cell{i}" for i in range(200)), "bb", "x")
+    got = {r.doc_id: r for r in quality.quality_measures(spark.createDataFrame(rows + small + [junk], SCHEMA)).collect()}
+    assert all(got[d].kept for d, *_ in small)
+    assert got[100].word_distance is not None and got[200].word_distance is None and not got[300].kept
+
+
 def test_large_vocabulary_windows_stay_exact():
     words = [b"%d" % i for i in range(9000)] + [b"%d" % i for i in range(100, 107)]
     assert quality.repeated_window_words(words, 5) == 14

@@ -2,9 +2,10 @@
 
 Two passes over the texts. The first sums, per language, the shares of character
 classes and of common words over every document. A word is common when it makes up
-at least 1/1000 of its language's words, and a language has a reference when it holds
-at least 1/1000 of all words, so the references are small by construction. The second
-pass measures each document's Jensen-Shannon distance to its language's reference.
+at least 1/1000 of its language's words, so a reference holds at most 1000 of them. A
+language has a reference when it has enough words of its own, however large the others
+are. The second pass measures each document's Jensen-Shannon distance to its language's
+reference.
 """
 
 from collections import Counter
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import stored, text_slices
 
 COMMON_SHARE = 1000
+REFERENCE_WORDS = 10_000  # with fewer, chance alone moves the shares of common words too far
 # Byte classes of UTF-8 text: white space, lower case, upper case, digits, sentence marks, other ASCII
 # signs, first bytes of other characters. Continuation bytes are not counted.
 SPACE, LOWER, UPPER, DIGIT, MARK, SIGN, OTHER, INNER = range(8)
@@ -78,16 +80,14 @@ def _language_counts(batches) -> Iterator[pa.RecordBatch]:
 
 
 def language_references(documents: DataFrame) -> dict[str, dict]:
-    """Per language: ``classes`` (character-class counts), ``words`` (common word -> count) and ``other`` words."""
+    """Per language of at least ``REFERENCE_WORDS`` words: ``classes`` (character-class counts), ``words`` (common word -> count) and ``other`` words."""
     counts = stored(
         documents.select("lang", "text").mapInArrow(_language_counts, "lang string, kind int, word binary, n long")
         .groupBy("lang", "kind", "word").agg(F.sum("n").alias("n")),
         "language-counts",
     )
     totals = counts.filter("kind = -1").groupBy("lang").agg(F.sum("n").alias("total"))
-    everything = totals.agg(F.sum("total")).first()[0] or 0
-    large = totals.filter(F.col("total") * COMMON_SHARE >= everything)  # at most COMMON_SHARE rows
-    common = counts.join(F.broadcast(large), "lang").filter((F.col("kind") >= 0) | (F.col("n") * COMMON_SHARE >= F.col("total")))
+    common = counts.join(totals.filter(F.col("total") >= REFERENCE_WORDS), "lang").filter((F.col("kind") >= 0) | (F.col("n") * COMMON_SHARE >= F.col("total")))
     found: dict[str, dict] = {}
     for lang, kind, word, n, total in common.select("lang", "kind", "word", "n", "total").collect():
         ref = found.setdefault(lang, {"classes": np.zeros(INNER), "words": {}, "other": total})
@@ -140,8 +140,9 @@ class DivergenceRule:
 
     The fewer words a text has, the further chance alone carries it from the reference, so
     each bound widens by its spread over the root of the word count. A text below ``min_words`` (characters) or ``min_common_words`` (common words) is
-    too short for the test in question and passes it. A text in a language without a
-    reference is held against the nearest one.
+    too short for the test in question and passes it. So does a text in a language without a
+    reference, as other languages say nothing about it. A text whose language is not given
+    is held against the nearest reference.
     """
 
     def __init__(self, references: dict[str, dict], max_class_distance: float = 0.15, class_spread: float = 1.2,
@@ -151,7 +152,7 @@ class DivergenceRule:
         self.max_word_distance, self.word_spread, self.min_common_words = max_word_distance, word_spread, min_common_words
 
     def distances(self, lang, text: bytes, words: list[bytes]) -> tuple[float | None, float | None]:
-        known = [self.references[lang]] if lang in self.references else list(self.references.values())
+        known = list(self.references.values()) if lang is None else [self.references[lang]] if lang in self.references else []
         by_class = by_word = None
         if known and len(words) >= self.min_words:
             classes = class_counts(text)
