@@ -66,6 +66,12 @@ def test_the_model_adds_rewritten_forms_only(documents):
     assert sum(bool(r.added) for r in spans.values()) <= 5
 
 
+def test_numbers_are_proposed_at_every_group():
+    for text, wanted in {"555-010-4477 555-010-4478": ["555-010-4477", "555-010-4478"], "2024-05-01 555-010-4477": ["555-010-4477"],
+                         "room 12 (555) 010-4477": ["(555) 010-4477"], "7 4000.1234.5678.9017": ["4000.1234.5678.9017"]}.items():
+        assert set(wanted) <= {text[c.start: c.end] for c in pii.candidates(text)}, text
+
+
 def test_redaction_keeps_rows_and_columns(documents):
     clean = pii.redact_documents(documents)
     assert clean.columns == documents.columns

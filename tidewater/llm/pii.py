@@ -8,8 +8,8 @@ score them by their format and the words before them; a threshold per kind, set
 candidates for a wanted precision, selects the ones to add.
 
 The model learns from the corpus itself: known matches, also rewritten into other
-spellings in their own context, are the positive examples, and the remaining
-candidates the negative ones. It is fitted on a bounded sample of documents.
+spellings in their own context, are the positive examples. The negative ones are wrong
+borders around these, and the remaining numbers. It is fitted on a bounded sample of documents.
 """
 
 import re
@@ -31,6 +31,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
+SCORED_AT_ONCE = 10_000
 
 
 class Span(NamedTuple):
@@ -73,7 +74,9 @@ def exact_spans(text: str) -> list[Span]:
 
 
 # Generators: looser spellings. Repetition is bounded, so very long words and numbers stay cheap.
-NUMBER = re.compile(r"(?<![0-9A-Za-z])(?:\+|\()?[0-9](?:[ ()./-]{0,2}[0-9]){6,21}(?![0-9A-Za-z])")
+DIGITS = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,19}(?![0-9A-Za-z])")
+BETWEEN_DIGITS = re.compile(r"[ ()./-]{1,2}")
+LENGTHS = {2: range(13, 20), 3: range(7, 16)}  # digits of a card and of a phone number
 SPELLED_AT = re.compile(r"[ ]?[(\[{](?:at|AT)[)\]}][ ]?|[ ](?:at|AT)[ ](?=[A-Za-z0-9-]{1,63}[ ](?:dot|DOT)[ ])")
 SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]{1,63}(?:(?:\.|[ ]?[(\[{](?:dot|DOT)[)\]}][ ]?|[ ](?:dot|DOT)[ ])[A-Za-z0-9-]{1,63}){1,5}")
 SPELLED_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:[(\[{]\.[)\]}][0-9]{1,3}){3}(?![0-9])")
@@ -81,6 +84,28 @@ CUES = tuple(re.compile(p, re.IGNORECASE) for p in (
     r"mail|contact|write to|reach", r"\bip\b|host|server|address", r"card|visa|credit|payment|iban", r"phone|tel|call|mobile|fax|cell"))
 
 
+def _numbers(text: str) -> Iterator[Span]:
+    """Every stretch of neighbouring digit groups that has the length of a card or phone number."""
+    run: list[tuple[int, int]] = []  # groups that may still begin a number which ends at the present one
+    for m in DIGITS.finditer(text):
+        if run and not BETWEEN_DIGITS.fullmatch(text, run[-1][1], m.start()):
+            run = []
+        run.append(m.span())
+        count = 0
+        for k in range(len(run) - 1, -1, -1):
+            start, end = run[k]
+            count += end - start
+            if count > 19:
+                del run[: k + 1]
+                break
+            first = text[start - 1: start]
+            if first == "+" or first == "(" and text.find(")", start, m.end()) >= 0:
+                start -= 1
+            for kind, lengths in LENGTHS.items():
+                if count in lengths:
+                    yield Span(kind, start, m.end())
+
+
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data in another spelling. They may overlap."""
     found = []
@@ -93,8 +118,7 @@ def candidates(text: str) -> list[Span]:
                 found.append(Span(0, m.start() - local, domain.end()))
     if ".]" in text or ".)" in text or ".}" in text:
         found += [Span(1, *m.span()) for m in SPELLED_IP.finditer(text)]
-    for m in NUMBER.finditer(text):
-        found += [Span(2, *m.span()), Span(3, *m.span())]
+    found += _numbers(text)
     return found
 
 
@@ -134,23 +158,41 @@ def overlaps(a: Span, b: Span) -> bool:
     return a.start < b.end and b.start < a.end
 
 
+def apart_from(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of ``taken``."""
+    if not spans or not taken:
+        return spans
+    covered = bytearray(max(s.end for s in (*spans, *taken)))
+    for s in taken:
+        covered[s.start: s.end] = b"\1" * (s.end - s.start)
+    return [s for s in spans if covered.find(1, s.start, s.end) < 0]
+
+
+def thinned(spans: list[Span], most: int = 50) -> list[Span]:
+    """At most ``most`` of the spans, evenly spread, so that a long list of numbers does not fill the sample."""
+    return spans[:: -(-len(spans) // most) or 1]
+
+
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
     """(features, label) of one text: its unmatched numbers, and its matches in other spellings.
 
     A spelled-out address that no pattern matches is no counter-example: it is what the model is to find.
     """
     known = exact_spans(text)
-    for span in candidates(text):
-        if span.kind >= 2 and not any(overlaps(span, k) for k in known):
-            yield features(text, span), 0
-    for turn, span in enumerate(known):
+    numbers = apart_from([c for c in candidates(text) if c.kind >= 2], known)
+    for span in thinned(numbers):
+        yield features(text, span), 0
+    for turn, span in enumerate(thinned(known)):
         for spelling in range(2):
             before, after = text[max(0, span.start - 40): span.start], text[span.end: span.end + 40]
             body = rewritten(span.kind, text[span.start: span.end], turn + spelling)
-            snippet, place = f"{before}{body}{after}", Span(span.kind, len(before), len(before) + len(body))
+            places = [Span(span.kind, len(before), len(before) + len(body))]
+            if spelling and span.kind >= 2:  # beside another number, to learn where one ends
+                places.append(Span(span.kind, places[0].end + 1, places[0].end + 1 + len(body)))
+            snippet = before + " ".join([body] * len(places)) + after
             for c in candidates(snippet):
-                if overlaps(c, place):
-                    yield features(snippet, c), int(c == place)
+                if any(overlaps(c, p) for p in places):
+                    yield features(snippet, c), int(c in places)
 
 
 class SpanModel(NamedTuple):
@@ -161,17 +203,22 @@ class SpanModel(NamedTuple):
 
     def added(self, text: str, known: list[Span]) -> list[Span]:
         """Accepted candidates that overlap no known span, the most probable first where they overlap each other."""
-        free = [c for c in candidates(text) if not any(overlaps(c, k) for k in known)]
-        if not free:
-            return []
-        rows, chance = np.array([features(text, c) for c in free], float), np.zeros(len(free))
-        for kind, trees in self.trees.items():
-            own = rows[:, 0] == kind
-            chance[own] = trees.probabilities(rows[own])
+        free = apart_from([c for c in candidates(text) if self.thresholds[c.kind] <= 1], known)
+        accepted: list[tuple[float, Span]] = []
+        for at in range(0, len(free), SCORED_AT_ONCE):
+            part = free[at: at + SCORED_AT_ONCE]
+            rows = np.array([features(text, c) for c in part], float)
+            for kind, trees in self.trees.items():
+                own = np.flatnonzero(rows[:, 0] == kind)
+                if len(own):
+                    chance = trees.probabilities(rows[own])
+                    accepted += [(-p, part[i]) for p, i in zip(chance.tolist(), own) if p >= self.thresholds[kind]]
         chosen: list[Span] = []
-        for i in np.argsort(-chance, kind="stable"):
-            if chance[i] >= self.thresholds[free[i].kind] and not any(overlaps(free[i], c) for c in chosen):
-                chosen.append(free[i])
+        covered = bytearray(max((s.end for _, s in accepted), default=0))
+        for _, span in sorted(accepted):
+            if covered.find(1, span.start, span.end) < 0:
+                covered[span.start: span.end] = b"\1" * (span.end - span.start)
+                chosen.append(span)
         return chosen
 
 
