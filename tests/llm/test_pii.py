@@ -72,6 +72,23 @@ def test_numbers_are_proposed_at_every_group():
         assert set(wanted) <= {text[c.start: c.end] for c in pii.candidates(text)}, text
 
 
+def test_national_numbers_are_added_where_they_are_common(spark):
+    """Made-up texts, half of them with phone numbers that no exact pattern matches."""
+    draw = random.Random(5)
+    prose = lambda: " ".join(draw.choices(["the", "and", "words", "here", "of", "prose"], k=12))
+    national = lambda: f"{draw.randint(200, 999)}-555-{draw.randint(1000, 9999)}"
+    other = lambda: draw.choice(["2026-01-02 10:20", f"no. {draw.randint(10**6, 10**9)}", f"{draw.randint(10, 99)} {draw.randint(100, 999)} {draw.randint(10, 999)}",
+                                 f"+1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}", card(draw)])
+    rows = [(i, f"{prose()} {national() if i % 2 else other()} {prose()}") for i in range(1200)]
+    asked = {2000: ("call 555-010-4477 now", ["555-010-4477"]), 2001: ("at 555-010-4477 555-010-4478 or", ["555-010-4477", "555-010-4478"]),
+             2002: ("on 2024-05-01 555-010-4477 rang", ["555-010-4477"]), 2003: ("paid with 4000.1234.5678.9017 today", ["4000.1234.5678.9017"]),
+             2004: ("on 2024-05-01 10:20 and no. 12345678", [])}
+    documents = spark.createDataFrame(rows + [(i, t) for i, (t, _) in asked.items()], "doc_id long, text string")
+    added = {r.doc_id: r.added for r in pii.personal_spans(documents).collect()}
+    assert {i: [t[s.start: s.end] for s in added[i]] for i, (t, _) in asked.items()} == {i: w for i, (_, w) in asked.items()}
+    assert not any(added[i] for i in range(0, 1200, 2)) and all(len(added[i]) == 1 for i in range(1, 1200, 2))
+
+
 def test_redaction_keeps_rows_and_columns(documents):
     clean = pii.redact_documents(documents)
     assert clean.columns == documents.columns

@@ -9,7 +9,8 @@ candidates for a wanted precision, selects the ones to add.
 
 The model learns from the corpus itself: known matches, also rewritten into other
 spellings in their own context, are the positive examples. The negative ones are wrong
-borders around these, and the remaining numbers. It is fitted on a bounded sample of documents.
+borders around these, and the remaining numbers, such as dates and ids, unless they have the
+format of a phone or card number. It is fitted on a bounded sample of documents.
 """
 
 import re
@@ -77,6 +78,9 @@ def exact_spans(text: str) -> list[Span]:
 DIGITS = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,19}(?![0-9A-Za-z])")
 BETWEEN_DIGITS = re.compile(r"[ ()./-]{1,2}")
 LENGTHS = {2: range(13, 20), 3: range(7, 16)}  # digits of a card and of a phone number
+# National phone numbers: three, three and four digits, or groups after a leading zero.
+PHONE_FORMAT = re.compile(r"(?:1[ .-])?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ ./-])[0-9]{3}[ .-][0-9]{4}|(?=(?:[^0-9]*[0-9]){9,12}\Z)\(?0[0-9]{1,4}\)?(?:[ ./-]{1,2}[0-9]{2,8}){1,4}")
+DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
 SPELLED_AT = re.compile(r"[ ]?[(\[{](?:at|AT)[)\]}][ ]?|[ ](?:at|AT)[ ](?=[A-Za-z0-9-]{1,63}[ ](?:dot|DOT)[ ])")
 SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]{1,63}(?:(?:\.|[ ]?[(\[{](?:dot|DOT)[)\]}][ ]?|[ ](?:dot|DOT)[ ])[A-Za-z0-9-]{1,63}){1,5}")
 SPELLED_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:[(\[{]\.[)\]}][0-9]{1,3}){3}(?![0-9])")
@@ -168,6 +172,14 @@ def apart_from(spans: list[Span], taken: list[Span]) -> list[Span]:
     return [s for s in spans if covered.find(1, s.start, s.end) < 0]
 
 
+def may_be_personal(text: str, span: Span) -> bool:
+    """Whether a number has the format of a card or of a national phone number."""
+    body = text[span.start: span.end]
+    if span.kind == 2:
+        return luhn(NOT_DIGIT.sub("", body))
+    return bool(PHONE_FORMAT.fullmatch(body)) and not DATE.search(body)
+
+
 def thinned(spans: list[Span], most: int = 50) -> list[Span]:
     """At most ``most`` of the spans, evenly spread, so that a long list of numbers does not fill the sample."""
     return spans[:: -(-len(spans) // most) or 1]
@@ -176,11 +188,12 @@ def thinned(spans: list[Span], most: int = 50) -> list[Span]:
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
     """(features, label) of one text: its unmatched numbers, and its matches in other spellings.
 
-    A spelled-out address that no pattern matches is no counter-example: it is what the model is to find.
+    A spelled-out address, or a number in the format of a phone or card number, that no pattern
+    matches is no counter-example: it is what the model is to find.
     """
     known = exact_spans(text)
     numbers = apart_from([c for c in candidates(text) if c.kind >= 2], known)
-    for span in thinned(numbers):
+    for span in thinned(apart_from(numbers, [c for c in numbers if may_be_personal(text, c)])):
         yield features(text, span), 0
     for turn, span in enumerate(thinned(known)):
         for spelling in range(2):
