@@ -21,6 +21,14 @@ def test_broken_markup():
     assert Page().read("<p>" + "<div>" * 3000 + "deep").text() == "deep"
 
 
+def test_names_that_only_mention_furniture():
+    text = lambda page: Page().read(page).text()
+    assert text("<div class='layout has-sidebar'><article class='post category-social'><h1 class='entry-header'>T</h1><p>a</article></div>") == "T\na"
+    assert text("<div class='layout has-sidebar'><h1 class='header'>T</h1><p>a</div><div class='left-sidebar'>b</div>") == "T\na"
+    assert text("<div class='sidebar'>x<article class='sponsored'><p>a</article></div>") == "a"
+    assert text("<article><p>a</article><div class='comments-area'><article class='comment'>b</article></div><div class='site-header'>c</div>") == "a"
+
+
 def test_repeated_branches_are_dropped_by_their_low_entropy(spark):
     """Plain divs without telling names: only the site's other pages show which are furniture."""
     page = lambda i: f"<body><div class='q1'>Welcome to our site</div><div class='q2'>Text number {i} with its own words</div></body>"

@@ -11,6 +11,7 @@ those that are furniture by their markup; what is left of the article is its mai
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -30,20 +31,42 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption tr table tbody ul ol dl figure".split())
 FURNITURE = frozenset("""nav footer aside form button select option script style noscript template iframe svg canvas object
     dialog menu head title textarea""".split())
-# Words in class, id or role that name a part that is no article text.
+# Names in class, id or role of a part that is no article text: one of these words, alone or with words for its place or form.
 FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement adsense banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notification pagination popup promo
     related share sharing sidebar signup social sponsor sponsored subscribe toolbar complementary contentinfo""".split())
+PLACE_NAMES = frozenset("""site global main primary secondary top bottom left right upper lower inner outer area bar block box container
+    wrapper wrap section widget list links link item items buttons button icons icon form media text message posts post article
+    articles entry page""".split())
+TITLED = frozenset("post article articles entry page section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 NAME = re.compile(r"[A-Za-z]+")
 
 
+@lru_cache(10_000)
+def names_furniture(name: str, titles: bool) -> bool:
+    """Whether a class, id or role names furniture. With ``titles``, a header is a title: in an article, or a heading itself."""
+    words = {w.lower() for w in NAME.findall(name)}
+    found = words & FURNITURE_NAMES
+    if "header" in found and (titles or words & TITLED):
+        found -= {"header"}
+        words -= {"header"}
+    return bool(found) and words <= FURNITURE_NAMES | PLACE_NAMES
+
+
 class Element(NamedTuple):
+    """An open element. ``named``: furniture only by the name of a branch, which an article inside it overrules.
+
+    ``article`` is 2 in an article, 1 in one that lies in a named branch, such as a comment, and else 0.
+    """
+
     tag: str
     path: str
     furniture: bool
-    article: bool
+    named: bool
+    article: int
 
 
 class Page:
@@ -54,10 +77,10 @@ class Page:
 
     def __init__(self, unimportant: frozenset[str] = frozenset(), observe: bool = False):
         self.unimportant, self.observe = unimportant, observe
-        self.stack = [Element("", "", False, False)]
-        self.blocks: list[tuple[bool, str]] = []
+        self.stack = [Element("", "", False, False, 0)]
+        self.blocks: list[tuple[int, str]] = []
         self.held: list[str] = []
-        self.article = False
+        self.article = 0
         self.nodes: dict[str, tuple[list[str], list[str]]] = {}
 
     def read(self, source: str) -> "Page":
@@ -81,7 +104,7 @@ class Page:
         return self
 
     def _text(self, text: str) -> None:
-        if not self.stack[-1].furniture:
+        if not (self.stack[-1].furniture or self.stack[-1].named):
             self.held.append(text)
         if self.observe and not text.isspace():
             self.nodes.setdefault(self.stack[-1].path, ([], []))[1].append(text)
@@ -107,20 +130,21 @@ class Page:
             self._end_implied(tag)
         parent = self.stack[-1]
         names = [next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(attributes)] if "=" in attributes else []
-        words = {w.lower() for n in names for w in NAME.findall(n)}
         path = f"{parent.path}/{tag}" + "".join(f".{n}" for n in sorted(names))
-        main = tag in ("article", "main") or "main" in words and tag == "div"
+        named = any(names_furniture(n, parent.article > 0 or tag in HEADINGS) for value in names for n in value.split())
+        main = tag in ("article", "main") or tag == "div" and not named and any("main" in NAME.findall(n.lower()) for n in names)
         furniture = parent.furniture or tag in FURNITURE or tag == "header" and not parent.article
-        if not furniture and tag not in ("html", "body") and not main:
-            furniture = bool(words & FURNITURE_NAMES) or path in self.unimportant and not (parent.article and tag in PROSE)
-        elif main and words & FURNITURE_NAMES:
-            furniture = True
-        article = not furniture and (parent.article or main)
-        self.article |= article
+        if not main and tag not in ("html", "body"):
+            furniture |= path in self.unimportant and not (parent.article and tag in PROSE)
+            named |= parent.named
+        else:
+            named = False
+        article = 0 if furniture or named else 1 if main and parent.named else parent.article or 2 * main
+        self.article = max(self.article, article)
         if self.observe:
             self.nodes.setdefault(parent.path, ([], []))[0].append(tag)
             self.nodes.setdefault(path, ([], []))
-        self.stack.append(Element(tag, path, furniture, article))
+        self.stack.append(Element(tag, path, furniture, named, article))
 
     def _end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a new list item or cell ends the one before it."""
@@ -144,7 +168,7 @@ class Page:
 
     def text(self) -> str:
         """The article's blocks, or all that are left where the markup names no article."""
-        return "\n".join(t for inside, t in self.blocks if inside or not self.article)
+        return "\n".join(t for inside, t in self.blocks if inside == self.article)
 
 
 def page_nodes(source: str) -> Iterator[tuple[str, int, int]]:
