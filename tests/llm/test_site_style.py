@@ -40,5 +40,12 @@ def test_repeated_branches_are_dropped_by_their_low_entropy(spark):
     assert got[101].startswith("Welcome") and got[102] == got[103] == ""
 
 
+def test_copies_of_a_page_are_no_furniture(spark):
+    page = lambda i: f"<body><div class='q1'>Welcome to our site</div><div class='q2'>Text number {i} with its own words</div></body>"
+    rows = [(i, f"http://site.example/{i}", page(max(i, 90))) for i in range(100)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text number {max(i, 90)} with its own words" for i in range(100)}
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []

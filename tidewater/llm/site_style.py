@@ -185,11 +185,20 @@ def page_nodes(source: str) -> Iterator[tuple[str, int, int]]:
             yield path, code(dict.fromkeys(children)), code(texts[path])
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """(host, html): every different page of each host once. Only pages that have copies are moved between tasks."""
+    hashed = pages.filter("host is not null and html is not null").select("host", "html", F.sha1("html").alias("sha"))
+    copied = stored(hashed.groupBy("host", "sha").count().filter("count > 1").drop("count"), "copied-pages")
+    one_of_each = hashed.join(copied, ["host", "sha"], "left_semi").dropDuplicates(["host", "sha"])
+    return hashed.join(copied, ["host", "sha"], "left_anti").unionByName(one_of_each).select("host", "html")
+
+
 def unimportant_nodes(pages: DataFrame, min_pages: int = 8, threshold: float = 0.3, content_weight: float = 0.9) -> DataFrame:
     """(host, paths): the paths of low importance in each host's style tree. ``pages`` has host and html.
 
     A node's importance is the entropy of its presentations and contents over its pages, each divided by
-    that of all-different pages. Nodes on fewer than ``min_pages`` pages are not judged.
+    that of all-different pages. Copies of a page count once, as they say nothing new about the site.
+    Nodes on fewer than ``min_pages`` pages are not judged.
     """
 
     def rows(batches):
@@ -199,7 +208,7 @@ def unimportant_nodes(pages: DataFrame, min_pages: int = 8, threshold: float = 0
                 kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), kinds)], ["host", "path", "presentation", "content"])
 
-    seen = pages.filter("host is not null").select("host", "html").mapInArrow(
+    seen = distinct_pages(pages).mapInArrow(
         rows, "host string, path string, presentation long, content long")
     signs = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("sign")),
                               F.struct(F.lit(1).alias("kind"), F.col("content").alias("sign"))))
