@@ -5,7 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archive, attribution, mixing, ngram, packing, pii, quality, simhash, site_style, topk
+from tidewater.llm import archive, attribution, codebooks, divergence, mixing, ngram, packing, pii, quality, simhash, site_style, topk
+from tidewater.llm.shared import stored
 from tidewater.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -82,3 +83,18 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them, by a checksum of the id, is held out from learning."""
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
     return ngram.score_documents(read_table(spark, tables_dir, "documents"), learn_from=fold != 2)
+
+
+def vocabulary_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source of each language: its distance to every other source, and the terms it uses more than the language does."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: four bytes that stand for it, what they lose, the loss of all vectors of its label, and a digest of the codebooks."""
+    codes, books = codebooks.compress(codebooks.scaled_vectors(read_table(spark, tables_dir, "embeddings")))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks.codebook_digest(books)).alias("codebooks_sha256"))
