@@ -11,7 +11,9 @@ the order of additions.
 """
 
 from collections import Counter, defaultdict
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -23,54 +25,70 @@ from tidewater.llm.shared import stored, text_slices
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BILLION = 1_000_000_000
-CHUNKS = "lang string, source string, chunk string, n long, documents long, first_document long, last_document long"
+CHUNKS = "chunk string, lang string, documents long, first_document long, last_document long, sources array<struct<source: string, n: long>>"
 
 
 def count_chunks(batches):
-    """Per slice of texts and (lang, source): each chunk's occurrences, its documents, and the first and last of them."""
+    """Per slice of texts, chunk and language: the documents, the first and last of them, and the occurrences in each source."""
     document = TaskContext.get().partitionId() << 33
     for piece, texts in text_slices(batches, size=16_000_000):
         members = defaultdict(list)
         for lang, source, text in zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist(), texts):
-            members[lang, source].append((document, text))
+            members[lang].append((document, source, text))
             document += 1
-        for (lang, source), group in members.items():
-            n, documents, first, last = Counter(), Counter(), {}, {}
-            for number, text in group:
+        for lang, group in members.items():
+            by_source, documents, first, last = defaultdict(Counter), Counter(), {}, {}
+            for number, source, text in group:
                 chunks = text.split()
-                n.update(chunks)
+                by_source[source].update(chunks)
                 distinct = dict.fromkeys(chunks, number)
                 documents.update(distinct.keys())
                 last.update(distinct)
-            for number, text in reversed(group):
+            for number, _, text in reversed(group):
                 first.update(dict.fromkeys(text.split(), number))
-            chunks = list(n)
-            columns = [[lang] * len(chunks), [source] * len(chunks), pa.array(chunks, pa.binary()).cast(pa.string())]
-            columns += [[counts[c] for c in chunks] for counts in (n, documents, first, last)]
-            kinds = [pa.string()] * 3 + [pa.int64()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             ["lang", "source", "chunk", "n", "documents", "first_document", "last_document"])
+            uses = defaultdict(list)
+            for source, counts in by_source.items():
+                for chunk, n in counts.items():
+                    uses[chunk].append((source, n))
+            lists = list(uses.values())
+            ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+            sources, n = zip(*chain.from_iterable(lists)) if lists else ((), ())
+            pairs = pa.StructArray.from_arrays([pa.array(sources, pa.string()), pa.array(n, pa.int64())], ["source", "n"])
+            columns = [pa.array(uses, pa.binary()).cast(pa.string()), pa.array([lang] * len(uses), pa.string())]
+            columns += [pa.array([counts[c] for c in uses], pa.int64()) for counts in (documents, first, last)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pairs)],
+                                             ["chunk", "lang", "documents", "first_document", "last_document", "sources"])
+
+
+def chunk_terms(documents: DataFrame) -> DataFrame:
+    """(lang, term, documents, first_document, last_document, sources): one row per term of each distinct chunk and language.
+
+    All steps after the first work on the rows of one chunk, which stay where one shuffle has put them.
+    """
+    bounds = [F.sum("documents").alias("documents"), F.min("first_document").alias("first_document"), F.max("last_document").alias("last_document")]
+    dealt = documents.select("lang", "source", "text").mapInArrow(count_chunks, CHUNKS).repartition("chunk")
+    # The documents of a chunk are counted with the first of its sources only.
+    by_source = dealt.select("*", F.posexplode("sources").alias("place", "use")).select(
+        "chunk", "lang", "use.*", F.when(F.col("place") == 0, F.col("documents")).alias("documents"), "first_document", "last_document"
+    ).groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), *bounds)
+    by_lang = by_source.groupBy("chunk", "lang").agg(F.collect_list(F.struct("source", "n")).alias("sources"), *bounds)
+    by_chunk = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents", "first_document", "last_document", "sources")).alias("langs"))
+    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    return by_chunk.select(F.explode(terms).alias("term"), "langs").select("term", F.inline("langs"))
 
 
 def term_counts(documents: DataFrame, min_documents: int = 3) -> DataFrame:
     """(lang, source, term, n): occurrences of each term that at least ``min_documents`` rows of its language hold."""
     if not 1 <= min_documents <= 3:
         raise ValueError("min_documents is 1, 2 or 3: the first and last document of a chunk tell no more apart")
-    chunks = stored(
-        documents.select("lang", "source", "text").mapInArrow(count_chunks, CHUNKS).groupBy("lang", "source", "chunk").agg(
-            F.sum("n").alias("n"), F.sum("documents").alias("documents"),
-            F.min("first_document").alias("first_document"), F.max("last_document").alias("last_document")),
-        "chunk-counts")
-    terms = chunks.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
-    found = stored(
-        chunks.join(terms, "chunk").groupBy("lang", "source", "term", "documents", "first_document", "last_document")
-        .agg(F.sum("n").alias("n")), "chunk-terms")
-    # A term whose chunks have two documents at most has just the first and last ones of its chunks.
-    common = found.select("lang", "term", "documents", F.explode(F.array("first_document", "last_document")).alias("document")).groupBy(
-        "lang", "term").agg(F.max("documents").alias("most"), F.count_distinct("document").alias("distinct"))
-    kept = common.filter(F.greatest("most", "distinct") >= min_documents).select("lang", "term")
-    return found.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    found = stored(chunk_terms(documents), "chunk-terms")
+    often = F.col("documents") >= min_documents
+    common = found.filter(often).select("lang", "term").distinct()
+    # Chunks with fewer documents have just their first and last one; a term can still have enough over several chunks.
+    rare = found.filter(~often).select("lang", "term", F.explode(F.array("first_document", "last_document")).alias("document")).distinct()
+    together = rare.groupBy("lang", "term").count().filter(F.col("count") >= min_documents).select("lang", "term")
+    kept = stored(common.union(together).distinct(), "kept-terms")
+    return found.join(kept, ["lang", "term"]).select("lang", "term", F.inline("sources")).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
