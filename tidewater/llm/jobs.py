@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archive, attribution, codebooks, divergence, mixing, ngram, packing, pii, quality, simhash, site_style, topk
+from tidewater.llm import archive, attribution, codebooks, divergence, mixing, ngram, packing, pii, quality, repeats, simhash, site_style, topk
 from tidewater.llm.shared import stored
 from tidewater.sources.tables import read_table
 
@@ -90,6 +90,12 @@ def vocabulary_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
 
 
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many of them lie in 35-word passages that occur elsewhere too, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector: four bytes that stand for it, what they lose, the loss of all vectors of its label, and a digest of the codebooks."""
     codes, books = codebooks.compress(codebooks.scaled_vectors(read_table(spark, tables_dir, "embeddings")))
