@@ -32,6 +32,11 @@ def test_ids_equal_the_tokenizers_library(spark, small, vocabulary, reference):
         assert encode.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "a" + "\n" * 1_500_000, " \t" * 700_000 + "\nx y"])
+def test_very_long_white_space(vocabulary, reference, text):
+    assert encoder(vocabulary).ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_restore_every_document_without_padding(spark, medium, vocabulary, reference):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(10**9 + i, t) for i, t in enumerate(ODD)], "doc_id long, text string"))

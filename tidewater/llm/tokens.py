@@ -7,12 +7,16 @@ Ids are little-endian 32-bit integers.
 """
 
 import base64
+import re
 
 import numpy as np
 import tiktoken
 
 # The split pattern that the vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that is too long for the pattern, up to its last character, which may belong to the next word.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(rf"({SPACE}{{1000,}}(?={SPACE}|\Z))")
 MAX_WORDS = 300_000
 MAX_LENGTH = 48
 
@@ -55,7 +59,13 @@ class BpeEncoder:
         self.words = WordCache(self._whole)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, allowed_special="all"), "<i4").tobytes()
+        try:
+            ids = self.model.encode(text, allowed_special="all")
+        except ValueError:  # the pattern gave up on very long white space
+            ids = []
+            for i, part in enumerate(LONG_SPACE.split(text)):
+                ids += self.model._encode_single_piece(part) if i % 2 else self.model.encode(part, allowed_special="all")
+        return np.array(ids, "<i4").tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text; the end-of-text string becomes its own id."""
