@@ -83,3 +83,12 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).collect() == []
     assert simhash.drop_near_duplicates(empty).collect() == []
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    """Made-up texts A, B and C without common words; B2 is B in other spacing."""
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
+    rows = [(2, b), (5, a), (5, b), (5, c), (6, c), (7, a), (8, "d " * 9), (8, "d  " * 9), (8, "e " * 9)]
+    kept = sorted(tuple(r) for r in simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert [(i, t) for i, t in kept if i < 8] == [(2, b), (5, a), (5, c)]
+    assert sorted(t.split()[0] for i, t in kept if i == 8) == ["d", "e"]

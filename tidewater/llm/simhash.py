@@ -69,15 +69,15 @@ def majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint): one row per document. A NULL, empty or blank text has fingerprint 0."""
+    """(doc_id, version, fingerprint): one row per document; ``version`` is a hash of its text. A text without words has fingerprint 0."""
 
     def rows(batches):
         for piece, texts in text_slices(batches):
             bits = majority_bits([shingle_hashes(t, words_per_shingle) for t in texts])
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("version"), pa.array(bits.view(np.int64))], ["doc_id", "version", "fingerprint"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, fingerprint long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInArrow(rows, f"doc_id {kind}, version long, fingerprint long")
 
 
 def bk_links(tree: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -210,6 +210,20 @@ def near_links(points: DataFrame, max_distance: int = 4) -> DataFrame:
     return dealt.mapInArrow(partial(_shard_links, radius=max_distance), f"src {kind}, dst {kind}")
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints`` with each row's ``group``, a fingerprint that stands for it, and the smallest doc_id in it as ``component_id``.
+
+    Fingerprints are the nodes that are linked: a doc_id may repeat with other texts, which does not join their groups.
+    """
+    points = stored(prints.filter(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct-fingerprints")
+    nodes = points.select("fingerprint", F.col("fingerprint").alias("node"))
+    linked = connected_components(near_links(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
+    smallest = points.join(linked, "fingerprint").groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = points.join(linked.join(smallest, "component"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), F.coalesce("component_id", "smallest").alias("component_id"))
+    return prints.join(named, "fingerprint", "left")
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id): fingerprints as signed longs, and each document's group.
 
@@ -218,30 +232,29 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 4, max_distan
     nothing; they get the group of the documents with their fingerprint, or NULL.
     """
     prints = stored(fingerprints(documents, words_per_shingle), "fingerprints")
-    points = stored(
-        prints.filter(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
-        "distinct-fingerprints",
-    )
-    groups = connected_components(near_links(points, max_distance))
-    labelled = points.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labelled, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return _groups(prints, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """``documents`` with one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are reduced to one of them. Rows without a doc_id stay.
+    Texts that share a doc_id are documents of their own, and stay unless they are near copies.
+    Rows that repeat both are reduced to one of them. Rows without a doc_id stay.
     """
-    mark = free_name(documents, "_dropped")
-    groups = stored(near_duplicates(documents, words_per_shingle, max_distance), "near-duplicates")
-    dropped = stored(
-        groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(mark)).distinct(), "dropped"
-    )
-    repeated = stored(
-        groups.filter(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias(mark)).count()
-        .filter(F.col("count") > 1).select(mark), "repeated"
-    )
-    kept = documents.join(dropped, documents["doc_id"] == dropped[mark], "left_anti")
-    once = kept.join(repeated, kept["doc_id"] == repeated[mark], "left_anti")
-    again = kept.join(repeated, kept["doc_id"] == repeated[mark], "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again)
+    mark, version = free_name(documents, "_dropped"), free_name(documents, "_version")
+    prints = stored(fingerprints(documents, words_per_shingle), "fingerprints")
+    groups = stored(_groups(prints, max_distance).filter(F.col("doc_id").isNotNull()), "near-duplicates")
+    # One doc_id can have several near copies in a group, of which that with the lowest text hash stays.
+    heads = groups.filter(F.col("doc_id") == F.col("component_id")).groupBy("group").agg(
+        F.min("version").alias("kept"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    again = groups.join(stored(heads, "repeated-heads"), "group").filter(F.col("doc_id") == F.col("component_id"))
+    name = [F.col("doc_id").alias(mark), F.col("version").alias(version)]
+    dropped = stored(groups.filter(F.col("doc_id") != F.col("component_id")).select(name).union(
+        again.filter(F.col("version") != F.col("kept")).select(name)).distinct(), "dropped")
+    repeated = stored(again.filter(F.col("version") == F.col("kept")).groupBy(name).count().filter("count > 1").drop("count"), "repeated")
+
+    def listed(rows: DataFrame, those: DataFrame, how: str) -> DataFrame:
+        return rows.join(those, (rows["doc_id"] == those[mark]) & (F.xxhash64(rows["text"]) == those[version]), how)
+
+    kept = listed(documents, dropped, "left_anti")
+    return listed(kept, repeated, "left_anti").unionByName(listed(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
