@@ -1,6 +1,10 @@
 """Main text of made-up pages: by markup, by the site's style tree, and from broken HTML."""
 
-from tidewater.llm.site_style import Page, main_text
+import time
+
+import pytest
+
+from tidewater.llm.site_style import Page, main_text, page_nodes
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Menu</a></ul></nav><div class="cookie-notice">Accept</div>
@@ -21,6 +25,25 @@ def test_broken_markup():
     assert Page().read("<p>" + "<div>" * 3000 + "deep").text() == "deep"
 
 
+def test_stray_quotes():
+    assert Page().read("""<p class="a"">First words</p>""").text() == "First words"
+    assert Page().read("<p data-x=it's>First</p><p>Second it's</p><p>Third</p>").text() == "First\nSecond it's\nThird"
+    assert Page().read("<p class = 'a>b' id=>one</p><p title=\"never closed>two</p>").text() == "one\ntwo"
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<a b='>' " * 110_000, "<!" * 500_000, "<b>" * 50_000 + "x", "<i><p>" * 50_000 + "</section>" * 50_000,
+                                  "<div>" * 50_000 + "</section>" * 50_000, "</title" * 100_000 + "<title>" * 100_000])
+def test_broken_pages_take_linear_time(page):
+    begin = time.process_time()
+    assert list(page_nodes("<p>x</p>" + page))
+    assert time.process_time() - begin < 3
+
+
+def test_reader_comments_go():
+    page = "<article><p>a</p><div class='reader-comments'><p>b</div><div class='user-reviews'>c</div><div class='with-comments'><p>d</div></article>"
+    assert Page().read(page).text() == "a\nd"
+
+
 def test_names_that_only_mention_furniture():
     text = lambda page: Page().read(page).text()
     assert text("<div class='layout has-sidebar'><article class='post category-social'><h1 class='entry-header'>T</h1><p>a</article></div>") == "T\na"

@@ -10,7 +10,8 @@ those that are furniture by their markup; what is left of the article is its mai
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.shared import stored, text_slices
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
+# A quote opens a value only after "="; elsewhere it is part of a name. A tag that never closes takes the rest of the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements by their role in HTML.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
@@ -38,6 +40,8 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement adsense banne
 PLACE_NAMES = frozenset("""site global main primary secondary top bottom left right upper lower inner outer area bar block box container
     wrapper wrap section widget list links link item items buttons button icons icon form media text message posts post article
     articles entry page""".split())
+# A name that ends in one of these is a part by readers, whatever comes before.
+READER_NAMES = frozenset("comment comments review reviews reply replies discussion".split())
 TITLED = frozenset("post article articles entry page section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -48,7 +52,10 @@ NAME = re.compile(r"[A-Za-z]+")
 @lru_cache(10_000)
 def names_furniture(name: str, titles: bool) -> bool:
     """Whether a class, id or role names furniture. With ``titles``, a header is a title: in an article, or a heading itself."""
-    words = {w.lower() for w in NAME.findall(name)}
+    parts = NAME.findall(name.lower())
+    if parts and parts[-1] in READER_NAMES and parts[0] not in ("has", "no", "with"):
+        return True
+    words = set(parts)
     found = words & FURNITURE_NAMES
     if "header" in found and (titles or words & TITLED):
         found -= {"header"}
@@ -56,6 +63,11 @@ def names_furniture(name: str, titles: bool) -> bool:
     return bool(found) and words <= FURNITURE_NAMES | PLACE_NAMES
 
 
+def code(parts: Iterable[str]) -> int:
+    """A 64-bit hash of a sequence of texts."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class Element(NamedTuple):
     """An open element. ``named``: furniture only by the name of a branch, which an article inside it overrules.
 
@@ -63,7 +75,7 @@ class Element(NamedTuple):
     """
 
     tag: str
-    path: str
+    path: int
     furniture: bool
     named: bool
     article: int
@@ -75,13 +87,14 @@ class Page:
     ``unimportant`` are paths whose branches are dropped; ``observe`` also records the nodes.
     """
 
-    def __init__(self, unimportant: frozenset[str] = frozenset(), observe: bool = False):
+    def __init__(self, unimportant: frozenset[int] = frozenset(), observe: bool = False):
         self.unimportant, self.observe = unimportant, observe
-        self.stack = [Element("", "", False, False, 0)]
+        self.stack = [Element("", 0, False, False, 0)]
+        self.count: Counter[str] = Counter()
         self.blocks: list[tuple[int, str]] = []
         self.held: list[str] = []
         self.article = 0
-        self.nodes: dict[str, tuple[list[str], list[str]]] = {}
+        self.nodes: dict[int, tuple[int, list[str], list[str]]] = {}
 
     def read(self, source: str) -> "Page":
         at = 0
@@ -94,7 +107,7 @@ class Page:
                 if match[1]:
                     self._close(tag)
                 elif tag in RAW:
-                    end = re.compile(rf"</{tag}\b[^>]*>|\Z", re.IGNORECASE).search(source, at)
+                    end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)|\Z", re.IGNORECASE).search(source, at)
                     at = end.end()
                     self._flush()
                 else:
@@ -107,7 +120,7 @@ class Page:
         if not (self.stack[-1].furniture or self.stack[-1].named):
             self.held.append(text)
         if self.observe and not text.isspace():
-            self.nodes.setdefault(self.stack[-1].path, ([], []))[1].append(text)
+            self.nodes.setdefault(self.stack[-1].path, (0, [], []))[2].append(text)
 
     def _flush(self) -> None:
         if self.held:
@@ -123,14 +136,14 @@ class Page:
             return
         if tag in INLINE and "class" not in attributes and "id" not in attributes:
             parent = self.stack[-1]
-            self.stack.append(parent._replace(tag=tag))
+            self._push(parent._replace(tag=tag))
             return
         if tag not in INLINE:
             self._flush()
             self._end_implied(tag)
         parent = self.stack[-1]
         names = [next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(attributes)] if "=" in attributes else []
-        path = f"{parent.path}/{tag}" + "".join(f".{n}" for n in sorted(names))
+        path = code([str(parent.path), tag, *sorted(names)])
         named = any(names_furniture(n, parent.article > 0 or tag in HEADINGS) for value in names for n in value.split())
         main = tag in ("article", "main") or tag == "div" and not named and any("main" in NAME.findall(n.lower()) for n in names)
         furniture = parent.furniture or tag in FURNITURE or tag == "header" and not parent.article
@@ -142,26 +155,37 @@ class Page:
         article = 0 if furniture or named else 1 if main and parent.named else parent.article or 2 * main
         self.article = max(self.article, article)
         if self.observe:
-            self.nodes.setdefault(parent.path, ([], []))[0].append(tag)
-            self.nodes.setdefault(path, ([], []))
-        self.stack.append(Element(tag, path, furniture, named, article))
+            self.nodes.setdefault(parent.path, (0, [], []))[1].append(tag)
+            self.nodes.setdefault(path, (parent.path, [], []))
+        self._push(Element(tag, path, furniture, named, article))
+
+    def _push(self, element: Element) -> None:
+        self.stack.append(element)
+        self.count[element.tag] += 1
+
+    def _cut(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        self.count.subtract(e.tag for e in self.stack[depth:])
+        del self.stack[depth:]
 
     def _end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a new list item or cell ends the one before it."""
         ended = CLOSES.get(tag, set()) | {"p"}
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag in ended:
-                del self.stack[depth:]
+                self._cut(depth)
                 return
             if self.stack[depth].tag not in INLINE:
                 return
 
     def _close(self, tag: str) -> None:
+        if not self.count[tag]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
                 if tag not in INLINE:
                     self._flush()
-                del self.stack[depth:]
+                self._cut(depth)
                 return
             if tag in INLINE and self.stack[depth].tag not in INLINE:
                 return
@@ -171,18 +195,15 @@ class Page:
         return "\n".join(t for inside, t in self.blocks if inside == self.article)
 
 
-def page_nodes(source: str) -> Iterator[tuple[str, int, int]]:
+def page_nodes(source: str) -> Iterator[tuple[int, int, int]]:
     """(path, presentation, content) of each node of a page: hashes of its child tags and of the text of its branch."""
     nodes = Page(observe=True).read(source).nodes
-    texts = {path: list(own) for path, (_, own) in nodes.items()}
-    for path in sorted(nodes, key=lambda p: -p.count("/")):  # a branch's text includes that of the nodes below
-        parent = path.rpartition("/")[0]
-        if path and parent in texts:
-            texts[parent] += texts[path]
-    code = lambda parts: int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-    for path, (children, _) in nodes.items():
+    below: dict[int, list[str]] = defaultdict(list)
+    for path, (parent, children, texts) in reversed(nodes.items()):  # a node comes after its parent
         if path:
-            yield path, code(dict.fromkeys(children)), code(texts[path])
+            content = code(texts + below.pop(path, []))
+            below[parent].append(str(content))
+            yield path, code(dict.fromkeys(children)), content
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -205,11 +226,11 @@ def unimportant_nodes(pages: DataFrame, min_pages: int = 8, threshold: float = 0
         for piece, texts in text_slices(batches, "html"):
             found = [(host, *node) for host, t in zip(piece.column("host").to_pylist(), texts) for node in page_nodes(t.decode())]
             if found:
-                kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), kinds)], ["host", "path", "presentation", "content"])
 
     seen = distinct_pages(pages).mapInArrow(
-        rows, "host string, path string, presentation long, content long")
+        rows, "host string, path long, presentation long, content long")
     signs = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("sign")),
                               F.struct(F.lit(1).alias("kind"), F.col("content").alias("sign"))))
     counts = seen.select("host", "path", signs.alias("s")).groupBy("host", "path", "s.kind", "s.sign").count()
