@@ -10,9 +10,6 @@ All shares are whole billionths and all divisions round down, so results do not
 the order of additions.
 """
 
-from collections import Counter, defaultdict
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,34 +27,33 @@ CHUNKS = "chunk string, lang string, documents long, first_document long, last_d
 
 def count_chunks(batches):
     """Per slice of texts, chunk and language: the documents, the first and last of them, and the occurrences in each source."""
-    document = TaskContext.get().partitionId() << 33
+    begin = TaskContext.get().partitionId() << 33
     for piece, texts in text_slices(batches, size=16_000_000):
-        members = defaultdict(list)
-        for lang, source, text in zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist(), texts):
-            members[lang].append((document, source, text))
-            document += 1
-        for lang, group in members.items():
-            by_source, documents, first, last = defaultdict(Counter), Counter(), {}, {}
-            for number, source, text in group:
-                chunks = text.split()
-                by_source[source].update(chunks)
-                distinct = dict.fromkeys(chunks, number)
-                documents.update(distinct.keys())
-                last.update(distinct)
-            for number, _, text in reversed(group):
-                first.update(dict.fromkeys(text.split(), number))
-            uses = defaultdict(list)
-            for source, counts in by_source.items():
-                for chunk, n in counts.items():
-                    uses[chunk].append((source, n))
-            lists = list(uses.values())
-            ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
-            sources, n = zip(*chain.from_iterable(lists)) if lists else ((), ())
-            pairs = pa.StructArray.from_arrays([pa.array(sources, pa.string()), pa.array(n, pa.int64())], ["source", "n"])
-            columns = [pa.array(uses, pa.binary()).cast(pa.string()), pa.array([lang] * len(uses), pa.string())]
-            columns += [pa.array([counts[c] for c in uses], pa.int64()) for counts in (documents, first, last)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pairs)],
-                                             ["chunk", "lang", "documents", "first_document", "last_document", "sources"])
+        split = [t.split() for t in texts]
+        chunks = pa.array([c for own in split for c in own], pa.binary()).dictionary_encode()
+        document = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
+        if len(chunks):
+            langs, sources = (piece.column(c).dictionary_encode() for c in ("lang", "source"))
+            lang, source = (c.indices.to_numpy().astype(np.int64) for c in (langs, sources))
+            # Each chunk of each document once, ordered by chunk, language and source.
+            held, n = np.unique(chunks.indices.to_numpy().astype(np.int64) * len(split) + document, return_counts=True)
+            chunk, document = np.divmod(held, len(split))
+            use = (chunk * len(langs.dictionary) + lang[document]) * len(sources.dictionary) + source[document]
+            order = np.argsort(use, kind="stable")
+            use, document = use[order], document[order]
+            uses = np.flatnonzero(np.append(True, use[1:] != use[:-1]))
+            owner = use // len(sources.dictionary)
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            pairs = pa.StructArray.from_arrays(
+                [sources.dictionary.take(pa.array(use[uses] % len(sources.dictionary))), pa.array(np.add.reduceat(n[order], uses))], ["source", "n"])
+            chunk, lang = np.divmod(owner[starts], len(langs.dictionary))
+            yield pa.RecordBatch.from_arrays(
+                [chunks.dictionary.take(pa.array(chunk)).cast(pa.string()), langs.dictionary.take(pa.array(lang)),
+                 pa.array(np.diff(starts, append=len(use))), pa.array(begin + np.minimum.reduceat(document, starts)),
+                 pa.array(begin + np.maximum.reduceat(document, starts)),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(uses, np.append(starts, len(use))), pa.int32()), pairs)],
+                ["chunk", "lang", "documents", "first_document", "last_document", "sources"])
+        begin += len(split)
 
 
 def chunk_terms(documents: DataFrame) -> DataFrame:
@@ -97,8 +93,17 @@ def _share(n: Column, total: Column, terms: Column) -> Column:
     return F.lit(1).cast("long") + F.call_function("div", wide(wide(n + 1) * F.lit(BILLION)), wide(total + terms))
 
 
-def _distance(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+def _pair_distances(batches):
+    """For each language and pair of its sources, the distances summed over the terms of a batch."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            lists = batch.column("shares").filter(pa.array(langs.indices.to_numpy() == code))
+            shares = lists.flatten().to_numpy().reshape(len(lists), -1)
+            for a in range(shares.shape[1]):
+                sums = ((shares[:, a: a + 1] - shares) ** 2 // shares).sum(axis=0)
+                columns = [lang] * len(sums), [a] * len(sums), np.arange(len(sums)), sums
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "a", "b", "value"])
 
 
 def source_divergence(documents: DataFrame, min_documents: int = 3, top_terms: int = 200) -> DataFrame:
@@ -122,7 +127,7 @@ def source_divergence(documents: DataFrame, min_documents: int = 3, top_terms: i
     terms = (
         counts.join(by_lang, ["lang", "term"]).join(groups, ["lang", "source"])
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), p.alias("p"), q.alias("q")).filter("p > q")
-        .withColumn("value", _distance(F.col("p"), F.col("q"))).drop("p", "q")
+        .withColumn("value", F.expr("(p - q) * (p - q) div q")).drop("p", "q")
         .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_terms)
     )
 
@@ -132,10 +137,7 @@ def source_divergence(documents: DataFrame, min_documents: int = 3, top_terms: i
     held = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"))
     shares = held.join(members, "lang").select("lang", F.transform(
         "members", lambda m: _share(F.coalesce(F.try_element_at("held", m["source"]), F.lit(0)), m["total"], F.col("terms"))).alias("shares"))
-    sums = (
-        shares.select("lang", "shares", F.posexplode("shares").alias("a", "p")).select("lang", "a", "p", F.posexplode("shares").alias("b", "q"))
-        .filter("a != b").groupBy("lang", "a", "b").agg(F.sum(_distance(F.col("p"), F.col("q"))).alias("value"))
-    )
+    sums = shares.mapInArrow(_pair_distances, "lang string, a long, b long, value long").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     named = members.select("lang", "members", F.posexplode("members").alias("a", "of")).select(
         "lang", "a", F.col("of.source").alias("source"), F.posexplode("members").alias("b", "other")).filter("a != b")
     pairs = named.join(sums, ["lang", "a", "b"], "left").select(
