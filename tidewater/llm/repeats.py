@@ -163,8 +163,11 @@ def _search_trees(batches, words: int):
 
 
 def _same_document(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on doc_id and version, where NULL ids are equal; ``right`` has them as ``of_doc`` and ``of_version``."""
-    return left.join(right, left["doc_id"].eqNullSafe(right["of_doc"]) & (left["version"] == right["of_version"]), how).drop("of_doc", "of_version")
+    """Join on doc_id and version, where NULL ids are equal; ``right`` has them as ``of_doc`` and ``of_version``.
+
+    ``right`` holds lists that take far more memory than their files, and grows with the corpus, so it is never broadcast.
+    """
+    return left.join(right.hint("merge"), left["doc_id"].eqNullSafe(right["of_doc"]) & (left["version"] == right["of_version"]), how).drop("of_doc", "of_version")
 
 
 def repeated_runs(versions: DataFrame, words: int = 35, tree_leaves: int = TREE_LEAVES) -> DataFrame:
@@ -175,7 +178,7 @@ def repeated_runs(versions: DataFrame, words: int = 35, tree_leaves: int = TREE_
     if not PREFIX <= words < PREFIX + 63:
         raise ValueError(f"windows have {PREFIX} to {PREFIX + 62} words")
     kind = versions.schema["doc_id"].dataType.simpleString()
-    runs = stored(versions.mapInArrow(partial(_find_runs, words=words), f"doc_id {kind}, version long, {RUN}"), "text-runs")
+    runs = stored(versions.mapInArrow(partial(_find_runs, words=words), f"doc_id {kind}, version int, {RUN}"), "text-runs")
     place = F.struct("doc_id", "version", "first", "before", "windows")
     leaves = stored(runs.groupBy("key", "print").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at")), "tree-leaves")
     prefixes = stored(leaves.groupBy("key").agg(F.count(F.lit(1)).alias("leaves")).filter("leaves > 1"), "tree-prefixes")
@@ -231,7 +234,7 @@ def remove_repeats(documents: DataFrame, words: int = 35, tree_leaves: int = TRE
     All occurrences go, and windows are judged on the texts as given. Words are separated by ASCII white
     space and joined by one space. A NULL, empty or blank text has no words. Rows that repeat a doc_id are documents of their own.
     """
-    versions = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    versions = documents.select("doc_id", "text", F.hash("text").alias("version"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     repeated = repeated_runs(versions, words, tree_leaves).groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version")).agg(
         F.collect_set(F.struct("first", "repeated")).alias("runs"))
