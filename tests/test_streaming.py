@@ -112,19 +112,17 @@ def test_paced_requests_feed_the_fetcher_and_land(spark):
     assert all(r["error"] and r["run_id"] == 7 for r in landed)
 
 
-def test_stream_state_survives_restart(spark, odd):
-    from tidewater.streaming.jobs import run_ingest_metrics, run_position_dedup
-
+def test_copies_are_known_after_a_restart(spark, odd):
     root = fresh_dir(spark, "test-state")
     source = f"{root}/source"
     topic = read_table(spark, odd, "topic_messages")
     # Every row again in the second arrival: replayed copies that land after the restart.
     topic.filter(F.col("offset") % 2 == 0).coalesce(1).write.parquet(source)
-    run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics")
-    run_position_dedup(read_topic_stream(spark, source), f"{root}/dedup", f"{root}/dedup-checkpoint")
+    jobs.run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics")
+    jobs.land_once(read_topic_stream(spark, source), f"{root}/dedup")
     topic.coalesce(1).write.mode("append").parquet(source)
-    metrics = {r["partition"]: r for r in rows(run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics"))}
-    landed = rows(run_position_dedup(read_topic_stream(spark, source), f"{root}/dedup", f"{root}/dedup-checkpoint"))
+    metrics = {r["partition"]: r for r in rows(jobs.run_ingest_metrics(read_topic_stream(spark, source), f"{root}/metrics"))}
+    landed = rows(jobs.land_once(read_topic_stream(spark, source), f"{root}/dedup"))
     want = {r["partition"]: r for r in rows(messages.ingest_metrics(spark, odd))}
     assert {p: (m["messages"], m["corrupt"], m["kept"]) for p, m in metrics.items()} == {
         p: (m["messages"], m["corrupt"], m["kept"]) for p, m in want.items()
@@ -133,6 +131,29 @@ def test_stream_state_survives_restart(spark, odd):
     assert len(positions) == len(set(positions)) == sum(m["messages"] for m in want.values())
 
 
+def test_seen_offsets_grow_with_gaps_only(spark):
+    from tidewater.streaming.seen import BatchFiles, SeenOffsets
+
+    root = fresh_dir(spark, "test-seen")
+    seen, files = SeenOffsets(spark, f"{root}/seen", merge_every=3), BatchFiles(spark, f"{root}/rows")
+    batch = lambda *offsets: spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic STRING, partition INT, offset BIGINT")
+    handle = seen.once(files.write)
+    arrivals = [range(0, 70_000), [5, 69_999, 70_000], range(70_001, 70_100), [70_200, 3], range(70_050, 70_200), [], [70_200, 70_201, 0]]
+    for number, offsets in enumerate(arrivals):
+        handle(batch(*offsets) if offsets else batch(1).limit(0), number)
+
+    def crash(rows, number):
+        files.write(rows, number)
+        raise RuntimeError("stopped after the write")
+
+    with pytest.raises(RuntimeError):
+        seen.once(crash)(batch(7, 90_000), 7)
+    handle(batch(7, 90_000), 7)  # the same rows come again under the same number
+    landed = [(r.partition, r.offset) for r in files.read(batch(1).schema).collect()]
+    assert sorted(landed) == [(p, o) for p in (0, 1) for o in [*range(70_202), 90_000]]
+    assert sorted(tuple(r) for r in seen.ranges(8).collect()) == [("t", p, a, b) for p in (0, 1) for a, b in ((0, 70_202), (90_000, 90_001))]
+
+
 def test_failed_table_write_fails_the_batch(spark, small):
     import pytest
 
@@ -240,11 +261,3 @@ def test_later_producer_batches_continue_the_offsets(spark, small):
     assert sorted(t["request_id"] for t in topic) == sorted(want)
     last = max(t["offset"] for t in topic if t["request_id"] % 2)
     assert all(t["offset"] > last for t in topic if t["request_id"] % 2 == 0)
-
-
-def test_state_lies_in_rocksdb(spark, odd):
-    root = fresh_dir(spark, "test-state")
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    jobs.run_position_dedup(jobs.topic_stream(spark, odd), f"{root}/out", f"{root}/checkpoint")
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
-    assert "RocksDBStateStoreProvider" in "".join(r.value for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())

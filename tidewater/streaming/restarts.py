@@ -14,6 +14,7 @@ from tidewater.schemas import DEFAULT_TOPIC
 from tidewater.sources.tables import read_topic_table
 from tidewater.sources.topic import read_topic_stream
 from tidewater.streaming.consumer import run_stream
+from tidewater.streaming.jobs import BATCH_BYTES
 
 
 class SimulatedCrash(RuntimeError):
@@ -47,7 +48,7 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, cut: DataFrame | Non
     _stage(marked.filter("_early").select(*columns), source)
 
     def stream() -> DataFrame:
-        return read_topic_stream(spark, source)
+        return read_topic_stream(spark, source, options={"maxBytesPerTrigger": str(BATCH_BYTES)})
 
     run_stream(stream(), sink.process_batch, checkpoint, trigger_seconds=None)
     _stage(marked.filter(~F.col("_early")).select(*columns), source)
@@ -83,7 +84,7 @@ def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = read_topic_table(spark, tables_dir)
     for arrival in (F.col("topic") != DEFAULT_TOPIC, F.col("topic") == DEFAULT_TOPIC):
         _stage(topic.filter(arrival), source)
-        run_stream(read_topic_stream(spark, source), sink.process_batch, f"{root}/checkpoint", None)
+        run_stream(read_topic_stream(spark, source, options={"maxBytesPerTrigger": str(BATCH_BYTES)}), sink.process_batch, f"{root}/checkpoint", None)
     log = spark.createDataFrame(sink.batches, "batch_id BIGINT, empty BOOLEAN")
     try:
         written = sink.metrics.read().groupBy("batch_id").agg(F.sum("rows_written").alias("rows_written"))
