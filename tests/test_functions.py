@@ -228,5 +228,5 @@ def test_bodies_are_read_as_strict_json(spark):
     got = {r["request_id"]: r for r in response_outcomes(df).collect()}
     assert got[0]["reject_reason"] == got[1]["reject_reason"] == "invalid_json"
     assert got[2]["gender"] == "female"
-    assert (got[3]["post_code"], got[3]["address"].split()[0]) == ("10042.0", "12.5")
+    assert (got[3]["post_code"], got[3]["address"].split()[0]) == ("10042.0", "12.50")
     assert {r["request_id"]: r["profile"] for r in unwrap_envelope(df).collect()}[4] == '"abc"'

@@ -151,24 +151,36 @@ def test_publish_offsets_are_unique_and_continue(spark, small):
     assert len(topic) == 100 and len({(t["partition"], t["offset"]) for t in topic}) == 100
 
 
-def test_paced_ingest_schedule(spark, small):
-    from collections import defaultdict
-
-    runs = {r["run_id"]: r for r in rows(read_table(spark, small, "producer_runs"))}
-    by_run = defaultdict(list)
-    for rid, r in sorted(logged(spark, small).items()):
-        by_run[r["run_id"]].append(r)
-    want = {}
-    for run_id, reqs in by_run.items():
-        if run_id not in runs:
-            continue
-        t = 0.0
-        for r in reqs:
-            want[r["request_id"]] = (round(t, 6), t <= 300)
-            reason, _ = model.classify(r)
-            t += (r["elapsed_ms"] or 0) / 1000.0 + (1.0 if reason is None else 0.0)
-    got = {r["request_id"]: (round(r["seconds_after_start"], 6), r["in_window"]) for r in rows(producer.paced_ingest(spark, small))}
-    assert got == want
+def test_pauses_between_requests(spark, folder):
+    from datetime import timedelta
+
+    starts = {r["run_id"]: r["started_at"] for r in rows(read_table(spark, folder, "producer_runs"))}
+    want, arrived = {}, {}
+    for r in sorted(logged(spark, folder).values(), key=lambda r: (r["fetched_at"], r["request_id"])):
+        since = lambda t: None if t is None else round((r["fetched_at"] - t).total_seconds(), 6)
+        want[r["request_id"]] = (since(starts.get(r["run_id"])), since(arrived.get(r["run_id"])))
+        arrived[r["run_id"]] = r["fetched_at"] + timedelta(milliseconds=r["elapsed_ms"] or 0)
+    rounded = lambda x: None if x is None else round(x, 6)
+    assert {r["request_id"]: (rounded(r["after_start_s"]), rounded(r["pause_s"])) for r in rows(producer.paced_ingest(spark, folder))} == want
+
+
+def test_repeated_keys_and_number_spelling(spark):
+    """Made-up bodies: every column of a row takes a repeated key's last value, and numbers keep their spelling."""
+    from tidewater.operators.responses import flatten_profiles, response_outcomes, unwrap_envelope
+    from tidewater.schemas import RESPONSE_SCHEMA
+
+    profile = {"gender": "x", "name": {"first": "a", "last": "b"}, "location": {"street": {"number": 1, "name": "s"}, "city": "c", "state": "d", "country": "e",
+               "postcode": "P"}, "email": "m", "login": {"username": "u"}, "dob": {"date": "t"}, "registered": {"date": "t"}, "phone": "1", "picture": {"medium": "p"}}
+    body = json.dumps({"results": [profile]})
+    bodies = [body.replace('"P"', code) for code in ("1.50", "1e3", '"x", "postcode": 3.50', '3.5, "postcode": "x"')]
+    bodies.append(body[:-1] + ', "results": [{"second": 1.5}, 2, 3]}')
+    table = spark.createDataFrame([(i, 1, None, 5, 200, b, None) for i, b in enumerate(bodies)], RESPONSE_SCHEMA)
+    flat = {r["request_id"]: r for r in rows(flatten_profiles(response_outcomes(table)))}
+    assert {i: (r["post_code"], r["post_code_is_number"], json.loads(r["value"])["post_code"]) for i, r in flat.items()} == {
+        0: ("1.50", True, 1.5), 1: ("1e3", True, 1000), 2: ("3.50", True, 3.5), 3: ("x", False, "x")}
+    unwrapped = {r["request_id"]: r for r in rows(unwrap_envelope(table))}
+    assert (unwrapped[4]["profile"], unwrapped[4]["n_results"]) == ('{"second":1.5}', 3)
+    assert unwrapped[0]["n_results"] == 1
 
 
 def test_api_fetch_replays_logged_answers(spark, small):

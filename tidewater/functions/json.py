@@ -60,13 +60,22 @@ def variant_text(v: Column, path: str = "") -> Column:
     return F.try_variant_get(v, _json_path(path), "string")
 
 
-def json_text(v: Column, path: str, document: Column, prefix: str) -> Column:
-    """:func:`variant_text`, with fractional numbers as ``document`` spells them (10042.0 stays 10042.0).
+def last_value(document: Column, key: str) -> Column:
+    """The first element of the array under a top-level key, as JSON text. A repeated key has its last value, as in a variant."""
+    return F.get_json_object(F.get(F.from_json(document, f"`{key}` ARRAY<STRING>")[key], 0), "$")
 
-    A variant keeps a number's value only. ``prefix`` is the variant's own JSON path in ``document``.
+
+def json_text(v: Column, path: str, document: Column) -> Column:
+    """:func:`variant_text`, with fractional numbers as ``document`` spells them (1.50 stays 1.50).
+
+    A variant keeps a number's value only, and so does every JSON function. The spelling is the last one of
+    that value under that key in the text that ``v`` was parsed from.
     """
     fractional = F.schema_of_variant(variant_at(v, path)).rlike(_FRACTIONAL)
-    return F.when(fractional, F.get_json_object(document, f"{prefix}.{path}")).otherwise(variant_text(v, path))
+    value, key = F.try_variant_get(v, _json_path(path), "double"), path.rpartition(".")[2]
+    spelled = F.regexp_extract_all(document, F.lit(rf'"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.try_element_at(F.filter(spelled, lambda s: s.try_cast("double") == value), F.lit(-1))
+    return F.when(fractional, F.coalesce(same, variant_text(v, path))).otherwise(variant_text(v, path))
 
 
 def json_kind(v: Column) -> Column:

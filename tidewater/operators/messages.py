@@ -107,8 +107,13 @@ def conform_to_table(resolved: DataFrame, columns: list[str] = TABLE_COLUMNS) ->
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
-    """The parsed messages that are corrupt, copies included. Drop copies after this: few rows are left to shuffle."""
-    return parse_records(messages).filter(F.col("corrupt"))
+    """The corrupt messages, one per position: topic, partition, offset, corrupt and value.
+
+    Copies are dropped before the filter. Catalyst would push it below the step that spreads the scan over
+    the cores, and parse there on one core for a topic that lies in one row group.
+    """
+    flagged = parse_records(messages).select(*POSITION, "corrupt", F.when(F.col("corrupt"), F.col("value")).alias("value"))
+    return dedupe_positions(flagged).filter(F.col("corrupt"))
 
 
 def message_rejects(parsed: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Care of the user table as a whole: its history, one row per person, and removal of a person."""
+"""Care of the user table as a whole: its history, one row per person, removal of a person or of faulty writes."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import normalize_email
+from tidewater.functions.text import is_iso_instant, normalize_email
 from tidewater.operators.identity import hot_values, split_join
 from tidewater.operators.sequence import previous_row, prior_sum
 from tidewater.schemas import TABLE_COLUMNS, USER_FIELDS
@@ -75,3 +77,29 @@ def messages_of(resolved: DataFrame, ids: DataFrame, max_hot: int = 10_000) -> D
 def responses_naming(responses: DataFrame, email: str) -> DataFrame:
     """request_id of every response whose body contains ``email`` anywhere, whatever its case."""
     return responses.filter(F.lower("body").contains(F.lower(F.trim(F.lit(email))))).select("request_id").distinct()
+
+
+def demographics(people: DataFrame) -> DataFrame:
+    """(country, gender, birth_decade, people, stored_rows): persons of each combination, and the user rows they had.
+
+    ``people`` has one row per person with its number of ``members``. The country is the last part of the
+    address; a missing one is NULL, as is the decade of a birth date that is no valid instant.
+    """
+    last = F.when(F.col("address").contains(", "), F.substring_index("address", ", ", -1))
+    decade = F.when(is_iso_instant(F.col("dob")), F.floor(F.substring("dob", 1, 4).try_cast("int") / 10).cast("int") * 10)
+    return people.groupBy(F.when(~last.isin("", "None"), last).alias("country"), "gender", decade.alias("birth_decade")).agg(
+        F.count(F.lit(1)).alias("people"), F.sum("members").alias("stored_rows"))
+
+
+def without_writes(writes: DataFrame, faulty: Column) -> DataFrame:
+    """(id, before, after): each id's fields with all ``writes`` (:func:`table_writes`), and without the ``faulty`` ones.
+
+    ``after`` is NULL if no other write is left.
+    """
+    fields, order = F.struct(*USER_FIELDS), F.struct("offset", "partition")
+    return writes.groupBy("id").agg(F.max_by(fields, order).alias("before"), F.max_by(fields, F.when(~faulty, order)).alias("after"))
+
+
+def written_between(start: datetime, end: datetime) -> Column:
+    """Messages created from ``start`` on and before ``end``; rows of an export are no messages."""
+    return (F.col("offset") > BEFORE_MESSAGES) & F.coalesce((F.col("at") >= F.lit(start)) & (F.col("at") < F.lit(end)), F.lit(False))

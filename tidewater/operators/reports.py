@@ -175,6 +175,27 @@ def approx_distinct_emails_daily(resolved: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def daily_people(resolved: DataFrame, precision: int = 14) -> DataFrame:
+    """(day, sketch, messages): what one day's messages with an e-mail add to a count of distinct people over any period.
+
+    A sketch has at most 2**``precision`` bytes, and sketches of several days can be merged. At 14 the standard error is under 1%.
+    """
+    with_email = resolved.filter(~F.col("corrupt") & F.col("email").isNotNull())
+    return with_email.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+        F.hll_sketch_agg(normalize_email(F.col("email"), empty_as_null=False), precision).alias("sketch"), F.count(F.lit(1)).alias("messages"))
+
+
+def people_over_periods(days: DataFrame, lengths: list[int]) -> DataFrame:
+    """(last_day, length_days, est_people, messages) for periods of each length that end on a day of ``days`` (:func:`daily_people`)."""
+    ends = days.select(F.col("day").alias("last_day"))
+    length = F.explode(F.array(*map(F.lit, lengths))).alias("length_days")
+    # Each day goes to the few periods that hold it; those ending on a day without messages are dropped.
+    held = days.select("*", length).select("*", F.explode(F.sequence(F.lit(0), F.col("length_days") - 1)).alias("later"))
+    periods = held.withColumn("last_day", F.date_add("day", F.col("later"))).join(ends, "last_day", "left_semi")
+    return periods.groupBy("last_day", "length_days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est_people"), F.sum("messages").alias("messages"))
+
+
 # ---------------------------------------------------------------- topic audits
 
 
@@ -397,6 +418,17 @@ def producer_pacing_report(requests: DataFrame, block_us: int = MINUTE_US) -> Da
     )
 
 
+def request_pauses(runs: DataFrame, requests: DataFrame, block_us: int = MINUTE_US) -> DataFrame:
+    """(run_id, request_id, fetched_at, after_start_s, pause_s): when each request was sent, from the start of its run
+    and from the arrival of the run's previous response (NULL for the first one)."""
+    arrived = F.timestamp_micros(F.unix_micros("fetched_at") + 1000 * F.coalesce("elapsed_ms", F.lit(0)))
+    scanned = previous_row(requests.select("request_id", "run_id", "fetched_at", arrived.alias("arrived_at")), ["run_id"], ["fetched_at", "request_id"],
+                           ["arrived_at"], F.floor(F.unix_micros("fetched_at") / block_us))
+    return scanned.join(runs.select("run_id", "started_at"), "run_id", "left").select(
+        "run_id", "request_id", "fetched_at", seconds_between(F.col("started_at"), F.col("fetched_at")).alias("after_start_s"),
+        seconds_between(F.col("prev_arrived_at"), F.col("fetched_at")).alias("pause_s"))
+
+
 def host_error_rates(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per producer host: requests and the share lost to transport or HTTP errors."""
     joined = requests.select("request_id", "run_id", "status", "error").join(

@@ -13,6 +13,7 @@ from tidewater.functions.json import (
     is_json_number,
     json_kind,
     json_text,
+    last_value,
     looks_like_object,
     parse_variant,
     path_present,
@@ -43,7 +44,7 @@ def with_document(responses: DataFrame) -> DataFrame:
 
 def profile_text(path: str) -> Column:
     """The text at a path of the first result; expects the columns added by :func:`with_document`."""
-    return json_text(F.col(PROFILE), path, F.col("body"), "$.results[0]")
+    return json_text(F.col(PROFILE), path, F.col("body"))
 
 
 def missing_paths(profile: Column) -> Column:
@@ -111,7 +112,7 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
     profile = (
         F.when(F.is_variant_null(F.col(PROFILE)), F.lit(None).cast("string"))
         .when(json_kind(F.col(PROFILE)) == "string", F.to_json(F.col(PROFILE)))
-        .otherwise(F.get_json_object(F.col("body"), "$.results[0]"))
+        .otherwise(last_value(F.col("body"), "results"))
         .alias("profile")
     )
     n = F.array_size(F.try_variant_get(F.col(DOC), "$.results", "array<variant>")).alias("n_results")
@@ -189,6 +190,12 @@ def response_outcomes(responses: DataFrame, null_text: str = "None") -> DataFram
     return dedupe_requests(out)
 
 
+def profile_leaves(responses: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """request_id and further leaves of the first result as text, by column name, for each accepted response."""
+    doc = with_document(responses)
+    return _kept_once(doc, reject_reason(doc).isNull(), [profile_text(path).alias(name) for name, path in paths.items()])
+
+
 def flatten_profiles(outcomes: DataFrame) -> DataFrame:
     """Accepted responses as flat records: request_id, the eleven fields, post_code_is_number and value.
 

@@ -17,6 +17,7 @@ from tidewater.operators.metrics import partition_metrics
 from tidewater.plans import inputs
 from tidewater.schemas import TABLE_COLUMNS, TOPIC_COLUMNS, TOPIC_SCHEMA
 from tidewater.streaming.consumer import preview
+from tidewater.workspace import fresh_dir
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +138,13 @@ def approx_distinct_ids_per_partition(spark: SparkSession, tables_dir: str) -> D
     return reports.approx_distinct_ids_per_partition(inputs.resolved(spark, tables_dir))
 
 
+def approx_people_over_periods(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Approximate number of distinct people in the last 7 and 30 days, for each day, from stored daily sketches."""
+    path = f"{fresh_dir(spark, 'daily-people')}/days"
+    reports.daily_people(inputs.resolved(spark, tables_dir)).write.parquet(path)
+    return reports.people_over_periods(spark.read.parquet(path), list(lengths))
+
+
 def approx_distinct_emails_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: an estimate of distinct people (normalised e-mails) seen in the topic."""
     return reports.approx_distinct_emails_daily(inputs.parsed(spark, tables_dir))

@@ -1,10 +1,15 @@
-"""Jobs that keep the user table in order: history, people stored twice, removal on request, a move to another store."""
+"""Jobs that keep the user table in order: history, people stored twice, removal on request, repair, a move to another store."""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import people
+from tidewater.functions.ids import stable_id
+from tidewater.operators import people, pseudonyms
+from tidewater.operators.delivery import written_records
 from tidewater.operators.identity import identity_clusters
+from tidewater.operators.responses import profile_leaves
 from tidewater.plans import inputs
 from tidewater.schemas import DEFAULT_TOPIC, TABLE_COLUMNS, USER_FIELDS
 from tidewater.sinks.keyed_store import KeyedStore
@@ -35,6 +40,62 @@ def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/people")
 
 
+def people_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people the user table holds by country, gender and decade of birth, each counted once."""
+    return people.demographics(merge_duplicate_people(spark, tables_dir))
+
+
+def undo_faulty_messages(
+    spark: SparkSession,
+    tables_dir: str,
+    start: datetime = datetime(2026, 4, 30, tzinfo=timezone.utc),
+    end: datetime = datetime(2026, 5, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Take back what the messages created in a period did to the user table; one row per id that changes.
+
+    Such an id is removed, or restored to its last other write. Writes the corrected table beside the old one.
+    """
+    root = fresh_dir(spark, "undo")
+    people.without_writes(_table_writes(spark, tables_dir), people.written_between(start, end)).write.parquet(f"{root}/work")
+    both = spark.read.parquet(f"{root}/work")
+    both.filter("after is not null").select("id", "after.*").write.parquet(f"{root}/users")
+    changed = both.filter(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.select("id", F.when(F.col("after").isNull(), "removed").otherwise("restored").alias("action"), "after.*")
+
+
+EXTRA_FIELDS = {"title": "name.title", "cell": "cell", "nationality": "nat"}
+
+
+def backfill_user_columns(spark: SparkSession, tables_dir: str, paths: dict[str, str] = EXTRA_FIELDS) -> DataFrame:
+    """Values that the producer drops, for the users already stored: found in the logged responses by where each record landed.
+
+    Returns (id, ``paths``...). Also writes the user table with these columns added; they are NULL where nothing was found,
+    and columns and rows that it had stay as they are.
+    """
+    root = fresh_dir(spark, "backfill")
+    logs = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))
+    claims = written_records(*logs).join(profile_leaves(inputs.responses(spark, tables_dir), paths), "request_id")
+    latest = claims.groupBy("topic", "partition", "offset").agg(F.max_by(F.struct(*paths), F.struct("logged_at", "request_id")).alias("v"))
+    latest.select(stable_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"), "v.*").write.parquet(f"{root}/values")
+    values = spark.read.parquet(f"{root}/values")
+    users = read_table(spark, tables_dir, "created_users")
+    users.join(values.select("id", *(c for c in paths if c not in users.columns)), "id", "left").write.parquet(f"{root}/created_users.parquet")
+    return values
+
+
+def pseudonymous_topic_copy(spark: SparkSession, tables_dir: str, secret: bytes | None = None, topic: str = "user_data_test") -> DataFrame:
+    """Copy the user topic without personal data, such that equal values stay equal; writes it as a topic of its own.
+
+    The same ``secret`` gives the same replacements in every run. Without one, a random secret is used and forgotten.
+    """
+    root = fresh_dir(spark, "pseudonyms")
+    replaced = pseudonyms.pseudonymous(inputs.resolved(spark, tables_dir), secret)
+    value = F.encode(F.to_json(F.struct(*TABLE_COLUMNS), {"ignoreNullFields": "false"}), "UTF-8")
+    replaced.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"), "partition", "offset", "timestamp",
+                    F.lit(0).alias("timestampType"), *TABLE_COLUMNS).write.parquet(f"{root}/topic")
+    return spark.read.parquet(f"{root}/topic").select("partition", "offset", *TABLE_COLUMNS)
+
+
 def erase_person(spark: SparkSession, tables_dir: str, email: str = "qa.profile@mail.example") -> DataFrame:
     """Write user table, topic and landed responses without the person who has ``email``; list all that was removed.
 

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import seconds_between
 from tidewater.operators import delivery, reports
-from tidewater.operators.messages import corrupt_messages, dedupe_positions, message_rejects
+from tidewater.operators.messages import corrupt_messages, message_rejects
 from tidewater.operators.responses import (
     check_required_fields,
     dedupe_requests,
@@ -21,7 +20,6 @@ from tidewater.operators.responses import (
     response_rejects,
     unwrap_envelope,
 )
-from tidewater.operators.sequence import prior_sum
 from tidewater.plans import inputs
 from tidewater.plans.consumer import new_sink
 from tidewater.schemas import DEFAULT_TOPIC, USER_FIELDS
@@ -139,8 +137,7 @@ def reject_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused response and corrupt message with its reason, via the reject table."""
     rejects = RejectTable(spark, fresh_dir(spark, "rejects"))
     rejects.append(response_rejects(inputs.outcomes(spark, tables_dir)), batch_id=0)
-    corrupt = dedupe_positions(corrupt_messages(inputs.messages(spark, tables_dir)))
-    rejects.append(message_rejects(corrupt), batch_id=1)
+    rejects.append(message_rejects(corrupt_messages(inputs.messages(spark, tables_dir))), batch_id=1)
     return rejects.read()
 
 
@@ -195,34 +192,9 @@ def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_responses(logged, ReplayTransport, keep=["request_id", "run_id"])
 
 
-def paced_ingest(spark: SparkSession, tables_dir: str, window_s: int = 300, pause_s: float = 1.0) -> DataFrame:
-    """The request schedule of each run under the pacing rule, replayed over its logged responses.
-
-    A run sends its next request when the previous one returns, plus ``pause_s``
-    after a usable response, and starts no request ``window_s`` after it began.
-    planned_at is the send time that rule gives; in_window tells whether the
-    request would still be sent.
-    """
-    classified = inputs.outcomes(spark, tables_dir).select("request_id", "run_id", "elapsed_ms", "reject_reason")
-    step = (F.coalesce(F.col("elapsed_ms"), F.lit(0)) / 1000.0) + F.when(
-        F.col("reject_reason").isNull(), F.lit(pause_s)
-    ).otherwise(F.lit(0.0))
-    steps = classified.withColumn("_step_s", step.cast("double"))
-    scheduled = prior_sum(
-        steps, ["run_id"], ["request_id"], "_step_s", F.floor(F.col("request_id") / (1 << 20)), "offset_s"
-    )
-    runs = inputs.runs(spark, tables_dir).select("run_id", "started_at")
-    planned = scheduled.join(runs, "run_id").withColumn(
-        "planned_at", F.timestamp_micros(F.unix_micros("started_at") + (F.col("offset_s") * 1e6).cast("long"))
-    )
-    return planned.select(
-        "run_id",
-        "request_id",
-        "planned_at",
-        F.col("offset_s").alias("seconds_after_start"),
-        (seconds_between(F.col("started_at"), F.col("planned_at")) <= window_s).alias("in_window"),
-        (F.col("reject_reason").isNull()).alias("usable"),
-    )
+def paced_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each request was paced: seconds since its run began, and since the previous response of the run had arrived."""
+    return reports.request_pauses(inputs.runs(spark, tables_dir), inputs.requests(spark, tables_dir))
 
 
 def publish_fetched(responses: DataFrame, root: str, **target) -> DataFrame:
@@ -255,6 +227,43 @@ def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delivery_audit(inputs.outcomes(spark, tables_dir), *logs)
 
 
+def resend_lost_records(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = "user_profiles",
+    earlier_sends: DataFrame | None = None,
+    broker: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish again every accepted record that never reached the user table; which ones, and why they were lost.
+
+    The new sends are logged in the form of ``send_log``. Passed as ``earlier_sends`` to a later run, they keep it from
+    sending a record again that is still on its way.
+    """
+    root = fresh_dir(spark, "resend")
+    sends, writes = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))
+    if earlier_sends is not None:
+        sends = sends.unionByName(earlier_sends)
+    response_outcomes(inputs.responses(spark, tables_dir)).write.parquet(f"{root}/outcomes")
+    accepted = flatten_profiles(spark.read.parquet(f"{root}/outcomes"))
+    accepted.join(delivery.lost_requests(accepted, sends, writes), "request_id").write.parquet(f"{root}/lost")
+    lost = spark.read.parquet(f"{root}/lost")
+    error = F.lit(None).cast("string")
+    try:
+        if broker:
+            sent = publish(lost, topic, fmt=broker, options=options)
+        else:
+            # The folder stands for the same topic, so its offsets follow all that the logs know.
+            ends = sends.agg(F.max("offset")).first()[0], writes.agg(F.max("until_offset")).first()[0]
+            sent = publish(lost, topic, f"{root}/topic", f"{root}/deliveries", partitions=4, first_offset=max(e or 0 for e in ends) + 1)
+    except SendError as failure:
+        log.error("no record was acknowledged: %s", failure)
+        sent, error = lost.withColumns({"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("long")}), F.lit(str(failure))
+    sent.select("request_id", F.current_timestamp().alias("logged_at"), F.lit(topic).alias("topic"), "partition", "offset",
+                error.alias("error")).write.parquet(f"{root}/send_log")
+    return lost.select("request_id", "reason", *USER_FIELDS)
+
+
 def end_to_end_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted request, the time from its fetch to the first write of its record."""
     logs = (read_table(spark, tables_dir, name) for name in ("send_log", "write_log"))
