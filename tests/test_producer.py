@@ -220,3 +220,42 @@ def test_broker_gets_its_format_and_options(spark, small, monkeypatch):
     assert seen["topic"] == "people" and seen["kafka.bootstrap.servers"] == "broker.example:9092" and seen["kafka.acks"] == "all"
     assert int(seen["kafka.delivery.timeout.ms"]) <= 10_000 and seen["kafka.retries"] == "3"
     assert {r["request_id"] for r in got if r["outcome"] == "send_failed"} == set(expected_records(spark, small))
+
+
+def test_each_record_has_its_own_delivery(spark, small, monkeypatch):
+    """A folder stands in for the broker. It loses every seventh record, has every fifth twice, and then reports a failure."""
+    from pyspark.sql import DataFrameWriter
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks import topic
+    from tidewater.workspace import fresh_dir
+
+    root = fresh_dir(spark, "test-broker")
+    other_run = [("run", bytearray(b"an earlier run")), ("request_id", bytearray(b"1"))]
+    headers = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+    save = DataFrameWriter.save
+
+    def send(writer, *args, **kwargs):
+        if writer._df.columns != ["key", "value", "headers"]:
+            return save(writer, *args, **kwargs)
+        request = F.decode(F.map_from_entries("headers")["request_id"], "UTF-8").cast("long")
+        kept = writer._df.withColumn("request", request).filter("request % 7 != 0")
+        kept.union(kept.filter("request % 5 = 0")).withColumns({"partition": F.lit(3), "offset": F.monotonically_increasing_id()}).write.parquet(f"{root}/topic")
+        raise RuntimeError("some records were not acknowledged")
+
+    def read(session, name, fmt, options, since):
+        assert (name, fmt, options) == ("people", "stand-in", {"server": "x"})
+        earlier = session.createDataFrame([(3, -1, other_run)], f"partition INT, offset BIGINT, {headers}")
+        return session.read.parquet(f"{root}/topic").select("partition", "offset", "headers").unionByName(earlier)
+
+    monkeypatch.setattr(DataFrameWriter, "format", lambda w, f, make=DataFrameWriter.format: w if f == "stand-in" else make(w, f))
+    monkeypatch.setattr(DataFrameWriter, "save", send)
+    monkeypatch.setattr(topic, "read_since", read)
+    got = {r["request_id"]: r for r in rows(producer.fetch_and_publish(spark, small, topic="people", broker="stand-in", options={"server": "x"}))}
+    assert got.keys() == logged(spark, small).keys()
+    first = {r["request"]: r["least"] for r in rows(spark.read.parquet(f"{root}/topic").groupBy("request").agg(F.min("offset").alias("least")))}
+    for request, record in expected_records(spark, small).items():
+        r = got[request]
+        want = ("send_failed", None, None, None) if request % 7 == 0 else ("published", "people", 3, first[request])
+        assert (r["outcome"], r["topic"], r["partition"], r["offset"]) == want
+        assert json.loads(r["value"]) == record["value"]

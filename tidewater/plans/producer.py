@@ -69,7 +69,7 @@ def run_producer(
     rejects.append(response_rejects(outcomes), batch_id=0)
     records = flatten_profiles(outcomes).select(*RECORD_COLUMNS)
     if broker:
-        deliveries = publish(records, topic, fmt=broker, options=options)
+        deliveries = publish(records, topic, delivery_log=f"{root}/deliveries", fmt=broker, options=options)
         log.info("published to topic %s through %s", topic, broker)
     else:
         deliveries = publish(records, topic, f"{root}/topic", f"{root}/deliveries", partitions)
@@ -200,17 +200,20 @@ def paced_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_fetched(responses: DataFrame, root: str, **target) -> DataFrame:
     """Publish the usable ones of ``responses`` and account for every request: outcome, place on the topic and value.
 
-    ``target`` is passed to :func:`run_producer`. When the broker refuses or does not acknowledge the
-    records after its retries, all records of this run are send_failed, though some may have arrived.
+    ``target`` is passed to :func:`run_producer`. A record that the broker refused or did not acknowledge is send_failed.
     """
     spark = responses.sparkSession
+    nowhere = {"topic": F.lit(None).cast("string"), "partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("long")}
     try:
         sent = run_producer(responses, root, **target).deliveries.withColumn("outcome", F.lit("published"))
     except SendError as failure:
         log.error("no record was acknowledged: %s", failure)
-        sent = flatten_profiles(spark.read.parquet(f"{root}/outcomes")).select("request_id", "value").withColumns(
-            {"outcome": F.lit("send_failed"), "topic": F.lit(None).cast("string"), "partition": F.lit(None).cast("int"),
-             "offset": F.lit(None).cast("long")})
+        sent = None
+    if sent is None or target.get("broker"):
+        usable = flatten_profiles(spark.read.parquet(f"{root}/outcomes")).select("request_id", "value")
+        failed = (usable if sent is None else usable.join(sent.select("request_id"), "request_id", "left_anti")).withColumns(
+            {"outcome": F.lit("send_failed"), **nowhere})
+        sent = failed if sent is None else sent.unionByName(failed)
     refused = RejectTable(spark, f"{root}/rejects").read().select(F.col("position").alias("request_id"), F.col("reject_reason").alias("outcome"))
     columns = ["request_id", "outcome", "topic", "partition", "offset", "value"]
     return sent.unionByName(refused, allowMissingColumns=True).select(columns)
@@ -248,19 +251,21 @@ def resend_lost_records(
     accepted = flatten_profiles(spark.read.parquet(f"{root}/outcomes"))
     accepted.join(delivery.lost_requests(accepted, sends, writes), "request_id").write.parquet(f"{root}/lost")
     lost = spark.read.parquet(f"{root}/lost")
-    error = F.lit(None).cast("string")
+    error = "not acknowledged"
     try:
         if broker:
-            sent = publish(lost, topic, fmt=broker, options=options)
+            sent = publish(lost, topic, delivery_log=f"{root}/deliveries", fmt=broker, options=options)
         else:
             # The folder stands for the same topic, so its offsets follow all that the logs know.
             ends = sends.agg(F.max("offset")).first()[0], writes.agg(F.max("until_offset")).first()[0]
             sent = publish(lost, topic, f"{root}/topic", f"{root}/deliveries", partitions=4, first_offset=max(e or 0 for e in ends) + 1)
     except SendError as failure:
         log.error("no record was acknowledged: %s", failure)
-        sent, error = lost.withColumns({"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("long")}), F.lit(str(failure))
-    sent.select("request_id", F.current_timestamp().alias("logged_at"), F.lit(topic).alias("topic"), "partition", "offset",
-                error.alias("error")).write.parquet(f"{root}/send_log")
+        sent, error = lost.limit(0).selectExpr("request_id", "cast(null as int) as partition", "cast(null as bigint) as offset"), str(failure)
+    places = sent.select("request_id", "partition", "offset", F.lit(True).alias("sent"))
+    lost.select("request_id").join(places, "request_id", "left").select(
+        "request_id", F.current_timestamp().alias("logged_at"), F.lit(topic).alias("topic"), "partition", "offset",
+        F.when(F.col("sent").isNull(), F.lit(error)).alias("error")).write.parquet(f"{root}/send_log")
     return lost.select("request_id", "reason", *USER_FIELDS)
 
 
