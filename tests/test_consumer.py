@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 import model
 from conftest import rows
-from tidewater.operators.messages import parse_records
-from tidewater.plans import consumer, messages
+from tidewater.operators.messages import parse_records, user_rows
+from tidewater.plans import consumer, inputs, messages
 from tidewater.sources.tables import read_table
 
 
@@ -232,3 +232,19 @@ def test_a_table_of_this_name_elsewhere_is_refused(spark):
         UserTable(spark, table.location + "-other", table.name, table.namespace, table.namespace_location).ensure()
     assert same_place("file:/tables/users", "file:///tables/users/") and same_place("file:/tables/users", "users")
     assert not same_place("hdfs://store/tables/users", "/other/tables/users")
+
+
+def test_bucketed_table_is_read_without_a_shuffle(spark, odd):
+    sink = consumer.new_sink(spark, "test-buckets", buckets=4)
+    table = sink.table.ensure()
+    table.seed(inputs.existing_users(spark, odd))
+    topic = inputs.messages(spark, odd)
+    for part in (topic.filter("offset % 2 = 0"), topic, topic.filter("offset % 3 = 0")):
+        sink.process_batch(part, 0)
+    want = {tuple(r) for r in consumer.merge_users_into_table(spark, odd).collect()}
+    for held in (table, table.compact(f"{table.location}-compacted")):
+        current = held.current()
+        assert {tuple(r) for r in current.collect()} == want
+        assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in spark.table(held.qualified_name).collect()} == want
+    table.compact(f"{table.location}-again").write(user_rows(topic.limit(5)))

@@ -21,11 +21,11 @@ from tidewater.sources.topic import read_topic_stream
 from tidewater.workspace import fresh_dir, shared_root
 
 
-def new_sink(spark: SparkSession, job: str, staged: bool = True, **options) -> ConsumerSink:
+def new_sink(spark: SparkSession, job: str, staged: bool = True, buckets: int | None = None, **options) -> ConsumerSink:
     """A consumer sink writing to a fresh user table, reject table and metrics log.
 
     ``staged`` writes each parsed batch to the job folder (for whole-table batches);
-    streams of bounded micro-batches persist them instead.
+    streams of bounded micro-batches persist them instead. ``buckets`` are those of the user table.
     """
     root = fresh_dir(spark, job)
     suffix = root.rsplit("-", 1)[-1]
@@ -35,6 +35,7 @@ def new_sink(spark: SparkSession, job: str, staged: bool = True, **options) -> C
         name=f"created_users_{suffix}",
         namespace="spark_streams",
         namespace_location=f"{shared_root(spark)}/tidewater/spark_streams.db",
+        buckets=buckets,
     )
     return ConsumerSink(
         table,
@@ -104,8 +105,11 @@ def consumed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the conformed rows to the keyed table by id and read back the current rows."""
-    sink = new_sink(spark, "upsert")
+    """Write the conformed rows to the keyed table by id and read back the current rows.
+
+    The table is kept in buckets of ids, as many as the session has shuffle partitions, so reading it needs no shuffle.
+    """
+    sink = new_sink(spark, "upsert", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
     sink.table.ensure()
     sink.table.write(user_rows(inputs.messages(spark, tables_dir)), reduce=False)
     return sink.table.current()

@@ -6,6 +6,10 @@ it takes the latest row per id. Writing the same rows again, in any batch
 split or order, leaves the current rows unchanged, which is what makes a
 replayed micro-batch harmless. :meth:`UserTable.compact` rewrites the current
 rows to a new location when the log grows.
+
+With ``buckets``, the log is kept by hash of the id: every write puts the rows of an
+id into the files of its bucket, so reading the current rows moves no data between tasks.
+Such a table is written and read through the catalog.
 """
 
 from __future__ import annotations
@@ -43,6 +47,7 @@ class UserTable:
     namespace: str = "spark_streams"
     namespace_location: str | None = None
     fmt: str = "parquet"
+    buckets: int | None = None
 
     @property
     def qualified_name(self) -> str:
@@ -64,11 +69,8 @@ class UserTable:
         """
         where = f" LOCATION '{self.namespace_location}'" if self.namespace_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`{where}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in CHANGE_SCHEMA.fields)
         ns, name = self.namespace, self.name
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{ns}`.`{name}_changes` ({cols}) USING {self.fmt} LOCATION '{self.location}'"
-        )
+        self._create_log(f"`{ns}`.`{name}_changes`", self.location)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{ns}`.`{name}_changes`")
         held = described.filter("col_name = 'Location'").first()["data_type"]
         if not same_place(held, self.location):
@@ -83,6 +85,11 @@ class UserTable:
         )
         return self
 
+    def _create_log(self, name: str, location: str) -> None:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in CHANGE_SCHEMA.fields)
+        clustered = f" CLUSTERED BY (id) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {self.fmt}{clustered} LOCATION '{location}'")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.changes_name)
 
@@ -95,7 +102,12 @@ class UserTable:
         rows = conformed.select("partition", "offset", *TABLE_COLUMNS)
         if reduce:
             rows = latest_per_key(rows, keep_order=True)
-        rows.select(*CHANGE_SCHEMA.fieldNames()).write.mode("append").format(self.fmt).save(self.location)
+        rows = rows.select(*CHANGE_SCHEMA.fieldNames())
+        if self.buckets:
+            # One file per bucket and write.
+            rows.repartition(self.buckets, "id").write.insertInto(self.changes_name)
+            return
+        rows.write.mode("append").format(self.fmt).save(self.location)
         if self.exists():
             self.spark.catalog.refreshTable(self.changes_name)
 
@@ -108,6 +120,8 @@ class UserTable:
 
     def changes(self) -> DataFrame:
         """Every row ever written, with the position that wrote it (none for a new table)."""
+        if self.buckets:
+            return self.spark.table(self.changes_name)
         try:
             return self.spark.read.schema(CHANGE_SCHEMA).format(self.fmt).load(self.location)
         except Exception as exc:
@@ -124,9 +138,16 @@ class UserTable:
 
         A table known to the catalog moves there too, so that SQL users see later writes.
         """
-        latest = latest_per_key(self.changes(), keep_order=True)
-        latest.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").format(self.fmt).save(new_location)
+        latest = latest_per_key(self.changes(), keep_order=True).select(*CHANGE_SCHEMA.fieldNames())
+        if self.buckets:
+            # Only the catalog writes buckets; dropping the second name of a table with a location keeps its files.
+            second = f"`{self.namespace}`.`{self.name}_compacted`"
+            self._create_log(second, new_location)
+            latest.write.insertInto(second.replace("`", ""))
+            self.spark.sql(f"DROP TABLE {second}")
+        else:
+            latest.write.mode("errorifexists").format(self.fmt).save(new_location)
         if self.exists():
             self.spark.sql(f"ALTER TABLE `{self.namespace}`.`{self.name}_changes` SET LOCATION '{new_location}'")
             self.spark.catalog.refreshTable(self.changes_name)
-        return UserTable(self.spark, new_location, self.name, self.namespace, self.namespace_location, self.fmt)
+        return UserTable(self.spark, new_location, self.name, self.namespace, self.namespace_location, self.fmt, self.buckets)
