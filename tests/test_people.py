@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +10,10 @@ import model
 from conftest import rows
 from tidewater.operators import people as operators
 from tidewater.plans import consumer, people
+from tidewater.schemas import TABLE_COLUMNS
+from tidewater.sinks.keyed_store import KeyedStore
 from tidewater.sources.tables import read_table
+from tidewater.workspace import fresh_dir
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -76,6 +80,23 @@ def test_keyed_store_keeps_the_latest_time(spark, folder):
     assert {r["id"]: (fields(r), r["written_at"]) for r in rows(people.migrate_users_to_keyed_store(spark, folder))} == want
 
 
+def test_store_is_made_through_its_catalog(spark):
+    """Spark's own catalog stands in for a store's; it keeps every write, and takes the key as a partition."""
+    place = fresh_dir(spark, "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS keyed_by_catalog LOCATION '{place}'")
+    store = KeyedStore(spark, "keyed_by_catalog", place.rsplit("-", 1)[-1], catalog="spark_catalog",
+                       keyspace_properties={"replication_factor": "3"}, table_properties={"comment on": "a user's row"})
+    store.ensure().ensure()
+    assert [c.name for c in spark.catalog.listColumns(store.name) if c.isPartition] == ["id"]
+    assert spark.sql(f"SHOW TBLPROPERTIES {store.name} ('comment on')").first()["value"] == "a user's row"
+    row = lambda i, name, day: (i, name, *[None] * 10, datetime(2026, 1, day), 0, day)
+    schema = ", ".join(f"{c} string" for c in TABLE_COLUMNS) + ", at timestamp, partition int, offset long"
+    for own in ([row("a", "new", 3), row("b", "only", 1)], [row("a", "old", 2)]):
+        store.write(spark.createDataFrame(own, schema))
+        store.ensure()
+    assert {(r["id"], r["first_name"], r["written_at"].day) for r in rows(store.read())} == {("a", "new", 3), ("b", "only", 1)}
+
+
 def test_rekeyed_topic_gives_the_same_table(spark, folder):
     got = rows(people.topic_rekey(spark, folder))
     assert len({(r["partition"], r["offset"]) for r in got}) == len(got)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import model
 from conftest import rows
@@ -122,6 +123,25 @@ def test_landing_is_idempotent(spark, small):
     assert first == again == len(logged(spark, small))
 
 
+def test_finding_a_request_skips_most_landed_rows(spark):
+    from tidewater.schemas import RESPONSE_SCHEMA
+    from tidewater.sinks.landing import land_responses, landed_requests
+    from tidewater.workspace import fresh_dir
+
+    where = fresh_dir(spark, "test-find")
+    for part in range(8):  # eight files whose ids cover the same range
+        ids = spark.range(part, 40_000, 8).select(F.col("id").alias("request_id"))
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in RESPONSE_SCHEMA if f.name != "request_id"]
+        land_responses(ids.select("request_id", *empty).coalesce(1), where)
+    found = landed_requests(spark, where, [20_003])
+    assert [r["request_id"] for r in rows(found)] == [20_003]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() < 20_000
+    many = [*range(0, 40_000, 1_111), 5, 5, 99_999]
+    assert sorted(r["request_id"] for r in rows(landed_requests(spark, where, many))) == sorted(set(many) - {99_999})
+    assert landed_requests(spark, where, []).count() == 0
+
+
 def test_produce_user_records_at_larger_scale(spark, medium):
     want = expected_records(spark, medium)
     got = {r["request_id"]: tuple(r[f] for f in model.FIELDS) for r in rows(producer.produce_user_records(spark, medium))}

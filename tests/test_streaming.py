@@ -89,6 +89,25 @@ def test_stream_producer_equals_batch(spark, odd):
     assert got == want
 
 
+def test_stream_producer_knows_requests_after_a_restart(spark, small):
+    """Copies of requests that arrive after a restart publish nothing, whatever their batch."""
+    from tidewater.schemas import RESPONSE_SCHEMA
+    from tidewater.sources.tables import read_responses
+
+    root = fresh_dir(spark, "test-produce-restart")
+    logged = read_responses(spark, small).select(*RESPONSE_SCHEMA.fieldNames())
+    odd_ids = logged.limit(3).withColumn("request_id", F.lit(None).cast("long")).unionAll(
+        logged.limit(3).withColumn("request_id", -F.col("request_id") - 1))
+    for part in (logged.filter("request_id % 3 != 0").unionAll(odd_ids), logged.unionAll(odd_ids)):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(f"{root}/in")
+        got = rows(jobs.run_producer_stream(stream, f"{root}/out"))
+    want = {r["request_id"]: r["value"] for r in rows(producer.produce_user_records(spark, small))}
+    assert {r["request_id"]: r["value"] for r in got if r["request_id"] is not None and r["request_id"] >= 0} == want
+    published = [r["request_id"] for r in rows(spark.read.parquet(f"{root}/out/topic"))]
+    assert len(published) == len(set(published)) == len(got)
+
+
 def test_empty_batch_writes_nothing(spark, small):
     sink = consumer.new_sink(spark, "test-empty")
     sink.table.ensure()
