@@ -92,3 +92,28 @@ def test_texts_that_share_an_id_are_documents_of_their_own(spark):
     kept = sorted(tuple(r) for r in simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())
     assert [(i, t) for i, t in kept if i < 8] == [(2, b), (5, a), (5, c)]
     assert sorted(t.split()[0] for i, t in kept if i == 8) == ["d", "e"]
+
+
+@pytest.mark.parametrize("count", [1, 5_000, 10**6, 10**9])
+@pytest.mark.parametrize("distance", [0, 1, 4, 9])
+def test_close_fingerprints_share_a_shard(count, distance):
+    masks, draw = simhash.shard_masks(count, distance), random.Random(count + distance)
+    for _ in range(300):
+        flipped = sum(1 << bit for bit in draw.sample(range(64), distance))
+        assert any(not mask & flipped for mask in masks)
+
+
+def test_trees_search_ordinary_tables(spark):
+    """Shards are wide enough for trees at any size, and their links are those of a comparison of all pairs."""
+    draw = np.random.default_rng(5)
+    prints = np.unique(draw.integers(0, 2**63, 3000, np.uint64))
+    near = prints[:500] ^ np.uint64(0b1011)
+    points = np.unique(np.concatenate((prints, near)))
+    rows = [(int(p), int(p)) for p in points.view(np.int64)]
+    df = spark.createDataFrame(rows, "fingerprint long, node long")
+    links = {frozenset(r) for r in simhash.near_links(df, 4).collect()}
+    left, right = np.nonzero(np.triu(np.bitwise_count(points[:, None] ^ points[None, :]) <= 4, 1))
+    assert links == {frozenset((int(points[a]), int(points[b]))) for a, b in zip(left, right)}
+    mask = np.uint64(simhash.shard_masks(len(points), 4)[0])
+    sizes = np.unique(points & mask, return_counts=True)[1]
+    assert np.median(sizes) > simhash.LEAF

@@ -1,8 +1,10 @@
 """SimHash near-duplicates: 64-bit fingerprints of word shingles, linked when few bits differ.
 
-Finding the links. Fingerprints are cut into ``max_distance + 2`` blocks of bits;
-two that differ in at most ``max_distance`` bits agree on two blocks or more. Each
-pair of blocks with its value is a shard, so every close pair meets in some shard.
+Finding the links. Fingerprints are cut into ``max_distance + 1`` blocks of bits;
+two that differ in at most ``max_distance`` bits agree on one block or more. A block
+with its value is a shard, so every close pair meets in some shard. Only as many bits
+of a block count as give shards of about ``SHARD`` fingerprints. Where one block has too
+few bits for that, there is one block more, and each pair of blocks makes a shard.
 A shard is searched with a BK-tree: the children of a node are keyed by their whole
 Hamming distance to it, and a search follows only the children whose key lies within
 the radius of the query's own distance. A shard with many members is split into
@@ -26,6 +28,7 @@ from tidewater.operators.components import connected_components
 SEED = 42
 LANES = np.uint64(0x0101010101010101)
 LEAF = 32
+SHARD = 256
 PART = 1024
 
 
@@ -177,15 +180,23 @@ def _forest(rows: list[np.ndarray], bounds: np.ndarray, radius: int):
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[label[linked]])], ["src", "dst"])
 
 
+def shard_masks(count: int, max_distance: int) -> list[int]:
+    """Sets of bits, as masks: any two fingerprints within ``max_distance`` bits agree on all bits of one set."""
+    wanted = max(1, -(-count // SHARD)).bit_length()
+    shared = 1 if wanted <= 64 // (max_distance + 1) else 2
+    blocks = max_distance + shared
+    cuts = [64 * i // blocks for i in range(blocks + 1)]
+    used = -(-wanted // shared)
+    return [sum(1 << bit for b in chosen for bit in range(cuts[b], min(cuts[b + 1], cuts[b] + used)))
+            for chosen in combinations(range(blocks), shared)]
+
+
 def near_links(points: DataFrame, max_distance: int = 4) -> DataFrame:
     """(src, dst) links that connect all ``points`` (fingerprint, node) within ``max_distance`` bits.
 
     ``fingerprint`` is unique. The links join the same groups as all close pairs would.
     """
-    blocks = max_distance + 2
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [sum(1 << bit for b in pair for bit in range(cuts[b], cuts[b + 1])) for pair in combinations(range(blocks), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    signed = [m - (1 << 64) if m >> 63 else m for m in shard_masks(points.count(), max_distance)]
     shards = F.array(*(
         F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("value"))
         for i, m in enumerate(signed)
