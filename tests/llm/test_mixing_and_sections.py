@@ -28,6 +28,18 @@ def test_raking_meets_every_margin(spark):
             assert abs(sum(r.weight for r in rated if r[dimension] == value) / total - share) < 0.01
 
 
+def test_missed_targets_are_reported(spark):
+    """A group with too few tokens gives all it has; wanted and reached shares say so."""
+    cells = spark.createDataFrame([("big", "x", 9_900), ("rare", "x", 100)], "source string, lang string, tokens long")
+    shares = {"source": spark.createDataFrame([("big", 0.5), ("rare", 0.5)], "source string, share double"),
+              "lang": spark.createDataFrame([("x", 1.0)], "lang string, share double")}
+    got = {r.source: r for r in mixing.rake(cells, shares, 0.5).collect()}
+    weight = {s: r.rate * r.tokens for s, r in got.items()}
+    assert got["rare"].rate == 1.0 and {r.source_target for r in got.values()} == {0.5}
+    for s, r in got.items():
+        assert abs(r.source_share - weight[s] / sum(weight.values())) < 1e-9 and r.lang_share == r.lang_target == 1.0
+
+
 def test_sample_flattens_a_hot_source_and_keeps_columns(spark):
     rows = [(i, f"text {i} " + "w " * 50, "hot" if i % 4 else f"s{i % 12}", "en", i) for i in range(4000)]
     rows += [(None, None, None, None, None), (5000, "", "s1", None, 1)]

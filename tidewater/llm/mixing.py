@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import free_name, stored
 
 DIMENSIONS = ("source", "lang", "topic")
+SHARES = tuple(f"{d}_{kind}" for d in DIMENSIONS for kind in ("target", "share"))
 
 
 def word_count(text: Column) -> Column:
@@ -40,7 +41,8 @@ def tempered_shares(cells: DataFrame, dimension: str, exponent: float) -> DataFr
 def rake(cells: DataFrame, shares: dict[str, DataFrame], sample_share: float, rounds: int = 10) -> DataFrame:
     """``cells`` (dimensions and tokens) with ``rate``: the probability with which to keep their documents.
 
-    ``shares`` holds a (value, share) table per dimension. Values without a share get none.
+    ``shares`` holds a (value, share) table per dimension. Values without a share get none. A group that has too few
+    tokens misses its share: ``<dimension>_target`` is the share that was wanted, ``<dimension>_share`` the one reached.
     """
     budget = F.lit(sample_share * (cells.agg(F.sum("tokens")).first()[0] or 0))
     for dimension, wanted in shares.items():
@@ -53,12 +55,17 @@ def rake(cells: DataFrame, shares: dict[str, DataFrame], sample_share: float, ro
             weighted = weighted.join(factor, dimension).withColumn(
                 "weight", F.least(F.col("tokens").cast("double"), F.col("weight") * F.coalesce("_factor", F.lit(0.0)))).drop("_factor")
         weighted = weighted.checkpoint()
-    return weighted.select(*shares, "tokens", F.coalesce(F.try_divide("weight", "tokens"), F.lit(1.0)).alias("rate"))
+    total = weighted.agg(F.sum("weight")).first()[0]
+    for dimension in shares:
+        reached = weighted.groupBy(dimension).agg(F.try_divide(F.sum("weight"), F.lit(total)).alias(f"{dimension}_share"))
+        weighted = weighted.join(reached, dimension).withColumnRenamed(f"_{dimension}", f"{dimension}_target")
+    return weighted.select(*shares, "tokens", F.coalesce(F.try_divide("weight", "tokens"), F.lit(1.0)).alias("rate"),
+                           *(f"{d}_{kind}" for d in shares for kind in ("target", "share")))
 
 
 def _with_rates(documents: DataFrame, sample_share: float, exponent: float, seed: int) -> tuple[DataFrame, dict[str, str]]:
     """``documents`` with the cell, tokens, rate and verdict of each row, under names that are still free."""
-    names = {c: free_name(documents, f"_{c}") for c in (*DIMENSIONS, "tokens", "rate", "sampled")}
+    names = {c: free_name(documents, f"_{c}") for c in (*DIMENSIONS, "tokens", "rate", "sampled", *SHARES)}
     text = F.coalesce("text", F.lit(""))
     cell = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")), "topic": topic_of(text)}
     placed = documents.withColumns({names[d]: e for d, e in cell.items()} | {names["tokens"]: word_count(text)})
@@ -66,7 +73,7 @@ def _with_rates(documents: DataFrame, sample_share: float, exponent: float, seed
         placed.groupBy(*(F.col(names[d]).alias(d) for d in DIMENSIONS)).agg(F.sum(names["tokens"]).alias("tokens")), "cells")
     shares = {d: tempered_shares(cells, d, exponent) for d in DIMENSIONS}
     rates = stored(rake(cells, shares, sample_share), "rates")
-    rates = rates.select(*(F.col(c).alias(names[c]) for c in (*DIMENSIONS, "rate")))
+    rates = rates.select(*(F.col(c).alias(names[c]) for c in (*DIMENSIONS, "rate", *SHARES)))
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     joined = placed.join(rates, [names[d] for d in DIMENSIONS], "left")
     return joined.withColumn(names["sampled"], chance < F.col(names["rate"])), names
@@ -75,12 +82,14 @@ def _with_rates(documents: DataFrame, sample_share: float, exponent: float, seed
 def mixture(documents: DataFrame, sample_share: float = 0.7, exponent: float = 0.7, seed: int = 1) -> DataFrame:
     """One row per document: doc_id, its source, lang and topic, n_tokens (words), rate and whether it is sampled.
 
+    For each of its groups there follow the share of tokens wanted and the share that the sample is expected to reach.
+
     The targets are tempered shares: each source, language and topic counts with its token share to the
     power ``exponent``. The sample holds about ``sample_share`` of all tokens, less where groups run out.
     A NULL source or language is a group of its own; a document without tokens is kept.
     """
     rows, names = _with_rates(documents, sample_share, exponent, seed)
-    shown = {"source": "source", "lang": "lang", "topic": "topic", "tokens": "n_tokens", "rate": "rate", "sampled": "sampled"}
+    shown = {"source": "source", "lang": "lang", "topic": "topic", "tokens": "n_tokens", "rate": "rate", "sampled": "sampled"} | {c: c for c in SHARES}
     return rows.select("doc_id", *(F.col(names[c]).alias(alias) for c, alias in shown.items()))
 
 
