@@ -9,8 +9,8 @@ score are dropped, the survivors are bounded with more segments, and exact produ
 computed for what is left.
 
 Queries are written once to the shared folder. Tasks hold blocks of candidates and read the
-queries block by block, so no candidate is sent to more than one task. A last ranking joins
-the k best of each block.
+queries block by block. Candidates are not shuffled, but for a small table that is spread over
+all cores. A last ranking joins the k best of each block.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import open_folder
+from tidewater.sources.tables import spread
 from tidewater.workspace import fresh_dir
 
 SEGMENTS = (8, 32)
@@ -133,8 +134,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
                         found = block_top_k(ids, vectors, some.column("least").to_numpy()[rows], *own[n], k)
                         yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found], ["query_id", "vec_id", "score"])
 
-    # Candidates move once, to spread a table of few row groups over all tasks.
-    best = given.repartition(spark.sparkContext.defaultParallelism).mapInArrow(search, "query_id long, vec_id long, score long")
+    best = spread(given).mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
