@@ -21,6 +21,7 @@ def test_keys_are_found_at_their_place(keys, others):
     assert coded.find(ordered).tolist() == list(range(len(keys)))
     place = {k: i for i, k in enumerate(sorted(keys))}
     assert coded.find(np.array(others, np.uint64)).tolist() == [place.get(k, -1) for k in others]
+    assert coded.at(np.arange(len(keys))).tolist() == ordered.tolist()
 
 
 def tokens(text):

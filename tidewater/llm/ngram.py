@@ -1,41 +1,42 @@
 """Scoring texts with a bigram model kept as an Elias-Fano trie in memory-mapped files.
 
-The trie has a level of words and a level of word pairs. A pair's key is its context's
-place on the first level and the next word's place, so the followers of a context lie
-together and a look-up is a search among them. The word level holds exact counts, the
-pair level smoothed probabilities as one byte each, an index into 256 values.
+The trie has a level of words and a level of their followers. The followers of a word lie
+together, in order, and a row of pointers says where each word's begin. A look-up takes two
+pointers and searches for the next word between them. The word level holds exact counts,
+the second smoothed probabilities as one byte each, an index into 256 values.
 
 Smoothing. A word has p(w) = (c + 1) / (N + V + 1). After a context h it has
 (c(h, w) + m * p(w)) / (c(h) + m), which sums to one over all words; an unseen context
 leaves p(w). Every text starts and ends with the end mark.
 
-Building. Each level is cut into shards by a hash, so frequent contexts spread over all of
-them. Tasks count their own texts, Spark brings the counts of a shard together, and one
-task per shard writes its file to the shared folder. Scoring maps the files and shuffles
+Building. Texts are split into words once and kept as numbers. Tasks count their own texts,
+Spark brings the counts of a shard together, and one task per shard writes its file to the
+shared folder. Followers are dealt by their context; a context with more tokens than an
+average shard has its followers spread over several. Scoring maps the files and shuffles
 nothing.
 """
 
 import json
-
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.elias_fano import EliasFano
-from tidewater.llm.shared import open_folder, publish_file, text_slices
+from tidewater.llm.elias_fano import EliasFano, pack, successor, unpack
+from tidewater.llm.shared import open_folder, publish_file, stored, text_slices
 from tidewater.workspace import fresh_dir
 
 END = b"\n"  # no word holds white space
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads neighbouring keys
 FLUSH = 1 << 21
+SHARD_TOKENS = 8_000_000
 
 
 class Layout(NamedTuple):
@@ -43,10 +44,11 @@ class Layout(NamedTuple):
 
     folder: str
     shards: int
-    first_ids: tuple[int, ...] = ()
     tokens: int = 0
-    words: int = 0
     prior: float = 20.0
+    first_ids: tuple[int, ...] = ()
+    words: int = 0
+    frequent: tuple[tuple[int, int], ...] = ()  # contexts with more tokens than an average shard, and over how many they spread
 
 
 def save_level(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
@@ -80,69 +82,113 @@ def load_level(folder: str, name: str) -> dict[str, np.ndarray] | None:
     return {k: data[end + at: end + at + n * np.dtype(t).itemsize].view(t) for k, (t, at, n) in places.items()}
 
 
-def _with_keys(keys: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+def _coded(name: str, keys: np.ndarray) -> dict[str, np.ndarray]:
     coded = EliasFano.of(keys)
-    return {"shape": np.array([coded.size, coded.low_bits]), "low": coded.low, "high": coded.high} | values
+    return {f"{name}_shape": np.array([coded.size, coded.low_bits]), f"{name}_low": coded.low, f"{name}_high": coded.high}
+
+
+def _decoded(name: str, arrays: dict[str, np.ndarray]) -> EliasFano:
+    return EliasFano(*arrays[f"{name}_shape"].tolist(), arrays[f"{name}_low"], arrays[f"{name}_high"])
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
 
 
-class Level:
-    """The shards of one level, opened when first needed."""
+def by_shard(shards: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the places where it does."""
+    shards = shards.astype(np.min_scalar_type(count))  # small numbers are sorted faster
+    order = np.argsort(shards, kind="stable")
+    ordered = shards[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), ordered[1:] != ordered[:-1])))
+    for start, stop in zip(starts, [*starts[1:], len(order)]):
+        yield int(ordered[start]), order[start:stop]
+
+
+class WordShard:
+    """Words by hash, with their counts."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.hashes, self.counts = _decoded("hashes", arrays), arrays["counts"]
+
 
-    def __init__(self, layout: Layout, name: str):
-        self.layout, self.name, self.open = layout, name, {}
+class FollowerShard:
+    """Contexts, a pointer from each to its followers, and the followers with their probabilities."""
 
-    def shard(self, i: int) -> tuple[EliasFano, dict[str, np.ndarray]] | None:
-        if i not in self.open:
-            found = load_level(self.layout.folder, f"{self.name}-{i:05d}")
-            self.open[i] = found and (EliasFano(*found["shape"].tolist(), found["low"], found["high"]), found)
-        return self.open[i]
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.contexts, self.pointers = _decoded("contexts", arrays), _decoded("pointers", arrays)
+        self.followers, self.bits = arrays["followers"], int(arrays["bits"][0])
+        self.codes, self.codebook = arrays["codes"], arrays["codebook"]
 
-    def look_up(self, keys: np.ndarray, values: str, missing) -> tuple[np.ndarray, np.ndarray]:
-        """For each key its shard's index (-1 if absent) and its entry in the array ``values``."""
-        shards = shard_of(keys, self.layout.shards)
-        order = np.argsort(shards, kind="stable")
-        bounds = np.searchsorted(shards[order], np.arange(self.layout.shards + 1))
-        index, found = np.full(len(keys), -1, np.int64), np.full(len(keys), missing)
-        for i in np.flatnonzero(np.diff(bounds)):
-            own, shard = order[bounds[i]: bounds[i + 1]], self.shard(int(i))
-            if shard:
-                at = shard[0].find(keys[own])
-                hit = at >= 0
-                entries = shard[1][values][at[hit]]
-                index[own[hit]] = at[hit]
-                found[own[hit]] = shard[1]["codebook"][entries] if "codebook" in shard[1] else entries
-        return index, found
+    def log10_after(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after its context, NaN if it never followed. Equal contexts should be neighbours."""
+        first = np.concatenate((np.ones(min(1, len(context)), bool), context[1:] != context[:-1]))
+        group = np.cumsum(first) - 1
+        place = self.contexts.find(context[first].astype(np.uint64))
+        known = place >= 0
+        start, stop = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+        start[known], stop[known] = (self.pointers.at(place[known] + i).astype(np.int64) for i in (0, 1))
+        word, stop = word.astype(np.uint64), stop[group]
+        at = successor(self.followers, self.bits, word, start[group], stop)
+        there = np.flatnonzero(at < stop)
+        there = there[unpack(self.followers, self.bits, at[there]) == word[there]]
+        found = np.full(len(word), np.nan)
+        found[there] = self.codebook[self.codes[at[there]]]
+        return found
 
 
 class Model:
-    """Word and pair look-ups of a trie."""
+    """Look-ups in the trie. Shards are opened when first needed."""
 
     def __init__(self, layout: Layout):
-        self.layout = layout
+        self.layout, self.open = layout, {}
         self.bases = np.array(layout.first_ids + (0,) * (not layout.first_ids), np.int64)
+        self.frequent, self.spread = np.array(layout.frequent, np.int64).reshape(-1, 2).T
 
-    @cached_property
-    def words(self) -> Level:
-        return Level(self.layout, "words")
-
-    @cached_property
-    def pairs(self) -> Level:
-        return Level(self.layout, "pairs")
+    def shard(self, kind: type, i: int) -> WordShard | FollowerShard | None:
+        if (kind, i) not in self.open:
+            found = load_level(self.layout.folder, f"{kind.__name__}-{i:05d}")
+            self.open[kind, i] = found and kind(found)
+        return self.open[kind, i]
 
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id and count of words by hash; -1 and 0 for words that the model has not seen."""
-        if not self.layout.words:
-            return np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
-        index, counts = self.words.look_up(hashes, "counts", 0)
-        return np.where(index >= 0, self.bases[shard_of(hashes, self.layout.shards)] + index, -1), counts
+        ids, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
+        if self.layout.words:
+            for i, own in by_shard(shard_of(hashes, self.layout.shards), self.layout.shards):
+                if shard := self.shard(WordShard, i):
+                    at = shard.hashes.find(hashes[own])
+                    own, at = own[at >= 0], at[at >= 0]
+                    ids[own], counts[own] = self.bases[i] + at, shard.counts[at]
+        return ids, counts
+
+    def word_counts(self, ids: np.ndarray) -> np.ndarray:
+        """Counts of words by id."""
+        counts = np.zeros(len(ids), np.int64)
+        for i, own in by_shard(np.searchsorted(self.bases, ids, side="right") - 1, self.layout.shards):
+            counts[own] = self.shard(WordShard, i).counts[ids[own] - self.bases[i]]
+        return counts
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.layout.tokens + self.layout.words + 1)
 
+    def follower_shards(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Where each pair lies: by its context alone, unless that is a frequent one."""
+        shards = shard_of(context.astype(np.uint64), self.layout.shards)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, context), len(self.frequent) - 1)
+            own = np.flatnonzero(self.frequent[at] == context)
+            shards[own] = (shards[own] + word[own] % self.spread[at[own]]) % self.layout.shards
+        return shards
+
+    def log10_after(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after a context, both by id; NaN for pairs that the model has not seen."""
+        found = np.full(len(word), np.nan)
+        for i, own in by_shard(self.follower_shards(context, word), self.layout.shards):
+            if shard := self.shard(FollowerShard, i):
+                found[own] = shard.log10_after(context[own], word[own])
+        return found
+
 
 _models: dict[Layout, Model] = {}
 
@@ -165,17 +211,71 @@ def token_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return hashes, np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens)), np.cumsum(sizes) - sizes
 
 
-def contexts(ids: np.ndarray, starts: np.ndarray, end_id: int) -> np.ndarray:
-    """The token before each token; texts start after an end mark."""
-    before = np.concatenate(([end_id], ids[:-1]))
-    before[starts] = end_id
-    return before
+class Tokens(NamedTuple):
+    """Some texts as numbers: distinct words by hash, tokens as indices into them, and each text's number of tokens."""
+
+    hashes: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    def pairs(self) -> np.ndarray:
+        """Each token and the one before it as one number, before * distinct words + token. Texts start after an end mark."""
+        end = self.codes[self.sizes[0] - 1]
+        before = np.concatenate(([end], self.codes[:-1]))
+        before[np.cumsum(self.sizes) - self.sizes] = end
+        return before * len(self.hashes) + self.codes
+
+
+def tokenized(documents: DataFrame, learn_from: Column) -> DataFrame:
+    """The texts as ``Tokens``, a row for every few megabytes, stored; ``learned`` counts tokens to learn from."""
+    def numbers(batches):
+        for piece, texts in text_slices(batches):
+            hashes, codes, starts = token_codes(texts)
+            sizes = np.diff(starts, append=len(codes))
+            learned = sizes[_learned(piece.column("held_out"))].sum()
+            whole = pa.array([0, len(texts)], pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                *(pa.ListArray.from_arrays(whole, piece.column(c)) for c in ("doc_id", "held_out")),
+                *(pa.array([x.tobytes()], pa.binary()) for x in (hashes, codes.astype(_code_type(hashes)), sizes)),
+                pa.array([int(learned)]),
+            ], ["doc_id", "held_out", "hashes", "codes", "sizes", "learned"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    rows = documents.select("doc_id", "text", (~learn_from).alias("held_out"))
+    return stored(rows.mapInArrow(numbers, f"doc_id array<{kind}>, held_out array<boolean>, hashes binary, codes binary, sizes binary, "
+                                           "learned long"), "ngram-tokens")
+
+
+def _learned(held_out: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.invert(held_out), False).to_numpy(zero_copy_only=False)
+
+
+def _code_type(hashes: np.ndarray) -> type:
+    return np.uint16 if len(hashes) <= 1 << 16 else np.uint32
+
+
+def token_rows(batches) -> Iterator[tuple[pa.RecordBatch, int, Tokens]]:
+    """Rows of a tokenized table: their batch, their place in it and their numbers."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            hashes, codes, sizes = (batch.column(c)[row].as_buffer() for c in ("hashes", "codes", "sizes"))
+            hashes = np.frombuffer(hashes, np.uint64)
+            yield batch, row, Tokens(hashes, np.frombuffer(codes, _code_type(hashes)).astype(np.int64), np.frombuffer(sizes, np.int64))
+
+
+def _learned_counts(batches, numbers: Callable[[Tokens], np.ndarray]) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray]]:
+    """Distinct ``numbers`` of the tokens to learn from, and how often each occurs."""
+    for batch, row, tokens in token_rows(batches):
+        learned = np.repeat(_learned(batch.column("held_out")[row].values), tokens.sizes)
+        yield tokens, *np.unique(numbers(tokens)[learned], return_counts=True)
 
 
 COUNTS = "shard int, keys binary, counts binary"
 
 
-def _partial_counts(found: Iterator[tuple[np.ndarray, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+def _partial_counts(
+    found: Iterator[tuple[np.ndarray, np.ndarray]], place: Callable[[np.ndarray], np.ndarray], shards: int
+) -> Iterator[pa.RecordBatch]:
     """Sum (keys, counts) over a task and send each shard its sorted keys, as differences, with their counts."""
     held, size = [], 0
     for keys, counts in chain(found, [(None, None)]):
@@ -184,8 +284,7 @@ def _partial_counts(found: Iterator[tuple[np.ndarray, np.ndarray]], shards: int)
             size += len(keys)
         if held and (keys is None or size > FLUSH):
             keys, counts = sum_by_key(*(np.concatenate(x) for x in zip(*held)))
-            place = shard_of(keys, shards)
-            rows = [(int(i), keys[place == i], counts[place == i]) for i in np.unique(place)]
+            rows = [(i, keys[own], counts[own]) for i, own in by_shard(place(keys), shards)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _, _ in rows], pa.int32()),
                 pa.array([np.diff(k, prepend=np.uint64(0)).tobytes() for _, k, _ in rows], pa.binary()),
@@ -212,73 +311,64 @@ def _shard_counts(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     return table.column("shard")[0].as_py(), *sum_by_key(np.concatenate(keys), np.concatenate(counts))
 
 
-def fit(texts: DataFrame, prior: float = 20.0, min_shards: int = 64) -> Layout:
-    """Learn from the ``text`` column of every row. The number of shards grows with the input's partitions."""
-    layout = Layout(fresh_dir(texts.sparkSession, "ngram-trie"), max(min_shards, texts.rdd.getNumPartitions()), prior=prior)
+def fit(tokens: DataFrame, prior: float = 20.0, min_shards: int = 64) -> Layout:
+    """Learn from a tokenized table. The number of shards grows with the tokens to learn from."""
+    total = tokens.agg(F.sum("learned")).first()[0] or 0
+    shards = max(min_shards, total // SHARD_TOKENS)
+    layout = Layout(fresh_dir(tokens.sparkSession, "ngram-trie"), shards, total, prior)
+    if not total:
+        return layout
 
     def count_words(batches):
-        def found():
-            for _, own in text_slices(batches):
-                hashes, codes, _ = token_codes(own)
-                yield hashes, np.bincount(codes)
-        yield from _partial_counts(found(), layout.shards)
+        found = ((t.hashes[codes], counts) for t, codes, counts in _learned_counts(batches, lambda t: t.codes))
+        yield from _partial_counts(found, lambda keys: shard_of(keys, shards), shards)
 
     def write_words(table: pa.Table) -> pa.Table:
         shard, keys, counts = _shard_counts(table)
-        save_level(layout.folder, f"words-{shard:05d}", _with_keys(keys, counts=counts))
-        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
-
-    texts = texts.select("text")
-    written = texts.mapInArrow(count_words, COUNTS).groupBy("shard").applyInArrow(write_words, "shard int, words long, tokens long")
-    sizes = np.zeros(layout.shards, np.int64)
-    tokens = 0
-    for row in written.collect():  # one small row per shard
+        save_level(layout.folder, f"{WordShard.__name__}-{shard:05d}", _coded("hashes", keys) | {"counts": counts})
+        often = np.flatnonzero(counts > total // shards)
+        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)],
+                         "often": pa.array([often.tolist()], pa.list_(pa.int64())),
+                         "spread": pa.array([(1 + counts[often] * shards // total).tolist()], pa.list_(pa.int64()))})
+
+    texts = tokens.select("held_out", "hashes", "codes", "sizes")
+    written = texts.mapInArrow(count_words, COUNTS).groupBy("shard").applyInArrow(
+        write_words, "shard int, words long, often array<long>, spread array<long>").collect()  # a row per shard, fewer frequent words than shards
+    sizes = np.zeros(shards, np.int64)
+    for row in written:
         sizes[row.shard] = row.words
-        tokens += row.tokens
-    layout = layout._replace(first_ids=tuple((np.cumsum(sizes) - sizes).tolist()), tokens=tokens, words=int(sizes.sum()))
-    if not tokens:
-        return layout
+    first_ids = (np.cumsum(sizes) - sizes).tolist()
+    frequent = sorted((first_ids[row.shard] + i, n) for row in written for i, n in zip(row.often, row.spread))
+    layout = layout._replace(first_ids=tuple(first_ids), words=int(sizes.sum()), frequent=tuple(frequent))
 
     def count_pairs(batches):
-        model = model_of(layout)
-        end_id = model.word_ids(_hash(END))[0][0]
+        model, size = model_of(layout), np.uint64(layout.words)
 
         def found():
-            for _, own in text_slices(batches):
-                hashes, codes, starts = token_codes(own)
-                ids = model.word_ids(hashes)[0][codes]
-                keys = (contexts(ids, starts, end_id) * layout.words + ids).astype(np.uint64)
-                yield sum_by_key(keys, np.ones(len(keys), np.int64))
-        yield from _partial_counts(found(), layout.shards)
-
-    def write_pairs(table: pa.Table) -> pa.Table:
+            for own, pairs, counts in _learned_counts(batches, Tokens.pairs):
+                ids = model.word_ids(own.hashes)[0]
+                before, word = np.divmod(pairs, len(own.hashes))
+                yield (ids[before] * layout.words + ids[word]).astype(np.uint64), counts
+        yield from _partial_counts(
+            found(), lambda keys: model.follower_shards((keys // size).astype(np.int64), (keys % size).astype(np.int64)), shards)
+
+    def write_followers(table: pa.Table) -> pa.Table:
         shard, keys, counts = _shard_counts(table)
         model, size = model_of(layout), np.uint64(layout.words)
-        context, word = (word_counts(model, x.astype(np.int64)) for x in (keys // size, keys % size))
-        chance = np.log10((counts + prior * model.word_probability(word)) / (context + prior))
+        context, word = (x.astype(np.int64) for x in (keys // size, keys % size))
+        contexts, starts = np.unique(context, return_index=True)
+        chance = np.log10((counts + prior * model.word_probability(model.word_counts(word))) / (model.word_counts(context) + prior))
         codebook, codes = quantise(chance)
-        save_level(layout.folder, f"pairs-{shard:05d}", _with_keys(keys, codes=codes, codebook=codebook))
+        bits = layout.words.bit_length()
+        save_level(layout.folder, f"{FollowerShard.__name__}-{shard:05d}", {
+            **_coded("contexts", contexts.astype(np.uint64)), **_coded("pointers", np.append(starts, len(keys)).astype(np.uint64)),
+            "bits": np.array([bits]), "followers": pack(word.astype(np.uint64), bits), "codes": codes, "codebook": codebook})
         return pa.table({"pairs": [len(keys)]})
 
-    texts.mapInArrow(count_pairs, COUNTS).groupBy("shard").applyInArrow(write_pairs, "pairs long").agg(F.sum("pairs")).collect()
+    texts.mapInArrow(count_pairs, COUNTS).groupBy("shard").applyInArrow(write_followers, "pairs long").agg(F.sum("pairs")).collect()
     return layout
 
 
-def _hash(word: bytes) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(word, 0)], np.uint64)
-
-
-def word_counts(model: Model, ids: np.ndarray) -> np.ndarray:
-    """Counts of words by id."""
-    shards = np.searchsorted(model.bases, ids, side="right") - 1
-    counts, order = np.zeros(len(ids), np.int64), np.argsort(shards, kind="stable")
-    bounds = np.searchsorted(shards[order], np.arange(len(model.bases) + 1))
-    for i in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[i]: bounds[i + 1]]
-        counts[own] = model.words.shard(int(i))[1]["counts"][ids[own] - model.bases[i]]
-    return counts
-
-
 def quantise(values: np.ndarray, size: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """A codebook of ``size`` means over equally filled bins, and each value's place in it."""
     edges = np.unique(np.quantile(values, np.linspace(0, 1, size + 1)[1:-1]))
@@ -287,17 +377,14 @@ def quantise(values: np.ndarray, size: int = 256) -> tuple[np.ndarray, np.ndarra
     return np.bincount(codes, values, size) / np.maximum(filled, 1), codes.astype(np.uint8)
 
 
-def token_log10(model: Model, counts: np.ndarray, ids: np.ndarray, starts: np.ndarray, end: tuple[int, int]) -> np.ndarray:
-    """log10 probability of each token after the one before it."""
-    before, context = contexts(ids, starts, end[0]), contexts(counts, starts, end[1])
-    alone = model.word_probability(counts)
-    result = np.log10(np.where(before >= 0, model.layout.prior * alone / (context + model.layout.prior), alone))
-    known = np.flatnonzero((before >= 0) & (ids >= 0))
-    if len(known):
-        keys, places = np.unique((before[known] * model.layout.words + ids[known]).astype(np.uint64), return_inverse=True)
-        index, chance = model.pairs.look_up(keys, "codes", 0.0)
-        hit = index[places] >= 0
-        result[known[hit]] = chance[places[hit]]
+def pair_log10(model: Model, ids: np.ndarray, counts: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """log10 probability of words after the ones before them, given as indices into ``ids`` and ``counts``."""
+    prior, alone, seen = model.layout.prior, model.word_probability(counts)[word], ids[before] >= 0
+    result = np.log10(np.where(seen, prior * alone / (counts[before] + prior), alone))
+    known = np.flatnonzero(seen & (ids[word] >= 0))
+    chance = model.log10_after(ids[before[known]], ids[word[known]])
+    hit = ~np.isnan(chance)
+    result[known[hit]] = chance[hit]
     return result
 
 
@@ -311,22 +398,23 @@ def score_documents(documents: DataFrame, learn_from: Column, prior: float = 20.
     with its end mark, which counts as a token. ``n_known`` tokens occur in the texts learned from, which hold
     ``train_tokens``. A NULL text is empty.
     """
-    layout = fit(documents.filter(learn_from), prior)
+    tokens = tokenized(documents, learn_from)
+    layout = fit(tokens, prior)
 
     def rows(batches):
         model = model_of(layout)
-        end = tuple(x[0] for x in model.word_ids(_hash(END)))
-        for piece, texts in text_slices(batches):
-            hashes, codes, starts = token_codes(texts)
-            ids, counts = (x[codes] for x in model.word_ids(hashes))
-            totals = [np.add.reduceat(x, starts) for x in (
-                np.ones(len(ids), np.int64), (counts > 0).astype(np.int64), np.log10(model.word_probability(counts)),
-                token_log10(model, counts, ids, starts, end))]
-            totals.insert(2, np.full(len(texts), layout.tokens))
+        for batch, row, own in token_rows(batches):
+            ids, counts = model.word_ids(own.hashes)
+            pairs, places = np.unique(own.pairs(), return_inverse=True)
+            chance = pair_log10(model, ids, counts, *np.divmod(pairs, len(own.hashes)))
+            starts = np.cumsum(own.sizes) - own.sizes
+            known, alone, score = (np.add.reduceat(x, starts) for x in (
+                (counts > 0).astype(np.int64)[own.codes], np.log10(model.word_probability(counts))[own.codes], chance[places]))
+            totals = own.sizes, known, np.full(len(starts), layout.tokens), alone, score
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("held_out"), *map(pa.array, totals, SCORES.values())], ["doc_id", "held_out", *SCORES])
+                [*(batch.column(c)[row].values for c in ("doc_id", "held_out")), *map(pa.array, totals, SCORES.values())],
+                ["doc_id", "held_out", *SCORES])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text", (~learn_from).alias("held_out"))
     columns = ", ".join(f"{c} {'long' if t == pa.int64() else 'double'}" for c, t in SCORES.items())
-    return scored.mapInArrow(rows, f"doc_id {kind}, held_out boolean, {columns}")
+    return tokens.drop("learned").mapInArrow(rows, f"doc_id {kind}, held_out boolean, {columns}")
