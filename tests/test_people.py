@@ -60,6 +60,23 @@ def test_versions_across_blocks(spark, monkeypatch):
     assert got == [(1, None, 2, 0, 2), (2, "a", 3, 2, 5), (3, "b", 1, 5, 6), (4, "a", 1, 6, 7), (5, None, 1, 7, 8), (6, "c", 2, 8, 10), (7, "d", 1, 10, None)]
 
 
+def test_versions_count_a_copied_message_once(spark):
+    schema = "id STRING, at INT, partition INT, offset BIGINT, " + ", ".join(f"{f} STRING" for f in model.FIELDS)
+    table = spark.createDataFrame([("x", at, p, o, v, *[None] * 10) for at, p, o, v in [
+        (1, 0, 4, "a"), (1, 0, 4, "a"), (2, 1, 4, "a"), (3, 0, 5, "b"), (3, 0, 5, "b")]], schema)
+    got = sorted((r["version"], r["first_name"], r["writes"], r["from_ts"], r["to_ts"]) for r in rows(operators.profile_versions(table)))
+    assert got == [(1, "a", 2, 1, 3), (2, "b", 1, 3, None)]
+
+
+def test_versions_shuffle_profiles_once(spark, small):
+    """One shuffle for the writes and at most two for summaries of them, whatever else reuses their output."""
+    versions = people.user_profile_versions(spark, small)
+    versions.collect()
+    plan = versions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert 1 <= len(shuffles) <= 3
+
+
 def test_merged_people(spark, folder):
     persons = defaultdict(list)
     table = writes(spark, folder)

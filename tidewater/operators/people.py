@@ -2,16 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import is_iso_instant, normalize_email
 from tidewater.operators.identity import hot_values, split_join
-from tidewater.operators.sequence import previous_row, prior_sum
 from tidewater.schemas import TABLE_COLUMNS, USER_FIELDS
 
 OFFSET_BLOCK = 1 << 16
-VERSION_BLOCK = 1 << 16
+VERSION_BLOCK = OFFSET_BLOCK  # no longer read; kept for code that sets it
 BEFORE_MESSAGES = -1  # position of rows from an export: any message comes after them
 
 
@@ -29,18 +28,47 @@ def profile_versions(writes: DataFrame) -> DataFrame:
     """Per id and version, numbered from 1: the fields, the number of writes, and from when to when it was current.
 
     A write with the same fields as the one before it belongs to the same version. ``writes`` is
-    :func:`table_writes`. An id with very many writes is scanned in blocks of offsets, not in one task.
+    :func:`table_writes`; copies of a message may be among them and count once.
+
+    Whole profiles are shuffled once. An id with very many writes is scanned in blocks of offsets, not in one
+    task. What a block needs to know of the others comes from a summary of each, with a digest for a profile.
     """
-    order, block = ["offset", "partition"], F.floor(F.col("offset") / OFFSET_BLOCK)
-    rows = previous_row(writes.withColumn("profile", F.struct(*USER_FIELDS)), ["id"], order, ["profile"], block)
-    # The first write has no previous profile at all, which differs from a profile of NULLs.
-    rows = rows.withColumn("starts", (~F.col("profile").eqNullSafe(F.col("prev_profile"))).cast("long"))
-    numbered = prior_sum(rows.select("id", *order, "at", "profile", "starts"), ["id"], order, "starts", block, "earlier")
-    versions = numbered.groupBy("id", (F.col("earlier") + F.col("starts")).alias("version")).agg(
-        F.count(F.lit(1)).alias("writes"), F.min_by(F.struct("profile", "at"), F.struct(*order)).alias("first"))
-    versions = versions.select("id", "version", "first.profile.*", "writes", F.col("first.at").alias("from_ts"), (-F.col("version")).alias("back"))
-    ended = previous_row(versions, ["id"], ["back"], ["from_ts"], F.floor(F.col("back") / VERSION_BLOCK))
-    return ended.select("id", "version", *USER_FIELDS, "writes", "from_ts", F.col("prev_from_ts").alias("to_ts"))
+    # A struct is never NULL itself, so that rows without an id join like any others.
+    place = F.struct("id", F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+    block = Window.partitionBy("place").orderBy("offset", "partition")
+    rows = writes.select(place.alias("place"), "offset", "partition", "at", F.struct(*USER_FIELDS).alias("profile"))
+    copy = ~F.col("offset").eqNullSafe(BEFORE_MESSAGES) & F.col("offset").eqNullSafe(F.lag("offset").over(block)) & F.col("partition").eqNullSafe(
+        F.lag("partition").over(block))
+    rows = rows.withColumn("copy", copy).filter(~F.col("copy")).drop("copy").withColumns({"nth": F.row_number().over(block), "before": F.lag("profile").over(block)})
+    # Unknown for the first write of a block.
+    rows = rows.withColumn("changed", F.when(F.col("nth") > 1, ~F.col("profile").eqNullSafe(F.col("before")))).drop("before")
+
+    linked = rows.join(_block_links(rows), "place", "left").filter(F.coalesce("changed", "opens"))
+    starts = linked.select("place", "offset", "partition", "at", "profile", "next", (F.col("earlier_writes") + F.col("nth")).alias("write"), "id_writes",
+                           (F.col("earlier_versions") + F.row_number().over(block)).alias("version"))
+    following = F.coalesce(F.lead(F.struct("write", "at")).over(block), F.col("next"))
+    ended = starts.withColumn("next", following)
+    return ended.select("place.id", "version", "profile.*", (F.coalesce("next.write", F.col("id_writes") + 1) - F.col("write")).alias("writes"),
+                        F.col("at").alias("from_ts"), F.col("next.at").alias("to_ts"))
+
+
+def _block_links(rows: DataFrame) -> DataFrame:
+    """Per block of an id's writes: what came before it, whether it opens a version, and where the next version after it starts."""
+    digest = F.unhex(F.sha2(F.to_json("profile"), 256))
+    blocks = rows.groupBy("place").agg(
+        F.count(F.lit(1)).alias("writes"), F.count_if("changed").alias("changes"), F.min_by(F.struct("at", digest.alias("digest")), "nth").alias("first"),
+        F.max_by(digest, "nth").alias("last"), F.min(F.when(F.col("changed"), F.struct("nth", "at"))).alias("change"))
+    forward, back = (Window.partitionBy("id").orderBy(o) for o in (F.asc("block"), F.desc("block")))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("place.*", "writes", "changes", "first", "last", "change").withColumn(
+        "opens", ~F.col("first.digest").eqNullSafe(F.lag("last").over(forward)))
+    so_far = lambda c: F.coalesce(F.sum(c).over(earlier(forward)), F.lit(0))
+    blocks = blocks.select("id", "block", F.col("first.at").alias("at"), "change", "opens", so_far(F.col("writes")).alias("earlier_writes"),
+                           so_far(F.col("changes") + F.col("opens").cast("long")).alias("earlier_versions"), F.sum("writes").over(Window.partitionBy("id")).alias("id_writes"))
+    start = F.when(F.col("opens"), F.struct((F.col("earlier_writes") + 1).alias("write"), "at")).when(
+        F.col("change").isNotNull(), F.struct((F.col("earlier_writes") + F.col("change.nth")).alias("write"), F.col("change.at").alias("at")))
+    return blocks.withColumn("start", start).select(
+        F.struct("id", "block").alias("place"), "opens", "earlier_writes", "earlier_versions", "id_writes", F.last("start", True).over(earlier(back)).alias("next"))
 
 
 def winning_writes(writes: DataFrame, order: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from tidewater.functions.ids import stable_id
 from tidewater.operators import people, pseudonyms
 from tidewater.operators.delivery import written_records
 from tidewater.operators.identity import identity_clusters
+from tidewater.operators.messages import parse_records, resolve_ids
 from tidewater.operators.responses import profile_leaves
 from tidewater.plans import inputs
 from tidewater.schemas import DEFAULT_TOPIC, TABLE_COLUMNS, USER_FIELDS
@@ -23,7 +24,9 @@ def _table_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each profile, with its number of writes and when it was current."""
-    return people.profile_versions(_table_writes(spark, tables_dir))
+    # Copies of a message have the same id, so they are dropped where the writes of an id meet, without a shuffle of their own.
+    resolved = resolve_ids(parse_records(inputs.messages(spark, tables_dir)))
+    return people.profile_versions(people.table_writes(read_table(spark, tables_dir, "created_users"), resolved))
 
 
 def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
