@@ -280,3 +280,21 @@ def test_later_producer_batches_continue_the_offsets(spark, small):
     assert sorted(t["request_id"] for t in topic) == sorted(want)
     last = max(t["offset"] for t in topic if t["request_id"] % 2)
     assert all(t["offset"] > last for t in topic if t["request_id"] % 2 == 0)
+
+
+def test_ranges_are_found_by_many_tasks(spark):
+    """Neither few bytes nor the one file that they are written to bring all offsets of a batch into one task."""
+    from tidewater.streaming.seen import SeenOffsets, offset_ranges
+
+    context = spark.sparkContext
+    positions = spark.range(0, 1 << 20, 1, 4).selectExpr("'t' AS topic", "int(id % 4) AS partition", "id AS offset")
+    seen = SeenOffsets(spark, fresh_dir(spark, "test-ranges"))
+    context.setJobGroup("ranges", "ranges")
+    try:
+        seen._append(offset_ranges(positions), 0, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {i for job in status.getJobIdsForGroup("ranges") for i in status.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
