@@ -2,8 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
+
+from tidewater.llm import divergence
 from tidewater.llm.divergence import source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -45,3 +50,15 @@ def test_equals_a_plain_count(spark):
 
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).collect() == []
+
+
+def test_chunks_are_not_held_as_python_objects(monkeypatch):
+    monkeypatch.setattr(divergence, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(f"w{i % 5000}" for i in range(50_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 10, "source": ["a"] * 10, "text": [text] * 10})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in divergence.count_chunks([batch])) == 5000
+        assert tracemalloc.get_traced_memory()[1] < 8 * 10 * len(text)
+    finally:
+        tracemalloc.stop()

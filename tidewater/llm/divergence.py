@@ -12,6 +12,7 @@ the order of additions.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,20 @@ def count_chunks(batches):
     """Per slice of texts, chunk and language: the documents, the first and last of them, and the occurrences in each source."""
     begin = TaskContext.get().partitionId() << 33
     for piece, texts in text_slices(batches, size=16_000_000):
-        split = [t.split() for t in texts]
-        chunks = pa.array([c for own in split for c in own], pa.binary()).dictionary_encode()
-        document = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
+        # Split by Arrow: as Python objects, the chunks of a slice take many times the memory of its text.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        chunks = split.flatten().dictionary_encode()
+        document = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy())
         if len(chunks):
             langs, sources = (piece.column(c).dictionary_encode() for c in ("lang", "source"))
             lang, source = (c.indices.to_numpy().astype(np.int64) for c in (langs, sources))
             # Each chunk of each document once, ordered by chunk, language and source.
-            held, n = np.unique(chunks.indices.to_numpy().astype(np.int64) * len(split) + document, return_counts=True)
-            chunk, document = np.divmod(held, len(split))
+            document += chunks.indices.to_numpy().astype(np.int64) * len(texts)
+            chunks = chunks.dictionary
+            del split
+            held, n = np.unique(document, return_counts=True)
+            chunk, document = np.divmod(held, len(texts))
+            del held
             use = (chunk * len(langs.dictionary) + lang[document]) * len(sources.dictionary) + source[document]
             order = np.argsort(use, kind="stable")
             use, document = use[order], document[order]
@@ -48,12 +54,12 @@ def count_chunks(batches):
                 [sources.dictionary.take(pa.array(use[uses] % len(sources.dictionary))), pa.array(np.add.reduceat(n[order], uses))], ["source", "n"])
             chunk, lang = np.divmod(owner[starts], len(langs.dictionary))
             yield pa.RecordBatch.from_arrays(
-                [chunks.dictionary.take(pa.array(chunk)).cast(pa.string()), langs.dictionary.take(pa.array(lang)),
+                [chunks.take(pa.array(chunk)), langs.dictionary.take(pa.array(lang)),
                  pa.array(np.diff(starts, append=len(use))), pa.array(begin + np.minimum.reduceat(document, starts)),
                  pa.array(begin + np.maximum.reduceat(document, starts)),
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(uses, np.append(starts, len(use))), pa.int32()), pairs)],
                 ["chunk", "lang", "documents", "first_document", "last_document", "sources"])
-        begin += len(split)
+        begin += len(texts)
 
 
 def chunk_terms(documents: DataFrame) -> DataFrame:
