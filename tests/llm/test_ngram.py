@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.llm.elias_fano import EliasFano
-from tidewater.llm.ngram import score_documents
+from tidewater.llm.ngram import _partial_counts, score_documents, shard_of
 
 
 @given(st.sets(st.one_of(st.integers(0, 300), st.integers(0, 2**64 - 2)), min_size=1, max_size=300), st.lists(st.integers(0, 2**64 - 2), max_size=50))
@@ -66,3 +66,13 @@ def test_nothing_to_learn_from(spark):
     r = score_documents(rows, F.lit(False)).first()
     assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == (3, 0, 0, 0.0)
     assert score_documents(rows.limit(0), F.lit(True)).collect() == []
+
+
+def test_counts_leave_a_task_one_shard_at_a_time():
+    """The encoded counts of all shards together would double a task's memory."""
+    keys = np.arange(1000, dtype=np.uint64)
+    batches = list(_partial_counts(iter([(keys, np.ones(1000, np.int64))] * 2), lambda k: shard_of(k, 8), 8))
+    assert [b.num_rows for b in batches] == [1] * 8
+    found = {int(k): int(c) for b in batches for row in b.to_pylist()
+             for k, c in zip(np.cumsum(np.frombuffer(row["keys"], np.uint64)), np.frombuffer(row["counts"], np.uint32))}
+    assert found == dict.fromkeys(range(1000), 2)

@@ -283,14 +283,15 @@ def _partial_counts(
             held.append((keys, counts))
             size += len(keys)
         if held and (keys is None or size > FLUSH):
-            keys, counts = sum_by_key(*(np.concatenate(x) for x in zip(*held)))
-            rows = [(i, keys[own], counts[own]) for i, own in by_shard(place(keys), shards)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([i for i, _, _ in rows], pa.int32()),
-                pa.array([np.diff(k, prepend=np.uint64(0)).tobytes() for _, k, _ in rows], pa.binary()),
-                pa.array([c.astype(np.uint32 if c.max() < 2**32 else np.uint64).tobytes() for _, _, c in rows], pa.binary()),
-            ], ["shard", "keys", "counts"])
-            held, size = [], 0
+            keys, counts = (np.concatenate(x) for x in zip(*held))
+            held, size = [], 0  # now, as the steps below need the memory
+            keys, counts = sum_by_key(keys, counts)
+            for i, own in by_shard(place(keys), shards):
+                k, c = keys[own], counts[own]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([i], pa.int32()), pa.array([np.diff(k, prepend=np.uint64(0)).tobytes()], pa.binary()),
+                    pa.array([c.astype(np.uint32 if c.max() < 2**32 else np.uint64).tobytes()], pa.binary()),
+                ], ["shard", "keys", "counts"])
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
