@@ -298,3 +298,13 @@ def test_ranges_are_found_by_many_tasks(spark):
     stages = {i for job in status.getJobIdsForGroup("ranges") for i in status.getJobInfo(job).stageIds}
     tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+
+
+def test_messages_are_not_sorted_where_they_are_read(spark):
+    """Only after the shuffle, or a task would hold all keys and values of its part of the topic to find copies."""
+    from tidewater.operators.messages import dedupe_positions
+
+    topic = spark.range(10).selectExpr("string(id % 2) AS topic", "int(id % 4) AS partition", "id AS offset", "binary(string(id)) AS value")
+    plan = dedupe_positions(topic)._jdf.queryExecution().executedPlan().toString()
+    above, exchange, below = plan.partition("Exchange hashpartitioning")
+    assert "Sort" in above and exchange and "Sort" not in below
