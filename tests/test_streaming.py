@@ -308,3 +308,17 @@ def test_messages_are_not_sorted_where_they_are_read(spark):
     plan = dedupe_positions(topic)._jdf.queryExecution().executedPlan().toString()
     above, exchange, below = plan.partition("Exchange hashpartitioning")
     assert "Sort" in above and exchange and "Sort" not in below
+
+
+def test_many_ranges_are_looked_up_by_many_tasks(spark):
+    """Ranges take few bytes, but cut up in one task they took more memory with every gap of the topic."""
+    from tidewater.streaming.seen import OFFSET_BLOCK, outside_ranges
+
+    ends = [(0, 3), (5, 6), (OFFSET_BLOCK - 2, 3 * OFFSET_BLOCK + 1)]
+    ranges = spark.createDataFrame([("t", 0, *r) for r in ends], "topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT")
+    offsets = [0, 2, 3, 4, 5, 6, OFFSET_BLOCK - 3, OFFSET_BLOCK - 2, OFFSET_BLOCK, 2 * OFFSET_BLOCK + 7, 3 * OFFSET_BLOCK, 3 * OFFSET_BLOCK + 1]
+    positions = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic STRING, partition INT, offset BIGINT")
+    outside = outside_ranges(positions, ranges)
+    want = [("t", 0, o) for o in offsets if not any(a <= o < b for a, b in ends)] + [("t", 1, o) for o in offsets]
+    assert sorted(tuple(r) for r in outside.collect()) == want
+    assert outside.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
